@@ -26,12 +26,34 @@ from pyspark.sql import functions as F
 DEFAULT_BUCKETS = 256
 
 
-def _range_index(order_col: str) -> F.Column:
-    below = F.size(F.filter(F.col("_edges"), lambda e: e < F.col(order_col)))
-    on_edge = F.array_contains(F.col("_edges"), F.col(order_col)).cast("int")
+def count_below(edges: F.Column, x: F.Column, length: int) -> F.Column:
+    """Number of elements of the ascending array ``edges`` (``length`` long)
+    that are smaller than ``x``: a binary search of log2(length) compare
+    steps instead of a scan of the whole array."""
+    pos = F.lit(0)
+    step = 1
+    while step * 2 <= length:
+        step *= 2
+    while step >= 1:
+        probe = F.get(edges, pos + (step - 1))
+        pos = pos + F.when(probe < x, F.lit(step)).otherwise(F.lit(0))
+        step //= 2
+    return pos
+
+
+def range_index(edges: str, x: str, length: int) -> F.Column:
+    """Index of the value range of ``x`` between ascending ``edges``: values
+    strictly between edges i-1 and i get 2i, a value equal to edge i gets
+    2i + 1, so a heavily repeated value has a range of its own."""
+    below = count_below(F.col(edges), F.col(x), length)
+    on_edge = F.coalesce((F.get(F.col(edges), below) == F.col(x)).cast("int"), F.lit(0))
     return below * 2 + on_edge
 
 
+def _range_index(order_col: str, length: int) -> F.Column:
+    return range_index("_edges", order_col, length)
+
+
 def ordered_scan(df: DataFrame, by: Sequence[str], order_col: str,
                  sums: Sequence[str] = (), leads: Sequence[str] = (),
                  descending: bool = True,
@@ -65,7 +87,7 @@ def ordered_scan(df: DataFrame, by: Sequence[str], order_col: str,
         edges = df.groupBy(*by).agg(
             F.percentile_approx(order_col, fractions, accuracy).alias("_edges"))
         ranged = (df.join(edges, by)
-                  .withColumn("_rng", _range_index(order_col))
+                  .withColumn("_rng", _range_index(order_col, buckets - 1))
                   .drop("_edges"))
 
     first_pick = F.max_by if descending else F.min_by

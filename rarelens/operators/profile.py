@@ -16,8 +16,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rarelens.functions.columns import DATA_COLUMNS, FEATURES, LABEL, clean, missing
+from rarelens.functions.ordered import range_index
 
-QUANTILE_RANGES = 1024
+MAX_QUANTILE_RANGES = 1024
+ROWS_PER_QUANTILE_RANGE = 1_000_000
 
 
 # ---------------------------------------------------------------- quality
@@ -108,14 +110,10 @@ def to_long(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = (),
     return long.filter(F.col(value).isNotNull())
 
 
-def _range_index(value: str) -> F.Column:
-    below = F.size(F.filter(F.col("_edges"), lambda e: e < F.col(value)))
-    on_edge = F.array_contains(F.col("_edges"), F.col(value)).cast("int")
-    return below * 2 + on_edge
 
 
 def exact_quantiles(long_df: DataFrame, by: Sequence[str], probs: Sequence[float],
-                    value: str = "value", ranges: int = QUANTILE_RANGES) -> DataFrame:
+                    value: str = "value", ranges: int | None = None) -> DataFrame:
     """Exact quantiles by linear interpolation at position p(n-1) (0-based)
     of the sorted values of each group.
 
@@ -126,12 +124,21 @@ def exact_quantiles(long_df: DataFrame, by: Sequence[str], probs: Sequence[float
     Columns: by, p, n, value.
     """
     by = list(by)
-    fractions = [i / ranges for i in range(1, ranges)]
-    edges = long_df.groupBy(*by).agg(
-        F.percentile_approx(value, fractions, max(10000, 20 * ranges)).alias("_edges"),
-        F.count("*").alias("n"))
-    ranged = long_df.join(edges.select(*by, "_edges"), by).withColumn(
-        "_rng", _range_index(value)).drop("_edges")
+    if ranges is None:
+        # About a million rows per range: one range for small inputs, at most
+        # MAX_QUANTILE_RANGES for huge ones.
+        ranges = int(min(MAX_QUANTILE_RANGES,
+                         max(1, -(-long_df.count() // ROWS_PER_QUANTILE_RANGE))))
+    if ranges > 1:
+        fractions = [i / ranges for i in range(1, ranges)]
+        edges = long_df.groupBy(*by).agg(
+            F.percentile_approx(value, fractions, max(10000, 20 * ranges)).alias("_edges"),
+            F.count("*").alias("n"))
+        ranged = long_df.join(edges.select(*by, "_edges"), by).withColumn(
+            "_rng", range_index("_edges", value, ranges - 1)).drop("_edges")
+    else:
+        edges = long_df.groupBy(*by).agg(F.count("*").alias("n"))
+        ranged = long_df.withColumn("_rng", F.lit(0))
     per_range = ranged.groupBy(*by, "_rng").agg(F.count("*").alias("_c"),
                                                 F.min(value).alias("_vmin"))
     before = Window.partitionBy(*by).orderBy("_rng").rowsBetween(Window.unboundedPreceding, -1)
@@ -232,13 +239,59 @@ def pearson_pairs(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str] = DATA_COLUMNS) -> DataFrame:
-    """Pearson r of every ordered pair (a, b) of ``cols``, a = b included."""
+    """Pearson r of every ordered pair (a, b) of ``cols``, a = b included,
+    over the rows where both are present (neither null nor NaN).
+
+    Each task reduces its rows to one block of pairwise sums with NumPy
+    (values shifted by the column means, which keeps the sums well
+    conditioned); Spark adds the blocks up, so the shuffle carries one row
+    per pair per task whatever the row count.
+    """
+    import numpy as np
+    import pandas as pd
+
     cols = list(cols)
-    upper = [(cols[i], cols[j]) for i in range(len(cols)) for j in range(i, len(cols))]
-    half = pearson_pairs(df, upper)
-    mirror = half.filter(F.col("a") != F.col("b")).select(
-        F.col("b").alias("a"), F.col("a").alias("b"), "r", "n")
-    return half.unionByName(mirror)
+    k = len(cols)
+    means = df.agg(*[F.avg(clean(F.col(c).cast("double"))).alias(f"m{i}")
+                     for i, c in enumerate(cols)])
+    shift_cols = [F.coalesce(F.col(f"m{i}"), F.lit(0.0)) for i in range(k)]
+    prepared = df.select(*[clean(F.col(c).cast("double")).alias(f"x{i}") for i, c in enumerate(cols)])
+    prepared = prepared.crossJoin(F.broadcast(means.select(*[s.alias(f"m{i}")
+                                                             for i, s in enumerate(shift_cols)])))
+    a_idx, b_idx = np.meshgrid(np.arange(k), np.arange(k), indexing="ij")
+
+    def block_sums(batches):
+        n = sa = sb = sab = saa = sbb = None
+        for pdf in batches:
+            x = pdf[[f"x{i}" for i in range(k)]].to_numpy(dtype="float64")
+            shift = pdf[[f"m{i}" for i in range(k)]].to_numpy(dtype="float64")[:1]
+            present = ~np.isnan(x)
+            m = present.astype("float64")
+            z = np.where(present, x - shift, 0.0)
+            parts = (m.T @ m, z.T @ m, m.T @ z, z.T @ z, (z * z).T @ m, m.T @ (z * z))
+            if n is None:
+                n, sa, sb, sab, saa, sbb = parts
+            else:
+                n, sa, sb, sab, saa, sbb = (u + v for u, v in zip((n, sa, sb, sab, saa, sbb), parts))
+        if n is None:
+            return
+        yield pd.DataFrame({"ia": a_idx.ravel(), "ib": b_idx.ravel(), "n": n.ravel(),
+                            "sa": sa.ravel(), "sb": sb.ravel(), "sab": sab.ravel(),
+                            "saa": saa.ravel(), "sbb": sbb.ravel()})
+
+    schema = "ia int, ib int, n double, sa double, sb double, sab double, saa double, sbb double"
+    sums = prepared.mapInPandas(block_sums, schema).groupBy("ia", "ib").agg(
+        *[F.sum(c).alias(c) for c in ("n", "sa", "sb", "sab", "saa", "sbb")])
+    n = F.col("n")
+    cov = n * F.col("sab") - F.col("sa") * F.col("sb")
+    va = n * F.col("saa") - F.col("sa") * F.col("sa")
+    vb = n * F.col("sbb") - F.col("sb") * F.col("sb")
+    r = F.when((n >= 2) & (va > 0) & (vb > 0),
+               F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cov / F.sqrt(va * vb))))
+    names = df.sparkSession.createDataFrame([(i, c) for i, c in enumerate(cols)], "i int, name string")
+    out = (sums.join(F.broadcast(names.withColumnsRenamed({"i": "ia", "name": "a"})), "ia")
+           .join(F.broadcast(names.withColumnsRenamed({"i": "ib", "name": "b"})), "ib"))
+    return out.select("a", "b", r.alias("r"), n.cast("long").alias("n"))
 
 
 def target_correlations(df: DataFrame, cols: Sequence[str] = FEATURES,

@@ -121,3 +121,26 @@ def ordered_scan(df: DataFrame, by: Sequence[str], order_col: str,
     if "_grp" in out.columns:
         out = out.drop("_grp")
     return out
+
+
+ROWS_PER_SALT = 1_000_000
+
+
+def smallest_per_group(df: DataFrame, group: Sequence[str], order_col: str, n: int,
+                       rank_col: str = "rank") -> DataFrame:
+    """The ``n`` rows with the smallest ``order_col`` in each group, with
+    their 1-based rank.
+
+    A group larger than ``ROWS_PER_SALT`` rows is split by a hash of the
+    order column into enough salted parts that each window sorts at most
+    about that many rows; the parts' n best are then ranked together."""
+    group = list(group)
+    sizes = df.groupBy(*group).agg(F.count("*").alias("_size"))
+    parts = F.greatest(F.lit(1), F.ceil(F.col("_size") / F.lit(ROWS_PER_SALT)))
+    salted = (df.join(sizes, group)
+              .withColumn("_salt", F.pmod(F.xxhash64(F.lit("salt"), F.col(order_col)), parts))
+              .drop("_size"))
+    w1 = Window.partitionBy(*group, "_salt").orderBy(order_col)
+    first = salted.withColumn("_r", F.row_number().over(w1)).filter(F.col("_r") <= n).drop("_r", "_salt")
+    w2 = Window.partitionBy(*group).orderBy(order_col)
+    return first.withColumn(rank_col, F.row_number().over(w2)).filter(F.col(rank_col) <= n)

@@ -37,6 +37,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rarelens.functions.ordered import smallest_per_group
+from rarelens.session import materialize
 
 MAX_PIVOTS = 256
 CHUNK = 2048
@@ -146,9 +147,7 @@ def _knn_cells(queries: DataFrame, points: DataFrame, k: int, exclude_self: bool
         return queries.sparkSession.createDataFrame(
             [], "qid long, rank int, pid long, distance double")
     piv, piv_ids = _pivots(points, n_points, k, seed)
-    # Used for the cell statistics and the join below; kept rather than
-    # recomputed (a lost block is rebuilt from its lineage).
-    cells = _assign_cells(points, piv).persist()
+    cells = materialize(_assign_cells(points, piv))
     stats = cells.groupBy("cell").agg(F.count("*").alias("size"), F.max("dp").alias("radius")).collect()
     radius = np.full(len(piv), -np.inf)
     sizes = {}
@@ -201,15 +200,14 @@ def knn_join(queries: DataFrame, points: DataFrame, k: int, exclude_self: bool =
     """
     vkey = F.xxhash64(F.col("vec"))
     pts = points.select("pid", "vec").withColumn("vh", vkey)
-    reps = smallest_per_group(pts, ["vh", "vec"], "pid", k + 1, "pick")
-    reps = reps.persist()
+    reps = materialize(smallest_per_group(pts, ["vh", "vec"], "pid", k + 1, "pick"))
     vectors = reps.filter(F.col("pick") == 1).select(F.col("pid").alias("vid"), "vec", "vh")
     members = reps.select(F.col("vh").alias("_vh"), F.col("vec").alias("_vec"),
                           F.col("pid").alias("mid"), "pick")
     vid_of = vectors.select("vid", F.col("vh").alias("_vh"), F.col("vec").alias("_vec"))
     qs = queries.select("qid", "vec").withColumn("qh", vkey)
     qvec = qs.select("qh", "vec").distinct()
-    qvec = qvec.withColumn("qvid", F.xxhash64(F.lit("q"), F.col("qh"), F.col("vec"))).persist()
+    qvec = materialize(qvec.withColumn("qvid", F.xxhash64(F.lit("q"), F.col("qh"), F.col("vec"))))
     near = _knn_cells(qvec.select(F.col("qvid").alias("qid"), "vec"),
                       vectors.select(F.col("vid").alias("pid"), "vec"),
                       k + 1, False, seed, probes, keep_ties=True)

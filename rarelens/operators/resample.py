@@ -24,6 +24,7 @@ from rarelens.functions.columns import ID, LABEL, uniform
 from rarelens.functions.ordered import ordered_scan
 from rarelens.operators.neighbours import knn_join, with_vector
 from rarelens.operators.prepare import rank_within_class
+from rarelens.session import materialize
 
 SYNTHETIC_BASE = 1 << 62
 RANGE_ROWS = 1 << 20
@@ -100,7 +101,7 @@ def smote(df: DataFrame, cols: Sequence[str], ratio: float = 1.0, k: int = 5, se
     """Adds int(M x ratio - m) synthetic minority rows, each on the segment
     from a random minority parent to one of its k nearest minority rows.
     Needs more than k minority rows.  Input rows are kept unchanged."""
-    real = _tag_real(df, cols, label, id_col).persist()
+    real = materialize(_tag_real(df, cols, label, id_col))
     counts = class_counts(real, LABEL)
     m = counts.get(minority, 0)
     big = sum(v for c, v in counts.items() if c != minority)
@@ -147,7 +148,7 @@ def adasyn(df: DataFrame, cols: Sequence[str], k: int = 5, seed: int = 42, label
     """Adaptive synthetic oversampling: minority row i gets
     rint(r_i / sum r x (M - m)) synthetic rows, r_i the majority share of its
     k nearest rows of either class.  Raises when sum r = 0."""
-    real = _tag_real(df, cols, label, id_col).persist()
+    real = materialize(_tag_real(df, cols, label, id_col))
     counts = class_counts(real, LABEL)
     m = counts.get(minority, 0)
     big = sum(v for c, v in counts.items() if c != minority)
@@ -213,14 +214,14 @@ def edited_nearest_neighbours(df: DataFrame, cols: Sequence[str], k: int = 3, re
 def smote_enn(df: DataFrame, cols: Sequence[str], seed: int = 42, label: str = LABEL,
               id_col: str = ID) -> DataFrame:
     """SMOTE to balance, then edited nearest neighbours on both classes."""
-    s = smote(df, cols, 1.0, 5, seed, label, id_col).persist()
+    s = materialize(smote(df, cols, 1.0, 5, seed, label, id_col))
     return edited_nearest_neighbours(s, cols, 3, "all", seed)
 
 
 def smote_tomek(df: DataFrame, cols: Sequence[str], seed: int = 42, label: str = LABEL,
                 id_col: str = ID) -> DataFrame:
     """SMOTE to balance, then drop both members of every Tomek link."""
-    s = smote(df, cols, 1.0, 5, seed, label, id_col).persist()
+    s = materialize(smote(df, cols, 1.0, 5, seed, label, id_col))
     return tomek_links(s, cols, "all", seed)
 
 

@@ -59,3 +59,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared work folder."""
     return os.path.join(work_dir(spark), *parts)
+
+
+def materialize(df):
+    """Cuts the lineage of ``df`` with a reliable checkpoint in the shared
+    work folder.
+
+    Used at the boundaries of multi-stage operators (neighbour searches,
+    samplers): later stages start from the saved rows instead of re-planning
+    and recomputing the whole history, and a lost executor costs only the
+    work since the last checkpoint."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -310,10 +310,12 @@ def _forest_trials(n: int, seed: int) -> list[dict]:
     return out
 
 
-def tune_forest(spark: SparkSession, data_dir: str, trials: int = 20) -> DataFrame:
+def search_forest(spark: SparkSession, data_dir: str, trials: int = 20):
     """Random search over forest settings and threshold for validation
-    recall on a 64/16/20 split, training part rebalanced; the best is refit
-    on train + validation and tested."""
+    recall on a 64/16/20 split, training part rebalanced; the best (earliest
+    on ties) is refit on train + validation (rebalanced).
+
+    Returns (trial rows, best trial index, refit model, scored test rows)."""
     s = materialize(prepare.train_val_test_split(complete_rows(spark, data_dir), 0.2, 0.2, SEED))
     train = materialize(resample.rebalance(s.filter(F.col("split") == "train").drop("split"),
                                            FEATURES, SEED).select(ID, *FEATURES, LABEL))
@@ -335,7 +337,14 @@ def tune_forest(spark: SparkSession, data_dir: str, trials: int = 20) -> DataFra
                                           FEATURES, SEED).select(ID, *FEATURES, LABEL))
     final = models.fit_forest(full, FEATURES, p["trees"], p["depth"], p["min_leaf"],
                               p["class_weight"] == "balanced", SEED)
-    tm = _metric_row(models.fraud_probability(final, test), p["threshold"], inclusive=True)
+    return rows, best_i, final, materialize(models.fraud_probability(final, test))
+
+
+def tune_forest(spark: SparkSession, data_dir: str, trials: int = 20) -> DataFrame:
+    """Per trial: settings and validation metrics; the best trial carries the
+    refit's test AUC and recall at its threshold."""
+    rows, best_i, _, scored = search_forest(spark, data_dir, trials)
+    tm = _metric_row(scored, rows[best_i][5], inclusive=True)
     out = [(*r, r[0] == best_i, tm["auc"] if r[0] == best_i else None,
             tm["recall"] if r[0] == best_i else None) for r in rows]
     return spark.createDataFrame(out, "trial int, trees int, depth int, min_leaf int, class_weight string, "

@@ -202,36 +202,36 @@ def performance_decay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PERFORMANCE_DECAY_SQL = f"""
-WITH txn AS (SELECT txn_id, any_value(Class) AS Class FROM card_txns
+WITH k_txn AS (SELECT txn_id, any_value(Class) AS Class FROM card_txns
              WHERE Class IS NOT NULL AND ts >= {_CUT_SQL} GROUP BY txn_id),
-pairs AS (SELECT txn_id, max(score) AS score FROM model_scores
+k_pairs AS (SELECT txn_id, max(score) AS score FROM model_scores
           WHERE score IS NOT NULL AND model_version = '{CHAMPION}' GROUP BY txn_id),
-scored AS (SELECT t.Class, p.score FROM txn t JOIN pairs p USING (txn_id)),
-per_score AS (SELECT score, count(*) FILTER (WHERE Class = 1) AS pos,
-                     count(*) FILTER (WHERE Class <> 1) AS neg FROM scored GROUP BY score),
-cum AS (SELECT *, sum(pos) OVER (ORDER BY score DESC) AS tps FROM per_score),
-auc AS (SELECT CAST(sum(neg * (tps - pos / 2.0)) AS DOUBLE) / nullif(sum(pos) * sum(neg), 0) AS v FROM cum),
-c AS (SELECT count(*) FILTER (WHERE Class = 1 AND score > 0.5) AS tp,
+k_scored AS (SELECT t.Class, p.score FROM k_txn t JOIN k_pairs p USING (txn_id)),
+k_per_score AS (SELECT score, count(*) FILTER (WHERE Class = 1) AS pos,
+                     count(*) FILTER (WHERE Class <> 1) AS neg FROM k_scored GROUP BY score),
+k_cum AS (SELECT *, sum(pos) OVER (ORDER BY score DESC) AS tps FROM k_per_score),
+k_auc AS (SELECT CAST(sum(neg * (tps - pos / 2.0)) AS DOUBLE) / nullif(sum(pos) * sum(neg), 0) AS v FROM k_cum),
+k_c AS (SELECT count(*) FILTER (WHERE Class = 1 AND score > 0.5) AS tp,
              count(*) FILTER (WHERE Class = 0 AND score > 0.5) AS fp,
-             count(*) FILTER (WHERE Class = 1 AND NOT score > 0.5) AS fn FROM scored),
-pr AS (SELECT coalesce(CAST(tp AS DOUBLE) / nullif(tp + fp, 0), 0.0) AS p,
-              coalesce(CAST(tp AS DOUBLE) / nullif(tp + fn, 0), 0.0) AS r FROM c),
-cur AS (SELECT 'auc' AS metric, v AS current FROM auc
-        UNION ALL SELECT 'precision', p FROM pr UNION ALL SELECT 'recall', r FROM pr
-        UNION ALL SELECT 'f1', coalesce(2 * p * r / nullif(p + r, 0), 0.0) FROM pr),
-last AS (SELECT arg_max(auc, (run_date, run_id)) AS auc, arg_max(precision, (run_date, run_id)) AS precision,
+             count(*) FILTER (WHERE Class = 1 AND NOT score > 0.5) AS fn FROM k_scored),
+k_pr AS (SELECT coalesce(CAST(tp AS DOUBLE) / nullif(tp + fp, 0), 0.0) AS p,
+              coalesce(CAST(tp AS DOUBLE) / nullif(tp + fn, 0), 0.0) AS r FROM k_c),
+k_cur AS (SELECT 'auc' AS metric, v AS current FROM k_auc
+        UNION ALL SELECT 'precision', p FROM k_pr UNION ALL SELECT 'recall', r FROM k_pr
+        UNION ALL SELECT 'f1', coalesce(2 * p * r / nullif(p + r, 0), 0.0) FROM k_pr),
+k_last AS (SELECT arg_max(auc, (run_date, run_id)) AS auc, arg_max(precision, (run_date, run_id)) AS precision,
                 arg_max(recall, (run_date, run_id)) AS recall, arg_max(f1, (run_date, run_id)) AS f1,
                 count(*) AS k
          FROM training_runs WHERE dataset = 'cards-main' AND auc IS NOT NULL),
-chosen AS (SELECT auc, precision, recall, f1 FROM last WHERE k > 0
-           UNION ALL SELECT 0.85, 0.8, 0.75, NULL FROM last WHERE k = 0),
-base AS (SELECT 'auc' AS metric, auc AS baseline FROM chosen UNION ALL SELECT 'precision', precision FROM chosen
-         UNION ALL SELECT 'recall', recall FROM chosen UNION ALL SELECT 'f1', f1 FROM chosen),
-d AS (SELECT b.metric, b.baseline, c.current, (b.baseline - c.current) / (b.baseline + 1e-6) AS decay
-      FROM base b LEFT JOIN cur c USING (metric) WHERE b.baseline IS NOT NULL)
+k_chosen AS (SELECT auc, precision, recall, f1 FROM k_last WHERE k > 0
+           UNION ALL SELECT 0.85, 0.8, 0.75, NULL FROM k_last WHERE k = 0),
+k_base AS (SELECT 'auc' AS metric, auc AS baseline FROM k_chosen UNION ALL SELECT 'precision', precision FROM k_chosen
+         UNION ALL SELECT 'recall', recall FROM k_chosen UNION ALL SELECT 'f1', f1 FROM k_chosen),
+k_d AS (SELECT b.metric, b.baseline, c.current, (b.baseline - c.current) / (b.baseline + 1e-6) AS decay
+      FROM k_base b LEFT JOIN k_cur c USING (metric) WHERE b.baseline IS NOT NULL)
 SELECT metric, baseline, current, decay, coalesce(decay > 0.05, false) AS decayed,
        coalesce(bool_or(decay > 0.05) OVER (), false) AS retraining_required
-FROM d
+FROM k_d
 """
 
 
@@ -296,7 +296,7 @@ def _dir_key(data_dir: str) -> str:
 
 MONITORING_JOB_SQL = "WITH " + _VERDICT_BASE_SQL.lstrip().removeprefix("WITH ") + ", " + \
     PERFORMANCE_DECAY_SQL.strip().removeprefix("WITH ").rsplit("SELECT metric", 1)[0].rstrip().rstrip(",") + """,
-dd AS (SELECT coalesce(bool_or(decay > 0.05), false) AS fired FROM d),
+dd AS (SELECT coalesce(bool_or(decay > 0.05), false) AS fired FROM k_d),
 j AS (SELECT verdict.*, dd.fired, drift_type IS NOT NULL AS drift_detected FROM verdict, dd)
 SELECT CASE WHEN drift_detected OR fired THEN 'WARNING' ELSE 'HEALTHY' END AS status, drift_detected, drift_type,
        (['low', 'medium', 'high', 'critical'])[1 + greatest(CASE alert_level WHEN 'low' THEN 0 WHEN 'medium' THEN 1

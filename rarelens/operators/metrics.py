@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from rarelens.functions.columns import LABEL, safe_div
 from rarelens.functions.ordered import ordered_scan
+from rarelens.session import materialize
 
 # Decision-threshold grid 0.1, 0.15, ..., 0.85, built in double arithmetic
 # (the ninth value is 0.5000000000000001).
@@ -37,7 +38,11 @@ def confusion_counts(df: DataFrame, by: Sequence[str] = (), label: str = LABEL,
                      score: str = "score", threshold: float | str | F.Column = 0.5,
                      inclusive: bool = False) -> DataFrame:
     """tn, fp, fn, tp per group; prediction is ``score > threshold``
-    (``>=`` when ``inclusive``)."""
+    (``>=`` when ``inclusive``).  ``df`` is scored rows or a per-score count
+    table."""
+    cols = set(df.columns)
+    if {"score", "pos", "neg"} <= cols and label not in cols:
+        return confusion_from_counts(df, by, threshold, inclusive)
     pred = _pred(score, threshold, inclusive)
     y = F.col(label) == 1
     return df.groupBy(*by).agg(
@@ -48,6 +53,18 @@ def confusion_counts(df: DataFrame, by: Sequence[str] = (), label: str = LABEL,
     )
 
 
+def confusion_from_counts(counts: DataFrame, by: Sequence[str] = (),
+                          threshold: float | str | F.Column = 0.5, inclusive: bool = False) -> DataFrame:
+    """tn, fp, fn, tp per group from a per-score count table (by, score,
+    pos, neg) instead of the scored rows."""
+    pred = _pred("score", threshold, inclusive)
+    return counts.groupBy(*by).agg(
+        F.sum(F.when(~pred, F.col("neg")).otherwise(0)).cast("long").alias("tn"),
+        F.sum(F.when(pred, F.col("neg")).otherwise(0)).cast("long").alias("fp"),
+        F.sum(F.when(~pred, F.col("pos")).otherwise(0)).cast("long").alias("fn"),
+        F.sum(F.when(pred, F.col("pos")).otherwise(0)).cast("long").alias("tp"))
+
+
 def rates_from_counts(df: DataFrame) -> DataFrame:
     """Adds n, accuracy, precision, recall, f1, specificity and error rates
     to a table with tn, fp, fn, tp."""
@@ -112,28 +129,46 @@ def score_counts(df: DataFrame, by: Sequence[str] = (), label: str = LABEL,
                  F.count_if(~y).cast("long").alias("neg")))
 
 
+def summarize(df: DataFrame, by: Sequence[str] = (), label: str = LABEL,
+              score: str = "score") -> DataFrame:
+    """The per-score count table of ``df``, saved once (checkpoint) so every
+    metric derived from it reads the raw rows a single time."""
+    return materialize(score_counts(df, by, label, score))
+
+
 def _class_totals(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     return counts.groupBy(*by).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"),
                                    F.count("*").alias("D"))
 
 
-def cumulative_counts(df: DataFrame, by: Sequence[str] = (), label: str = LABEL,
-                      score: str = "score", leads: bool = False) -> DataFrame:
-    """Per group and distinct score (descending): tps and fps of the rule
-    ``score >= t`` (columns ``cum_pos``, ``cum_neg``), the 1-based index of
-    the score (``cum_one``) and the group totals P, N and D."""
-    counts = score_counts(df, by, label, score).withColumn("one", F.lit(1))
+def cumulative_counts(counts: DataFrame, by: Sequence[str] = (), leads: bool = False) -> DataFrame:
+    """Per group and distinct score (descending) of a per-score count table:
+    tps and fps of the rule ``score >= t`` (columns ``cum_pos``,
+    ``cum_neg``), the 1-based index of the score (``cum_one``) and the group
+    totals P, N and D."""
+    counts = counts.withColumn("one", F.lit(1))
     scanned = ordered_scan(counts, by, "score", sums=["pos", "neg", "one"],
                            leads=["pos", "neg"] if leads else (), descending=True)
     return scanned.join(_class_totals(counts, by), list(by)) if by else \
         scanned.crossJoin(_class_totals(counts, by))
 
 
+def as_counts(df: DataFrame, by: Sequence[str] = (), label: str = LABEL,
+              score: str = "score") -> DataFrame:
+    """``df`` itself when it already is a per-score count table (score, pos,
+    neg), else its summary (``summarize``)."""
+    cols = set(df.columns)
+    if {"score", "pos", "neg"} <= cols and label not in cols:
+        return df
+    return summarize(df, by, label, score)
+
+
 def roc_auc(df: DataFrame, by: Sequence[str] = (), label: str = LABEL,
             score: str = "score") -> DataFrame:
     """Exact ROC AUC per group with tied scores counted one half; null when a
-    class is absent.  Columns: by, positives, negatives, roc_auc."""
-    cum = cumulative_counts(df, by, label, score)
+    class is absent.  Columns: by, positives, negatives, roc_auc.
+    ``df`` is scored rows or their per-score count table."""
+    cum = cumulative_counts(as_counts(df, by, label, score), by)
     return (cum.groupBy(*by)
             .agg(F.first("P").alias("positives"), F.first("N").alias("negatives"),
                  F.sum(F.col("neg") * (F.col("cum_pos") - F.col("pos") / 2)).alias("_u"))
@@ -151,13 +186,13 @@ def roc_curve(df: DataFrame, by: Sequence[str] = (), label: str = LABEL,
     interior point is dropped when neither fps nor tps changes slope there.
     Columns: by, position, threshold, fpr, tpr.
     """
-    cum = cumulative_counts(df, by, label, score, leads=True).filter(
+    cum = cumulative_counts(as_counts(df, by, label, score), by, leads=True).filter(
         (F.col("P") > 0) & (F.col("N") > 0))
     keep = ((F.col("cum_one") == 1) | F.col("next_pos").isNull()
             | (F.col("next_pos") != F.col("pos")) | (F.col("next_neg") != F.col("neg")))
     if drop_intermediate:
         cum = cum.filter(keep)
-    pts = cum.select(*by, "score", "cum_pos", "cum_neg", "P", "N", F.lit(1).alias("one"))
+    pts = materialize(cum.select(*by, "score", "cum_pos", "cum_neg", "P", "N", F.lit(1).alias("one")))
     numbered = ordered_scan(pts, by, "score", sums=["one"], descending=True)
     curve = numbered.select(
         *by, F.col("cum_one").cast("int").alias("position"),
@@ -176,7 +211,7 @@ def pr_points(df: DataFrame, by: Sequence[str] = (), label: str = LABEL,
     """Per group with positives, one row per distinct score with precision and
     recall of ``score >= t``, and the precision at the next higher score
     (``prev_precision``, 1 above the highest)."""
-    cum = cumulative_counts(df, by, label, score).filter(F.col("P") > 0)
+    cum = cumulative_counts(as_counts(df, by, label, score), by).filter(F.col("P") > 0)
     tp, rows = F.col("cum_pos"), F.col("cum_pos") + F.col("cum_neg")
     prev_tp, prev_rows = tp - F.col("pos"), rows - F.col("pos") - F.col("neg")
     return cum.select(
@@ -240,20 +275,20 @@ def best_threshold_grid(df: DataFrame, by: Sequence[str] = (), label: str = LABE
     """The grid threshold with the best F1 of ``score >= t``; the lowest on
     ties, and ``default`` when every F1 is 0.
 
-    Each row is mapped to the number of grid values at or below its score,
-    so the counts behind every threshold come from one small aggregate.
+    Each distinct score is mapped to the number of grid values at or below
+    it, so the counts behind every threshold come from one small aggregate.
     """
     grid = list(grid)
+    counts = as_counts(df, by, label, score)
     arr = F.array(*[F.lit(float(t)) for t in grid])
-    y = F.col(label) == 1
-    level = F.size(F.filter(arr, lambda t: t <= F.col(score)))
-    per_level = (df.filter(F.col(score).isNotNull())
-                 .groupBy(*by, level.alias("lvl"))
-                 .agg(F.count_if(y).alias("pos"), F.count_if(~y).alias("neg")))
+    level = F.size(F.filter(arr, lambda t: t <= F.col("score")))
+    per_level = (counts.groupBy(*by, level.alias("lvl"))
+                 .agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg")))
     ks = df.sparkSession.createDataFrame([(k, float(t)) for k, t in enumerate(grid)],
                                          "k int, t double")
     totals = per_level.groupBy(*by).agg(F.sum("pos").alias("P"))
-    # tp and fp of t_k: rows whose level exceeds k.
+    # tp and fp of t_k: rows whose level exceeds k.  The grid table has 16
+    # rows, so it is broadcast.
     at_k = (per_level.crossJoin(F.broadcast(ks)).filter(F.col("lvl") > F.col("k"))
             .groupBy(*by, "k", "t").agg(F.sum("pos").alias("tp"), F.sum("neg").alias("fp")))
     f1_rows = (totals.crossJoin(F.broadcast(ks))

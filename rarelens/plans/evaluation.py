@@ -262,13 +262,13 @@ FROM f GROUP BY model_version
 def compare_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall and F1 per model at the default rule and at its
     F1-best threshold."""
-    scored = _scored(spark, data_dir)
+    scored = metrics.summarize(_scored(spark, data_dir), MV)
     default = metrics.binary_metrics(scored, MV).select(
         "model_version", F.lit("default").alias("rule"), F.lit(0.5).alias("threshold"),
         "precision", "recall", "f1")
     best = metrics.best_threshold_curve(scored, MV).select("model_version", "best_threshold")
-    # One row per model: small by construction, so the join is broadcast.
-    tuned_in = scored.join(F.broadcast(best), MV)
+    # One row per model; Spark broadcasts it when its measured size allows.
+    tuned_in = scored.join(best, MV)
     tuned = (metrics.binary_metrics(tuned_in, [*MV, "best_threshold"],
                                     threshold="best_threshold", inclusive=True)
              .select("model_version", F.lit("tuned").alias("rule"),
@@ -327,7 +327,7 @@ def promotion_gate(spark: SparkSession, data_dir: str, cv_auc: DataFrame | None
     """Per model: AUC >= 0.85 and recall >= 0.75 meet the criteria; ready also
     needs recall >= 0.8.  ``cv_auc`` (model_version, cv_auc) feeds the
     overfitting warning; without it cv_auc equals auc."""
-    s = _scored(spark, data_dir)
+    s = metrics.summarize(_scored(spark, data_dir), MV)
     auc = metrics.roc_auc(s, MV).select(*MV, "roc_auc")
     m = metrics.binary_metrics(s, MV).select(*MV, "precision", "recall")
     out = m.join(auc, MV)
@@ -365,7 +365,7 @@ def champion_challenger(spark: SparkSession, data_dir: str, champion: str = CHAM
     s = _scored(spark, data_dir, [champion, challenger])
     both = (s.groupBy(ID).agg(F.countDistinct("model_version").alias("k"))
             .filter(F.col("k") == 2).select(ID))
-    common = s.join(both, ID, "left_semi")
+    common = metrics.summarize(s.join(both, ID, "left_semi"), MV)
     auc = metrics.roc_auc(common, MV)
     ap = metrics.average_precision(common, MV)
     m = metrics.binary_metrics(common, MV).select(*MV, "precision", "recall")
@@ -405,8 +405,8 @@ FROM auc JOIN m USING (model_version)
 def daily_model_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model and UTC day of the payment: volume, frauds, AUC, precision
     and recall at the default rule."""
-    s = _scored(spark, data_dir, cols=["ts"]).withColumn("day", utc_day("ts"))
     by = [*MV, "day"]
+    s = metrics.summarize(_scored(spark, data_dir, cols=["ts"]).withColumn("day", utc_day("ts")), by)
     auc = metrics.roc_auc(s, by)
     m = metrics.binary_metrics(s, by).select(*by, "precision", "recall")
     return auc.join(m, by).select(
@@ -500,7 +500,7 @@ def fold_summary(spark: SparkSession, data_dir: str, model: str = CHAMPION,
     """AUC, precision, recall and F1 (at score >= 0.5) of one model per
     stratified fold, then their mean and population std."""
     s = _scored(spark, data_dir, [model])
-    folds = prepare.stratified_folds(s, k, seed)
+    folds = metrics.summarize(prepare.stratified_folds(s, k, seed), ["fold"])
     auc = metrics.roc_auc(folds, ["fold"]).select("fold", F.col("roc_auc").alias("auc"))
     m = metrics.binary_metrics(folds, ["fold"], inclusive=True).select(
         "fold", "precision", "recall", "f1")

@@ -73,6 +73,8 @@ def ordered_scan(df: DataFrame, by: Sequence[str], order_col: str,
     row counts only the rows before it (a row number rather than a rank).
     ``uniform_key`` says ``order_col`` is spread evenly over [0, 1) (a seeded
     hash draw), so equal-width ranges replace the percentile pass.
+    Column names starting with an underscore are reserved for the scan's
+    own bookkeeping and are not carried to the output.
     """
     by = list(by)
     if not by:

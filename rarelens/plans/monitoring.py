@@ -34,6 +34,11 @@ def _periods(spark: SparkSession, data_dir: str, cols) -> tuple[DataFrame, DataF
     return txn.filter(F.col("ts") < cut), txn.filter(F.col("ts") >= cut)
 
 
+def _period_drift(spark: SparkSession, data_dir: str, threshold: float) -> DataFrame:
+    txn = inputs.distinct_transactions(tables.card_txns(spark, data_dir), ["ts", *DRIFT_FEATURES])
+    return drift.period_drift(txn, F.col("ts") < utc_timestamp(CURRENT_FROM), DRIFT_FEATURES, threshold)
+
+
 _DISTINCT_CARD_SQL = "(SELECT DISTINCT ON (txn_id) * FROM card_txns)"
 _CUT_SQL = "TIMESTAMPTZ '2025-09-16 00:00:00+00'"
 
@@ -52,8 +57,7 @@ def _drift_sql(ref: str, cur: str, cols) -> str:
 def feature_drift(spark: SparkSession, data_dir: str, threshold: float = drift.DRIFT_THRESHOLD) -> DataFrame:
     """Per feature (V1-V28, Amount): moments of the recent half-month against
     the earlier one, drift score and flag."""
-    ref, cur = _periods(spark, data_dir, DRIFT_FEATURES)
-    d = drift.feature_drift(ref, cur, DRIFT_FEATURES, threshold)
+    d = _period_drift(spark, data_dir, threshold)
     return d.select("feature", "ref_mean", "ref_std", "cur_mean", "cur_std", "drift_score", "drifted")
 
 
@@ -130,8 +134,7 @@ SELECT current_fraud_rate, baseline_fraud_rate, fraud_rate_drift, fraud_rate_dri
 
 
 def _verdict(spark: SparkSession, data_dir: str) -> DataFrame:
-    ref, cur = _periods(spark, data_dir, DRIFT_FEATURES)
-    features = drift.feature_drift(ref, cur, DRIFT_FEATURES)
+    features = _period_drift(spark, data_dir, drift.DRIFT_THRESHOLD)
     return drift.drift_verdict(features, _label_drift(spark, data_dir))
 
 
@@ -179,7 +182,8 @@ FROM m
 
 def _decay(spark: SparkSession, data_dir: str, model: str = CHAMPION) -> DataFrame:
     card, scores = tables.card_txns(spark, data_dir), tables.model_scores(spark, data_dir)
-    s = inputs.scored_set(card.filter(F.col("ts") >= utc_timestamp(CURRENT_FROM)), scores, [model])
+    s = metrics.summarize(
+        inputs.scored_set(card.filter(F.col("ts") >= utc_timestamp(CURRENT_FROM)), scores, [model]))
     auc = metrics.roc_auc(s).select(F.col("roc_auc").alias("auc"))
     m = metrics.binary_metrics(s).select("precision", "recall", "f1")
     cur = auc.crossJoin(m).unpivot([], ["auc", "precision", "recall", "f1"], "metric", "current")

@@ -248,13 +248,13 @@ def training_snapshot(txn: DataFrame) -> DataFrame:
 
 def baseline_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot of the transaction data for later validation and drift
-    checks; appended to the stored training history as a new run."""
+    checks; appended as a new run to the stored snapshot history."""
     txn = inputs.distinct_transactions(tables.card_txns(spark, data_dir), [*FEATURES, LABEL])
     snap = training_snapshot(txn)
     run_id = time.time_ns() // 1000
     record = snap.select(F.lit(run_id).alias("run_id"), F.current_timestamp().alias("run_date"),
                          F.lit("cards-main").alias("dataset"), "*")
-    path = work_path(spark, "training_history", _dir_key(data_dir))
+    path = work_path(spark, "training_snapshots", _dir_key(data_dir))
     record.write.mode("append").parquet(path)
     stored = spark.read.parquet(path).filter(F.col("run_id") == run_id)
     return stored.select(*snap.columns)

@@ -51,8 +51,11 @@ def with_vector(df: DataFrame, cols: Sequence[str], id_col: str, pid: str = "pid
                      F.array(*[F.col(c).cast("double") for c in cols]).alias("vec"))
 
 
-def _pivots(points: DataFrame, n_points: int, k: int, seed: int) -> np.ndarray:
-    p = int(min(MAX_PIVOTS, max(k + 1, math.ceil(math.sqrt(max(n_points, 1))))))
+def _pivots(points: DataFrame, k: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """About sqrt(n) points (at least k + 1, at most MAX_PIVOTS) chosen by a
+    seeded hash of their id; a bounded collect."""
+    n = points.count()
+    p = int(min(MAX_PIVOTS, max(k + 1, math.ceil(math.sqrt(max(n, 1))))))
     rows = (points.orderBy(F.xxhash64(F.lit(seed), F.lit("pivot"), F.col("pid")), "pid")
             .limit(p).select("pid", "vec").collect())
     return np.array([r.vec for r in rows], dtype="float64").reshape(len(rows), -1), \
@@ -79,28 +82,45 @@ def _assign_cells(points: DataFrame, piv: np.ndarray) -> DataFrame:
     return points.mapInPandas(assign, "pid long, vec array<double>, cell int, dp double")
 
 
+def _visited(pdf: pd.DataFrame, piv: np.ndarray, piv_ids: np.ndarray, radius: np.ndarray,
+             k: int, exclude_self: bool, probes: int | None) -> tuple[np.ndarray, np.ndarray]:
+    """(row index, cell) pairs of the cells each query of the batch visits."""
+    x = np.array(pdf["vec"].tolist(), dtype="float64").reshape(len(pdf), -1)
+    d = _dist_to(piv, x)
+    qids = pdf["qid"].to_numpy()
+    if probes is not None:
+        nearest = np.argsort(d, axis=1, kind="stable")[:, :probes]
+        return np.repeat(np.arange(len(pdf)), nearest.shape[1]), nearest.ravel()
+    usable = d.copy()
+    if exclude_self:
+        usable[qids[:, None] == piv_ids[None, :]] = np.inf
+    if usable.shape[1] >= k:
+        bound = np.partition(usable, k - 1, axis=1)[:, k - 1]
+    else:
+        bound = np.full(len(pdf), np.inf)
+    return np.nonzero(d - radius[None, :] <= bound[:, None])
+
+
+def _visit_counts(queries: DataFrame, piv: np.ndarray, piv_ids: np.ndarray, radius: np.ndarray,
+                  k: int, exclude_self: bool, probes: int | None) -> dict[int, int]:
+    """Visitors per cell, counted inside the tasks (one small row per cell
+    and batch leaves Python)."""
+    def count(batches):
+        for pdf in batches:
+            _, cells = _visited(pdf, piv, piv_ids, radius, k, exclude_self, probes)
+            c, n = np.unique(cells, return_counts=True)
+            yield pd.DataFrame({"cell": c.astype("int32"), "n": n.astype("int64")})
+    per = queries.mapInPandas(count, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n"))
+    return {r.cell: r.n for r in per.collect()}
+
+
 def _candidate_cells(queries: DataFrame, piv: np.ndarray, piv_ids: np.ndarray,
                      radius: np.ndarray, k: int, exclude_self: bool,
                      probes: int | None) -> DataFrame:
     def visit(batches):
         for pdf in batches:
-            x = np.array(pdf["vec"].tolist(), dtype="float64").reshape(len(pdf), -1)
-            d = _dist_to(piv, x)
-            qids = pdf["qid"].to_numpy()
-            if probes is not None:
-                nearest = np.argsort(d, axis=1, kind="stable")[:, :probes]
-                idx = np.repeat(np.arange(len(pdf)), nearest.shape[1])
-                cells = nearest.ravel()
-            else:
-                usable = d.copy()
-                if exclude_self:
-                    usable[qids[:, None] == piv_ids[None, :]] = np.inf
-                if usable.shape[1] >= k:
-                    bound = np.partition(usable, k - 1, axis=1)[:, k - 1]
-                else:
-                    bound = np.full(len(pdf), np.inf)
-                idx, cells = np.nonzero(d - radius[None, :] <= bound[:, None])
-            yield pd.DataFrame({"qid": qids[idx], "vec": pdf["vec"].to_numpy()[idx],
+            idx, cells = _visited(pdf, piv, piv_ids, radius, k, exclude_self, probes)
+            yield pd.DataFrame({"qid": pdf["qid"].to_numpy()[idx], "vec": pdf["vec"].to_numpy()[idx],
                                 "cell": cells.astype("int32")})
     return queries.mapInPandas(visit, "qid long, vec array<double>, cell int")
 
@@ -142,11 +162,10 @@ def _knn_cells(queries: DataFrame, points: DataFrame, k: int, exclude_self: bool
     """The cell-pruned search (see the module notes); with ``keep_ties`` the
     points tied with the k-th distance are kept too."""
     points = points.select("pid", "vec")
-    n_points = points.count()
-    if n_points == 0:
+    piv, piv_ids = _pivots(points, k, seed)
+    if len(piv_ids) == 0:
         return queries.sparkSession.createDataFrame(
             [], "qid long, rank int, pid long, distance double")
-    piv, piv_ids = _pivots(points, n_points, k, seed)
     cells = materialize(_assign_cells(points, piv))
     stats = cells.groupBy("cell").agg(F.count("*").alias("size"), F.max("dp").alias("radius")).collect()
     radius = np.full(len(piv), -np.inf)
@@ -157,7 +176,7 @@ def _knn_cells(queries: DataFrame, points: DataFrame, k: int, exclude_self: bool
     visits = _candidate_cells(queries.select("qid", "vec"), piv, piv_ids, radius, k,
                               exclude_self, probes)
     visits = visits.filter(F.col("cell").isin(list(sizes)))
-    load = {r.cell: r.n for r in visits.groupBy("cell").agg(F.count("*").alias("n")).collect()}
+    load = _visit_counts(queries.select("qid", "vec"), piv, piv_ids, radius, k, exclude_self, probes)
     spark = queries.sparkSession
     plan = spark.createDataFrame(
         [(c, max(1, math.ceil(sizes[c] / CHUNK)), max(1, math.ceil(load.get(c, 0) / BLOCK)))

@@ -32,6 +32,7 @@ def test_scan_prunes_columns(spark):
 
 
 def test_filters_reach_the_scan(spark):
-    plan = plan_text(evaluation.fold_summary(spark, sf_dir("sf0.001")))
-    assert "PushedFilters: [IsNotNull(score), IsNotNull(model_version), EqualTo(model_version" in plan \
-        or "EqualTo(model_version,rs-2025.08.2)" in plan
+    scored = evaluation._scored(spark, sf_dir("sf0.001"), [evaluation.CHAMPION])
+    plan = plan_text(scored)
+    assert "EqualTo(model_version,rs-2025.08.2)" in plan or "In(model_version, [rs-2025.08.2])" in plan
+    assert "IsNotNull(score)" in plan and "IsNotNull(Class)" in plan

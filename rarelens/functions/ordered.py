@@ -24,6 +24,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 256
+# Inputs up to this many rows are scanned with one window per group: a task
+# handles them easily, and the range split would only add jobs.
+SMALL_SCAN_ROWS = 1_000_000
 
 
 def count_below(edges: F.Column, x: F.Column, length: int) -> F.Column:
@@ -54,12 +57,25 @@ def _range_index(order_col: str, length: int) -> F.Column:
     return range_index("_edges", order_col, length)
 
 
+def _window_scan(df: DataFrame, by: Sequence[str], order_col: str, sums: Sequence[str],
+                 leads: Sequence[str], descending: bool, tiebreak: Sequence[str]) -> DataFrame:
+    keys = [order_col, *tiebreak]
+    order = [F.col(k).desc() if descending else F.col(k).asc() for k in keys]
+    w = Window.partitionBy(*by).orderBy(*order)
+    frame = (w.rowsBetween(Window.unboundedPreceding, Window.currentRow) if tiebreak
+             else w.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    return df.select(*[c for c in df.columns if not c.startswith("_")],
+                     *[F.sum(c).over(frame).alias(f"cum_{c}") for c in sums],
+                     *[F.lead(c).over(w).alias(f"next_{c}") for c in leads])
+
+
 def ordered_scan(df: DataFrame, by: Sequence[str], order_col: str,
                  sums: Sequence[str] = (), leads: Sequence[str] = (),
                  descending: bool = True,
                  buckets: int = DEFAULT_BUCKETS,
                  tiebreak: Sequence[str] = (),
-                 uniform_key: bool = False) -> DataFrame:
+                 uniform_key: bool = False,
+                 rows_hint: int | None = None) -> DataFrame:
     """Adds ``cum_<s>`` for each column in ``sums`` and ``next_<c>`` for each
     column in ``leads``.
 
@@ -75,7 +91,11 @@ def ordered_scan(df: DataFrame, by: Sequence[str], order_col: str,
     hash draw), so equal-width ranges replace the percentile pass.
     Column names starting with an underscore are reserved for the scan's
     own bookkeeping and are not carried to the output.
+    ``rows_hint``: the input's row count when known; at most
+    ``SMALL_SCAN_ROWS`` rows are scanned with a plain window per group.
     """
+    if rows_hint is not None and rows_hint <= SMALL_SCAN_ROWS:
+        return _window_scan(df, by, order_col, sums, leads, descending, tiebreak)
     by = list(by)
     if not by:
         df = df.withColumn("_grp", F.lit(0))

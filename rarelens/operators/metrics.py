@@ -148,7 +148,8 @@ def cumulative_counts(counts: DataFrame, by: Sequence[str] = (), leads: bool = F
     totals P, N and D."""
     counts = counts.withColumn("one", F.lit(1))
     scanned = ordered_scan(counts, by, "score", sums=["pos", "neg", "one"],
-                           leads=["pos", "neg"] if leads else (), descending=True)
+                           leads=["pos", "neg"] if leads else (), descending=True,
+                           rows_hint=counts.count())
     return scanned.join(_class_totals(counts, by), list(by)) if by else \
         scanned.crossJoin(_class_totals(counts, by))
 
@@ -193,7 +194,7 @@ def roc_curve(df: DataFrame, by: Sequence[str] = (), label: str = LABEL,
     if drop_intermediate:
         cum = cum.filter(keep)
     pts = materialize(cum.select(*by, "score", "cum_pos", "cum_neg", "P", "N", F.lit(1).alias("one")))
-    numbered = ordered_scan(pts, by, "score", sums=["one"], descending=True)
+    numbered = ordered_scan(pts, by, "score", sums=["one"], descending=True, rows_hint=pts.count())
     curve = numbered.select(
         *by, F.col("cum_one").cast("int").alias("position"),
         F.col("score").alias("threshold"),

@@ -70,7 +70,7 @@ def rank_within_class(df: DataFrame, seed: int, salt: str, label: str = LABEL,
     ranked = ordered_scan(with_u.withColumnRenamed("_one", "one"), [label], "u",
                           sums=["one"], descending=False,
                           buckets=_ranges_for(n_rows_hint), tiebreak=[id_col],
-                          uniform_key=True)
+                          uniform_key=True, rows_hint=n_rows_hint)
     return ranked.withColumnRenamed("cum_one", "rank").drop("one")
 
 
@@ -105,6 +105,8 @@ def stratified_split(df: DataFrame, test_size: float = 0.2, seed: int = 42,
     by their seeded draw within class and compared with the quota.
     """
     quotas = class_quotas(df, test_size, label).select(label, "quota")
+    if n_rows_hint is None:
+        n_rows_hint = df.count()
     ranked = rank_within_class(df, seed, salt, label, id_col, n_rows_hint)
     joined = ranked.join(F.broadcast(quotas), label)
     return (joined.withColumn(split_col, F.when(F.col("rank") <= F.col("quota"), F.lit(part))
@@ -135,6 +137,8 @@ def stratified_folds(df: DataFrame, k: int = 5, seed: int = 42, label: str = LAB
     before = Window.partitionBy().orderBy(label).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(label, F.coalesce(F.sum("n_c").over(before), F.lit(0))
                             .alias("_offset"))
+    if n_rows_hint is None:
+        n_rows_hint = df.count()
     ranked = rank_within_class(df, seed, "fold", label, id_col, n_rows_hint)
     joined = ranked.join(F.broadcast(offsets), label)
     fold = F.pmod(F.col("_offset") + F.col("rank") - 1, F.lit(k)).cast("int")

@@ -44,9 +44,16 @@ def complete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.complete_transactions(tables.card_txns(spark, data_dir)).select(ID, *FEATURES, LABEL)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Rows hash-partitioned by id before they are saved for model fits: a
+    split computed with per-class windows arrives in one partition per
+    class, and the fits would then use that few cores."""
+    return df.repartition(ID)
+
+
 def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete rows with the exact 80/20 stratified split, saved once."""
-    return materialize(prepare.stratified_split(complete_rows(spark, data_dir), 0.2, SEED))
+    return materialize(spread(prepare.stratified_split(complete_rows(spark, data_dir), 0.2, SEED)))
 
 
 def holdout_metrics(scored: DataFrame, threshold: float = 0.5, inclusive: bool = False) -> DataFrame:
@@ -147,7 +154,7 @@ def top_coefficients(spark: SparkSession, data_dir: str, k: int = 10) -> DataFra
 
 def fold_rows(spark: SparkSession, data_dir: str, scaled: bool) -> DataFrame:
     rows = logistic_rows(spark, data_dir) if scaled else complete_rows(spark, data_dir)
-    return materialize(prepare.stratified_folds(rows, 5, SEED))
+    return materialize(spread(prepare.stratified_folds(rows, 5, SEED)))
 
 
 def cross_val_auc(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
@@ -195,7 +202,7 @@ def cross_val_predict(spark: SparkSession, data_dir: str, k: int = 5) -> DataFra
 
 def three_way(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """60/20/20 split with every feature scaled on the training part."""
-    s = materialize(prepare.train_val_test_split(complete_rows(spark, data_dir), seed=SEED))
+    s = materialize(spread(prepare.train_val_test_split(complete_rows(spark, data_dir), seed=SEED)))
     train = s.filter(F.col("split") == "train")
     scaled = materialize(prepare.scale_from_train(train, s, FEATURES))
     return (scaled.filter(F.col("split") == "train").drop("split"),
@@ -275,7 +282,7 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     best = max(enumerate(samplers), key=lambda t: (t[1].auc if t[1].auc is not None else -1, -t[0]))[1]
     train, _, test = three_way(spark, data_dir)
     res = apply_sampler(best.sampler, train)
-    res = materialize(prepare.stratified_folds(res, 5, SEED))
+    res = materialize(spread(prepare.stratified_folds(res, 5, SEED)))
 
     def evaluate(name):
         model = _fit_family(name, res)
@@ -316,9 +323,9 @@ def search_forest(spark: SparkSession, data_dir: str, trials: int = 20):
     on ties) is refit on train + validation (rebalanced).
 
     Returns (trial rows, best trial index, refit model, scored test rows)."""
-    s = materialize(prepare.train_val_test_split(complete_rows(spark, data_dir), 0.2, 0.2, SEED))
-    train = materialize(resample.rebalance(s.filter(F.col("split") == "train").drop("split"),
-                                           FEATURES, SEED).select(ID, *FEATURES, LABEL))
+    s = materialize(spread(prepare.train_val_test_split(complete_rows(spark, data_dir), 0.2, 0.2, SEED)))
+    train = materialize(spread(resample.rebalance(s.filter(F.col("split") == "train").drop("split"),
+                                                  FEATURES, SEED).select(ID, *FEATURES, LABEL)))
     val, test = s.filter(F.col("split") == "validation"), s.filter(F.col("split") == "test")
     params = _forest_trials(trials, SEED)
 
@@ -333,8 +340,8 @@ def search_forest(spark: SparkSession, data_dir: str, trials: int = 20):
     rows = _pool_map(run, list(range(trials)))
     best_i = max(rows, key=lambda r: (r[8], -r[0]))[0]
     p = params[best_i]
-    full = materialize(resample.rebalance(s.filter(F.col("split") != "test").drop("split"),
-                                          FEATURES, SEED).select(ID, *FEATURES, LABEL))
+    full = materialize(spread(resample.rebalance(s.filter(F.col("split") != "test").drop("split"),
+                                                 FEATURES, SEED).select(ID, *FEATURES, LABEL)))
     final = models.fit_forest(full, FEATURES, p["trees"], p["depth"], p["min_leaf"],
                               p["class_weight"] == "balanced", SEED)
     return rows, best_i, final, materialize(models.fraud_probability(final, test))
@@ -384,9 +391,9 @@ def tune_model(spark: SparkSession, data_dir: str, family: str = "forest", trial
     """Random search of ``trials`` settings of one family for validation AUC
     on the 60/20/20 split (training part rebalanced); the best is refit on
     train + validation and tested."""
-    s = materialize(prepare.train_val_test_split(complete_rows(spark, data_dir), seed=SEED))
-    train = materialize(resample.rebalance(s.filter(F.col("split") == "train").drop("split"),
-                                           FEATURES, SEED).select(ID, *FEATURES, LABEL))
+    s = materialize(spread(prepare.train_val_test_split(complete_rows(spark, data_dir), seed=SEED)))
+    train = materialize(spread(resample.rebalance(s.filter(F.col("split") == "train").drop("split"),
+                                                  FEATURES, SEED).select(ID, *FEATURES, LABEL)))
     val, test = s.filter(F.col("split") == "validation"), s.filter(F.col("split") == "test")
     params = _model_trials(family, trials, SEED)
 
@@ -396,8 +403,8 @@ def tune_model(spark: SparkSession, data_dir: str, family: str = "forest", trial
 
     rows = _pool_map(run, list(range(trials)))
     best_i = max(rows, key=lambda r: (r[1] if r[1] is not None else -1, -r[0]))[0]
-    full = materialize(resample.rebalance(s.filter(F.col("split") != "test").drop("split"),
-                                          FEATURES, SEED).select(ID, *FEATURES, LABEL))
+    full = materialize(spread(resample.rebalance(s.filter(F.col("split") != "test").drop("split"),
+                                                 FEATURES, SEED).select(ID, *FEATURES, LABEL)))
     final = _fit_trial(family, params[best_i], full)
     test_auc = metrics.roc_auc(models.fraud_probability(final, test)).first().roc_auc
     out = [(i, family, json.dumps(params[i], sort_keys=True), auc, i == best_i,

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rarelens.functions.columns import ID, LABEL, safe_div, utc_day
+from rarelens.functions.columns import ID, LABEL, utc_day
 from rarelens.operators import inputs, metrics, prepare
 from rarelens.sources import tables
 

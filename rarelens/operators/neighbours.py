@@ -160,8 +160,17 @@ def _top_k_kernel(k: int, exclude_self: bool, keep_ties: bool = False):
 def _knn_cells(queries: DataFrame, points: DataFrame, k: int, exclude_self: bool,
                seed: int, probes: int | None, keep_ties: bool) -> DataFrame:
     """The cell-pruned search (see the module notes); with ``keep_ties`` the
-    points tied with the k-th distance are kept too."""
+    points tied with the k-th distance are kept too.  When all points and
+    all queries fit in one kernel block, they are compared in one group
+    without building cells."""
     points = points.select("pid", "vec")
+    if probes is None and points.count() <= CHUNK and queries.count() <= BLOCK:
+        one = F.lit(0).alias("cell")
+        cand = (queries.select(one, "qid", "vec").groupBy("cell")
+                .cogroup(points.select(one, "pid", "vec").groupBy("cell"))
+                .applyInPandas(_top_k_kernel(k, exclude_self, keep_ties),
+                               "qid long, pid long, distance double"))
+        return _merge_candidates(cand, k, keep_ties)
     piv, piv_ids = _pivots(points, k, seed)
     if len(piv_ids) == 0:
         return queries.sparkSession.createDataFrame(
@@ -194,6 +203,12 @@ def _knn_cells(queries: DataFrame, points: DataFrame, k: int, exclude_self: bool
     cand = (qs.groupBy(*keys).cogroup(pts.groupBy(*keys))
             .applyInPandas(_top_k_kernel(k, exclude_self, keep_ties),
                            "qid long, pid long, distance double"))
+    return _merge_candidates(cand, k, keep_ties)
+
+
+def _merge_candidates(cand: DataFrame, k: int, keep_ties: bool) -> DataFrame:
+    """Each query's k best candidates (all tied at the k-th with
+    ``keep_ties``), ranked by (distance, pid)."""
     w = Window.partitionBy("qid").orderBy("distance", "pid")
     ranker = F.rank() if keep_ties else F.row_number()
     return (cand.withColumn("rank", ranker.over(w)).filter(F.col("rank") <= k)

@@ -92,7 +92,7 @@ def _synthetic(parents: DataFrame, neighbours: DataFrame, rows: DataFrame, minor
 def minority_neighbours(minority_rows: DataFrame, cols: Sequence[str], k: int, seed: int) -> DataFrame:
     """k nearest other minority rows of each minority row (qid, rank, pid,
     distance); rows carry ``pid``."""
-    v = with_vector(minority_rows, cols, "pid")
+    v = materialize(with_vector(minority_rows, cols, "pid"))
     return knn_join(v.withColumnRenamed("pid", "qid"), v, k, exclude_self=True, seed=seed)
 
 
@@ -155,9 +155,9 @@ def adasyn(df: DataFrame, cols: Sequence[str], k: int = 5, seed: int = 42, label
     if m <= k:
         raise SamplerError(f"ADASYN needs more than {k} minority rows, found {m}")
     mino = real.filter(F.col(LABEL) == minority)
-    everyone = with_vector(real, cols, "pid")
-    nn_all = knn_join(with_vector(mino, cols, "pid").withColumnRenamed("pid", "qid"), everyone, k,
-                      exclude_self=True, seed=seed)
+    everyone = materialize(with_vector(real, cols, "pid"))
+    mino_vec = everyone.join(mino.select("pid"), "pid", "left_semi")
+    nn_all = knn_join(mino_vec.withColumnRenamed("pid", "qid"), everyone, k, exclude_self=True, seed=seed)
     labels = real.select(F.col("pid").alias("_p"), F.col(LABEL).alias("_y"))
     r = (nn_all.join(labels, nn_all["pid"] == labels["_p"])
          .groupBy("qid").agg((F.sum((F.col("_y") != minority).cast("double")) / F.count("*")).alias("r")))
@@ -175,8 +175,8 @@ def adasyn(df: DataFrame, cols: Sequence[str], k: int = 5, seed: int = 42, label
 def nearest_other(df: DataFrame, cols: Sequence[str], k: int, seed: int, queries: DataFrame | None = None) -> DataFrame:
     """k nearest other rows (qid, rank, pid, distance) of ``queries`` (default
     all rows) among all rows of ``df``; both carry ``pid``."""
-    pts = with_vector(df, cols, "pid")
-    q = pts if queries is None else with_vector(queries, cols, "pid")
+    pts = materialize(with_vector(df, cols, "pid"))
+    q = pts if queries is None else pts.join(queries.select("pid"), "pid", "left_semi")
     return knn_join(q.withColumnRenamed("pid", "qid"), pts, k, exclude_self=True, seed=seed)
 
 

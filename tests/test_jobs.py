@@ -23,3 +23,31 @@ def test_training_job_stops_on_invalid_data(spark):
     counts = hist.groupBy("dataset").count().collect()
     assert all(r["count"] <= 5 for r in counts)
     assert hist.filter(F.col("run_id") == run.run_id).count() == 1
+
+
+def test_ingest_refuses_missing_columns_and_empty_tables(spark, tmp_path):
+    import pytest
+    from rarelens.operators.quality import InvalidInput
+    from rarelens.plans import preparation
+    from rarelens.sources import tables
+
+    card = tables.card_txns(spark, sf_dir("sf0.001"))
+    no_label = tmp_path / "no_label"
+    card.drop("Class").write.parquet(str(no_label / "card_txns.parquet"))
+    with pytest.raises(InvalidInput):
+        preparation.ingest_transactions(spark, str(no_label))
+    empty = tmp_path / "empty"
+    card.limit(0).write.parquet(str(empty / "card_txns.parquet"))
+    with pytest.raises(Exception):
+        preparation.ingest_transactions(spark, str(empty)).collect()
+
+
+def test_monitoring_rerun_replaces_its_log_record(spark):
+    from rarelens.plans import monitoring
+
+    folder = sf_dir("sf0.001")
+    first = monitoring.monitoring_job(spark, folder).first()
+    monitoring.monitoring_job(spark, folder)
+    log = spark.read.json(work_path(spark, "monitoring_log", "sf0.001"))
+    assert log.filter(F.col("period_start") == monitoring.CURRENT_FROM).count() == 1
+    assert first.status in ("HEALTHY", "WARNING")

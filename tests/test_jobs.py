@@ -51,3 +51,15 @@ def test_monitoring_rerun_replaces_its_log_record(spark):
     log = spark.read.json(work_path(spark, "monitoring_log", "sf0.001"))
     assert log.filter(F.col("period_start") == monitoring.CURRENT_FROM).count() == 1
     assert first.status in ("HEALTHY", "WARNING")
+
+
+def test_evaluate_model_names_every_table(spark):
+    from rarelens.plans import scoring
+
+    out = scoring.evaluate_model(spark, sf_dir("sf0.01"))
+    tables_seen = {r.table for r in out.select("table").distinct().collect()}
+    assert tables_seen == {"metrics", "confusion_matrix", "cv_summary", "roc_curve", "pr_curve",
+                           "score_distribution", "bias", "high_value_disparity", "best_threshold_grid",
+                           "best_threshold_curve", "feature_importance"}
+    auc = out.filter((F.col("table") == "metrics") & (F.col("metric") == "roc_auc")).first().value
+    assert 0 <= auc <= 1

@@ -307,7 +307,7 @@ def best_threshold_grid(df: DataFrame, by: Sequence[str] = (), label: str = LABE
 
 
 def histogram_bins(df: DataFrame, by: Sequence[str], value: str, bins: int,
-                   constant_bin: str = "formula") -> DataFrame:
+                   constant_bin: str = "formula", weight: str | None = None) -> DataFrame:
     """Equal-width histogram of ``value`` per group over the group's own
     [min, max]; the last bin includes max and empty bins are kept.
 
@@ -315,10 +315,14 @@ def histogram_bins(df: DataFrame, by: Sequence[str], value: str, bins: int,
     'formula' places its values by the usual formula (the middle bin),
     'first' puts them in bin 0.
     Columns: by, bin, lo, hi, count, n (values in the group).
+    With ``weight`` each row stands for that many values (a count table).
     """
     v = df.filter(F.col(value).isNotNull() & ~F.isnan(F.col(value)))
+    w = F.col(weight) if weight else F.lit(1)
+    if weight:
+        v = v.filter(F.col(weight) > 0)
     rng = v.groupBy(*by).agg(F.min(value).alias("_min"), F.max(value).alias("_max"),
-                             F.count("*").alias("n"))
+                             F.sum(w).alias("n"))
     const = F.col("_min") == F.col("_max")
     rng = (rng.withColumn("_lo", F.when(const, F.col("_min") - 0.5).otherwise(F.col("_min")))
               .withColumn("_hi", F.when(const, F.col("_max") + 0.5).otherwise(F.col("_max")))
@@ -330,7 +334,7 @@ def histogram_bins(df: DataFrame, by: Sequence[str], value: str, bins: int,
     b = F.least(raw, F.lit(bins - 1)).cast("int")
     small = rng.select(*by, "_lo", "_hi", "_const")
     counted = v.join(small, list(by)) if by else v.crossJoin(small)
-    counted = counted.groupBy(*by, b.alias("bin")).agg(F.count("*").alias("count"))
+    counted = counted.groupBy(*by, b.alias("bin")).agg(F.sum(w).alias("count"))
     grid = rng.select(*by, "_lo", "_hi", "n",
                       F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
     out = grid.join(counted, [*by, "bin"], "left")
@@ -342,9 +346,9 @@ def histogram_bins(df: DataFrame, by: Sequence[str], value: str, bins: int,
 
 
 def density_histogram(df: DataFrame, by: Sequence[str], value: str, bins: int,
-                      constant_bin: str = "formula") -> DataFrame:
+                      constant_bin: str = "formula", weight: str | None = None) -> DataFrame:
     """``histogram_bins`` plus density = count / (n x width)."""
-    h = histogram_bins(df, by, value, bins, constant_bin)
+    h = histogram_bins(df, by, value, bins, constant_bin, weight)
     return h.withColumn("density", F.col("count") / (F.col("n") * (F.col("hi") - F.col("lo"))))
 
 

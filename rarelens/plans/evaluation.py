@@ -196,7 +196,11 @@ FROM pts GROUP BY model_version
 def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model and class, the density of scores over 50 equal-width bins of
     that class's own score range."""
-    h = metrics.density_histogram(_scored(spark, data_dir), [*MV, LABEL], "score", 50)
+    counts = metrics.summarize(_scored(spark, data_dir), MV)
+    per_class = counts.select(*MV, "score", F.inline(F.array(
+        F.struct(F.lit(1).alias(LABEL), F.col("pos").alias("rows")),
+        F.struct(F.lit(0).alias(LABEL), F.col("neg").alias("rows")))))
+    h = metrics.density_histogram(per_class, [*MV, LABEL], "score", 50, weight="rows")
     return h.select("model_version", LABEL, "bin", "lo", "hi", "count", "density")
 
 

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tables import read_table, saved
+from .tables import broadcast_if_small, read_table, saved
 from .words import ascii_words, count_words, run_hash, text_digest
 
 SPAN = 10
@@ -101,7 +101,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text",
 
     run = ["len", "w1", "w2"]
     closer = texts.select(F.col(text).alias("_t"), text_digest(F.col(text)).alias("digest")) \
-                  .join(suspects, "digest", "left_semi")
+                  .join(broadcast_if_small(suspects), "digest", "left_semi")
     hits = (_windows(_hashed(closer, "_t", F.col("digest")), [span, *short], "digest")
             .join(item_runs.select(*run).distinct(), run)
             .groupBy("digest")
@@ -129,7 +129,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     items = F.coalesce("items", F.array().cast("array<string>"))
     return (docs.select("doc_id", count_words(F.col("text")).alias("n_words"),
                         text_digest(F.col("text")).alias("digest"))
-            .join(found, "digest", "left")
+            .join(broadcast_if_small(found), "digest", "left")
             .select("doc_id", "n_words", n_hit.alias("n_hit"), F.size(items).cast("long").alias("n_items"),
                     F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
                     (n_hit > 0).alias("contaminated")))

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .tables import read_table, saved
+from .tables import broadcast_if_small, read_table, saved
 
 #: Words that neighbouring repeated units must have together to be removed.
 LEAST_WORDS = 30
@@ -100,7 +100,7 @@ def remove_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     rest = [c for c in docs.columns if c not in ("removed", "kept")]
     return (docs.select(*rest, F.coalesce(F.col(doc_id).cast("long"), F.lit(-2**63)).alias("id"),
                         F.xxhash64(F.col(text)).alias("text_key"))
-            .join(found, ["id", "text_key"], "left")
+            .join(broadcast_if_small(found, 100_000), ["id", "text_key"], "left")
             .select(*rest, removed.alias("removed"))
             .select(*rest, "removed", kept.alias("kept"))
             .withColumn(text, F.when(F.size("removed") == 0, F.col(text)).otherwise(F.array_join(pieces, ""))))

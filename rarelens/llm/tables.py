@@ -6,6 +6,7 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..session import work_path
 
@@ -22,3 +23,12 @@ def saved(df: DataFrame) -> DataFrame:
     path = work_path(df.sparkSession, "tables", uuid.uuid4().hex)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def broadcast_if_small(table: DataFrame, rows: int = 300_000) -> DataFrame:
+    """A saved table of short rows, marked for broadcast if it has at most
+    ``rows`` of them.
+
+    It keeps long texts on the other side of a join from being shuffled for a
+    few matches.  A larger table is joined as Spark sees fit."""
+    return F.broadcast(table) if table.count() <= rows else table

@@ -120,6 +120,13 @@ def contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text",
                  F.array_sort(F.collect_set("item")).alias("items")))
 
 
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
+    """``docs`` without the rows whose text shares a run with the benchmark."""
+    found = saved(contamination(docs, benchmark, text).select(F.col("digest").alias("_digest")))
+    return (docs.withColumn("_digest", text_digest(F.col(text)))
+            .join(broadcast_if_small(found), "_digest", "left_anti").select(*docs.columns))
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats the benchmark: its words, those
     inside a shared run, and the items they come from."""

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from .components import connected_components
 from .shingles import blocks, minima, mix, shingle_sets
-from .tables import read_table, saved
+from .tables import broadcast_if_small, read_table, saved
 
 SHINGLE = 5
 SIMILARITY = 85  # per cent
@@ -127,8 +127,8 @@ def _cells(bands: DataFrame) -> DataFrame:
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id``, ``n_shingles`` (distinct runs of five words),
     ``component_id`` (the smallest id reachable over pairs whose sets overlap
-    by 85 % or more) and ``kept`` (the document has that id), one row for
-    each row of ``docs``.
+    by 85 % or more), ``kept`` (the document has that id) and ``text_key`` (a
+    hash of the text), one row for each row of ``docs``.
 
     Words are runs of anything but ASCII white space, A-Z lower-cased; a text
     of one to four words is one run.  Null texts and texts without words have
@@ -164,11 +164,28 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
     named = sets.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     named = named.join(named.groupBy("component").agg(F.min("least_id").alias("component_id")), "component")
-    return (sketch.select("doc_id", "n_shingles", "k1", "k2")
+    return (sketch.select("doc_id", "n_shingles", "k1", "k2", "text_key")
             .join(named.select("k1", "k2", "component_id", F.lit(True).alias("found")), ["k1", "k2"], "left")
             .withColumn("component_id", F.when(F.col("found"), F.col("component_id")).otherwise(F.col("doc_id")))
             .select("doc_id", "n_shingles", "component_id",
-                    F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))
+                    F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), "text_key"))
+
+
+def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` with one row of each near-duplicate group, the one with the
+    smallest id.  Texts without words all stay, unless id and text repeat."""
+    found = saved(near_duplicates(docs, doc_id, text))
+    key = [F.coalesce("doc_id", F.lit(-2**63)).alias("_id"), F.col("text_key").alias("_text_key")]
+    rows = found.groupBy(*key).agg(F.max("kept").alias("kept"), F.count("*").alias("times"))
+    marked = docs.select("*", F.coalesce(F.col(doc_id).cast("long"), F.lit(-2**63)).alias("_id"),
+                         F.xxhash64(F.col(text)).alias("_text_key"))
+    out = saved(rows.where("not kept").select("_id", "_text_key"))
+    again = saved(rows.where("kept and times > 1").select("_id", "_text_key"))
+    left = marked.join(broadcast_if_small(out), ["_id", "_text_key"], "left_anti")
+    once = left.join(broadcast_if_small(again), ["_id", "_text_key"], "left_anti")
+    repeated = left.join(broadcast_if_small(again), ["_id", "_text_key"], "left_semi")
+    return (once.unionByName(repeated.dropDuplicates(["_id", "_text_key"]))
+            .select(*docs.columns))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,7 +61,8 @@ def shingle_sets(texts: list[str | None], size: int) -> tuple[np.ndarray, np.nda
     counts = np.diff(bounds)
     run = np.zeros(len(words), np.uint64)
     for i in range(size):
-        run[: len(words) - i] = run[: len(words) - i] * _BASE + words[i:]
+        held = max(0, len(words) - i)
+        run[:held] = run[:held] * _BASE + words[i:]
     text = np.repeat(np.arange(len(texts)), counts)
     last = bounds[1:][text] if len(text) else text
     keep = np.arange(len(words)) + size <= last

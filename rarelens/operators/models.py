@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from rarelens.functions.columns import LABEL
 from rarelens.operators.prepare import balanced_weights
+from rarelens.session import path_exists
 
 # Spark trees stop at depth 30.
 MAX_DEPTH = 30
@@ -135,12 +136,11 @@ def load_model(spark: SparkSession, path: str) -> tuple[PipelineModel, dict]:
 def load_or_train(spark: SparkSession, path: str, train, threshold: float = 0.5
                   ) -> tuple[PipelineModel, dict, str]:
     """Returns (model, metadata, 'loaded' or 'trained'): the saved model at
-    ``path`` when it loads, else ``train()`` saved there first."""
-    try:
-        model, meta = load_model(spark, path)
-        return model, meta, "loaded"
-    except Exception:
-        model = train()
-        save_model(model, path, threshold, overwrite=True)
-        model, meta = load_model(spark, path)
-        return model, meta, "trained"
+    ``path``, or ``train()`` saved there first if there is none.
+
+    The decision file is written last, so without it nothing was saved in
+    full.  A model that is there but cannot be read raises and stays."""
+    if path_exists(spark, os.path.join(path, "decision", "_SUCCESS")):
+        return *load_model(spark, path), "loaded"
+    save_model(train(), path, threshold, overwrite=True)
+    return *load_model(spark, path), "trained"

@@ -83,13 +83,14 @@ def _assign_cells(points: DataFrame, piv: np.ndarray) -> DataFrame:
 
 
 def _visited(pdf: pd.DataFrame, piv: np.ndarray, piv_ids: np.ndarray, radius: np.ndarray,
-             k: int, exclude_self: bool, probes: int | None) -> tuple[np.ndarray, np.ndarray]:
+             k: int, exclude_self: bool, probes: float | None) -> tuple[np.ndarray, np.ndarray]:
     """(row index, cell) pairs of the cells each query of the batch visits."""
     x = np.array(pdf["vec"].tolist(), dtype="float64").reshape(len(pdf), -1)
     d = _dist_to(piv, x)
     qids = pdf["qid"].to_numpy()
     if probes is not None:
-        nearest = np.argsort(d, axis=1, kind="stable")[:, :probes]
+        count = probes if probes >= 1 else max(k, int(np.ceil(probes * len(piv))))
+        nearest = np.argsort(d, axis=1, kind="stable")[:, :count]
         return np.repeat(np.arange(len(pdf)), nearest.shape[1]), nearest.ravel()
     usable = d.copy()
     if exclude_self:
@@ -102,7 +103,7 @@ def _visited(pdf: pd.DataFrame, piv: np.ndarray, piv_ids: np.ndarray, radius: np
 
 
 def _visit_counts(queries: DataFrame, piv: np.ndarray, piv_ids: np.ndarray, radius: np.ndarray,
-                  k: int, exclude_self: bool, probes: int | None) -> dict[int, int]:
+                  k: int, exclude_self: bool, probes: float | None) -> dict[int, int]:
     """Visitors per cell, counted inside the tasks (one small row per cell
     and batch leaves Python)."""
     def count(batches):
@@ -116,7 +117,7 @@ def _visit_counts(queries: DataFrame, piv: np.ndarray, piv_ids: np.ndarray, radi
 
 def _candidate_cells(queries: DataFrame, piv: np.ndarray, piv_ids: np.ndarray,
                      radius: np.ndarray, k: int, exclude_self: bool,
-                     probes: int | None) -> DataFrame:
+                     probes: float | None) -> DataFrame:
     def visit(batches):
         for pdf in batches:
             idx, cells = _visited(pdf, piv, piv_ids, radius, k, exclude_self, probes)
@@ -158,7 +159,7 @@ def _top_k_kernel(k: int, exclude_self: bool, keep_ties: bool = False):
 
 
 def _knn_cells(queries: DataFrame, points: DataFrame, k: int, exclude_self: bool,
-               seed: int, probes: int | None, keep_ties: bool) -> DataFrame:
+               seed: int, probes: float | None, keep_ties: bool) -> DataFrame:
     """The cell-pruned search (see the module notes); with ``keep_ties`` the
     points tied with the k-th distance are kept too.  When all points and
     all queries fit in one kernel block, they are compared in one group
@@ -216,14 +217,15 @@ def _merge_candidates(cand: DataFrame, k: int, keep_ties: bool) -> DataFrame:
 
 
 def knn_join(queries: DataFrame, points: DataFrame, k: int, exclude_self: bool = True,
-             seed: int = 42, probes: int | None = None) -> DataFrame:
+             seed: int = 42, probes: float | None = None) -> DataFrame:
     """k nearest points of every query.
 
     ``queries`` has (qid long, vec array<double>); ``points`` has (pid long,
     vec array<double>).  With ``exclude_self`` a point whose pid equals the
     qid is skipped.  Returns (qid, rank, pid, distance), rank 1 nearest,
     ties by smaller pid; fewer than k rows when fewer points exist.
-    ``probes`` switches to the approximate search of the nearest cells only.
+    ``probes`` switches to the approximate search of the nearest cells only: so
+    many of them, or that share of all if it is less than 1.
 
     Identical vectors are searched once: points are reduced to distinct
     vectors carrying their k + 1 smallest ids, queries to distinct vectors;

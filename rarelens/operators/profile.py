@@ -229,7 +229,9 @@ def pearson_pairs(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
         ca, cb = clean(F.col(a).cast("double")), clean(F.col(b).cast("double"))
         both = ca.isNotNull() & cb.isNotNull()
         x, y = F.when(both, ca), F.when(both, cb)
-        aggs += [F.corr(x, y).alias(f"r{i}"), F.count_if(both).alias(f"n{i}")]
+        # Not corr(): it divides by zero where a side is constant.
+        r = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+        aggs += [r.alias(f"r{i}"), F.count_if(both).alias(f"n{i}")]
     wide = df.agg(*aggs)
     rows = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"),
                               F.col(f"r{i}").alias("r"), F.col(f"n{i}").cast("long").alias("n"))

@@ -57,14 +57,15 @@ def validate(df: DataFrame, baseline: DataFrame | None, num_features: int = len(
     [0.001, 0.1]; relative change from the baseline rate above 0.1.  Both
     baseline checks set ``drift_detected``; duplicates and negative values
     are reported but never invalidate.  ``baseline`` is one row with
-    fraud_rate and num_features, or None.
+    fraud_rate and num_features, no row, or None.
     """
     q = quality_metrics(df)
     rate = df.agg(F.avg(F.col(LABEL).cast("double")).alias("fraud_rate"))
     j = q.crossJoin(rate)
     if baseline is not None:
-        j = j.crossJoin(baseline.select(F.col("fraud_rate").alias("_base_rate"),
-                                        F.col("num_features").alias("_base_nf")))
+        # A dataset without an earlier run is validated all the same.
+        j = j.join(F.broadcast(baseline.select(F.col("fraud_rate").alias("_base_rate"),
+                                               F.col("num_features").alias("_base_nf"))), F.lit(True), "left")
     else:
         j = j.withColumn("_base_rate", F.lit(None).cast("double")).withColumn(
             "_base_nf", F.lit(None).cast("int"))

@@ -12,7 +12,6 @@ learner, but splits, counts and the search protocol are exact.
 from __future__ import annotations
 
 import json
-import os
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 
 from rarelens.functions.columns import FEATURES, ID, LABEL
 from rarelens.operators import inputs, metrics, models, prepare, resample
-from rarelens.session import materialize, work_path
+from rarelens.session import dir_key, materialize, work_path
 from rarelens.sources import tables
 
 SEED = 42
@@ -30,10 +29,6 @@ SAMPLERS = ["smote", "adasyn", "smote_enn", "smote_tomek", "tomek_links", "edite
 MODEL_FAMILIES = ["logistic", "random_forest", "gradient_boosting", "boosted_deep", "boosted_leafy"]
 
 
-def _key(data_dir: str) -> str:
-    return os.path.basename(os.path.normpath(data_dir)) or "data"
-
-
 def _pool_map(fn, items):
     with ThreadPoolExecutor(max_workers=PARALLEL_FITS) as pool:
         return list(pool.map(fn, items))
@@ -82,7 +77,7 @@ def production_forest(spark: SparkSession, data_dir: str):
 def production_model(spark: SparkSession, data_dir: str):
     """(model, metadata, source): the saved production forest, trained and
     saved first when none loads."""
-    path = work_path(spark, "models", _key(data_dir), "production")
+    path = work_path(spark, "models", dir_key(data_dir), "production")
     return models.load_or_train(spark, path, lambda: production_forest(spark, data_dir), 0.5)
 
 
@@ -90,7 +85,7 @@ def train_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balanced random forest on the training part; holdout metrics."""
     split = split_rows(spark, data_dir)
     model = models.fit_forest(split.filter(F.col("split") == "train"), FEATURES, 100, 10, 1, True, SEED)
-    models.save_model(model, work_path(spark, "models", _key(data_dir), "forest"), 0.5, overwrite=True)
+    models.save_model(model, work_path(spark, "models", dir_key(data_dir), "forest"), 0.5, overwrite=True)
     scored = models.fraud_probability(model, split.filter(F.col("split") == "test"))
     return holdout_metrics(scored)
 
@@ -317,6 +312,17 @@ def _forest_trials(n: int, seed: int) -> list[dict]:
     return out
 
 
+def rebalanced(train: DataFrame) -> DataFrame:
+    """A training part rebalanced with neighbours found where Time and Amount
+    are standardised by that part; all values are given in their own units."""
+    scaled = ["Time", "Amount"]
+    stats = prepare.scaling_stats(train, scaled).first()
+    mean = {c: stats[f"{c}__mean"] or 0.0 for c in scaled}
+    std = {c: stats[f"{c}__std"] or 1.0 for c in scaled}
+    even = resample.rebalance(train.withColumns({c: (F.col(c) - mean[c]) / std[c] for c in scaled}), FEATURES, SEED)
+    return even.withColumns({c: F.col(c) * std[c] + mean[c] for c in scaled}).select(ID, *FEATURES, LABEL)
+
+
 def search_forest(spark: SparkSession, data_dir: str, trials: int = 20):
     """Random search over forest settings and threshold for validation
     recall on a 64/16/20 split, training part rebalanced; the best (earliest
@@ -324,8 +330,7 @@ def search_forest(spark: SparkSession, data_dir: str, trials: int = 20):
 
     Returns (trial rows, best trial index, refit model, scored test rows)."""
     s = materialize(spread(prepare.train_val_test_split(complete_rows(spark, data_dir), 0.2, 0.2, SEED)))
-    train = materialize(spread(resample.rebalance(s.filter(F.col("split") == "train").drop("split"),
-                                                  FEATURES, SEED).select(ID, *FEATURES, LABEL)))
+    train = materialize(spread(rebalanced(s.filter(F.col("split") == "train").drop("split"))))
     val, test = s.filter(F.col("split") == "validation"), s.filter(F.col("split") == "test")
     params = _forest_trials(trials, SEED)
 
@@ -340,8 +345,7 @@ def search_forest(spark: SparkSession, data_dir: str, trials: int = 20):
     rows = _pool_map(run, list(range(trials)))
     best_i = max(rows, key=lambda r: (r[8], -r[0]))[0]
     p = params[best_i]
-    full = materialize(spread(resample.rebalance(s.filter(F.col("split") != "test").drop("split"),
-                                                 FEATURES, SEED).select(ID, *FEATURES, LABEL)))
+    full = materialize(spread(rebalanced(s.filter(F.col("split") != "test").drop("split"))))
     final = models.fit_forest(full, FEATURES, p["trees"], p["depth"], p["min_leaf"],
                               p["class_weight"] == "balanced", SEED)
     return rows, best_i, final, materialize(models.fraud_probability(final, test))
@@ -392,8 +396,7 @@ def tune_model(spark: SparkSession, data_dir: str, family: str = "forest", trial
     on the 60/20/20 split (training part rebalanced); the best is refit on
     train + validation and tested."""
     s = materialize(spread(prepare.train_val_test_split(complete_rows(spark, data_dir), seed=SEED)))
-    train = materialize(spread(resample.rebalance(s.filter(F.col("split") == "train").drop("split"),
-                                                  FEATURES, SEED).select(ID, *FEATURES, LABEL)))
+    train = materialize(spread(rebalanced(s.filter(F.col("split") == "train").drop("split"))))
     val, test = s.filter(F.col("split") == "validation"), s.filter(F.col("split") == "test")
     params = _model_trials(family, trials, SEED)
 
@@ -403,8 +406,7 @@ def tune_model(spark: SparkSession, data_dir: str, family: str = "forest", trial
 
     rows = _pool_map(run, list(range(trials)))
     best_i = max(rows, key=lambda r: (r[1] if r[1] is not None else -1, -r[0]))[0]
-    full = materialize(spread(resample.rebalance(s.filter(F.col("split") != "test").drop("split"),
-                                                 FEATURES, SEED).select(ID, *FEATURES, LABEL)))
+    full = materialize(spread(rebalanced(s.filter(F.col("split") != "test").drop("split"))))
     final = _fit_trial(family, params[best_i], full)
     test_auc = metrics.roc_auc(models.fraud_probability(final, test)).first().roc_auc
     out = [(i, family, json.dumps(params[i], sort_keys=True), auc, i == best_i,

@@ -8,7 +8,6 @@ the reference period, the rest the current one.  Each job takes
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +17,7 @@ from rarelens.functions.columns import LABEL, V_FEATURES, utc_timestamp
 from rarelens.operators import drift, inputs, metrics
 from rarelens.plans.evaluation import CHAMPION
 from rarelens.plans.history import LEVELS, level_name, level_rank
-from rarelens.session import work_path
+from rarelens.session import dir_key, work_path
 from rarelens.sources import tables
 
 CURRENT_FROM = "2025-09-16T00:00:00Z"
@@ -289,15 +288,11 @@ def monitoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Periodic health check of the transaction data and the champion model;
     starts a training run when performance decayed."""
     from rarelens.plans import training
-    log_dir = work_path(spark, "monitoring_log", _dir_key(data_dir))
+    log_dir = work_path(spark, "monitoring_log", dir_key(data_dir))
     return run_monitoring(spark, data_dir, log_dir,
                           retrain=lambda: training.training_job(spark, data_dir).collect())
 
 
-def _dir_key(data_dir: str) -> str:
-    return os.path.basename(os.path.normpath(data_dir)) or "data"
-
-
 MONITORING_JOB_SQL = "WITH " + _VERDICT_BASE_SQL.lstrip().removeprefix("WITH ") + ", " + \
     PERFORMANCE_DECAY_SQL.strip().removeprefix("WITH ").rsplit("SELECT metric", 1)[0].rstrip().rstrip(",") + """,
 dd AS (SELECT coalesce(bool_or(decay > 0.05), false) AS fired FROM k_d),

@@ -18,16 +18,12 @@ from pyspark.sql import functions as F
 from rarelens.functions.columns import FEATURES, ID, LABEL, V_FEATURES, clean, utc_timestamp
 from rarelens.operators import drift, inputs, prepare, quality
 from rarelens.plans.monitoring import CURRENT_FROM, latest_run
-from rarelens.session import work_path
+from rarelens.session import dir_key, work_path
 from rarelens.sources import tables
 
 SEED = 42
 
 
-def _dir_key(data_dir: str) -> str:
-    return os.path.basename(os.path.normpath(data_dir)) or "data"
-
-
 def _labelled(spark: SparkSession, data_dir: str, cols=()) -> DataFrame:
     return inputs.labelled_transactions(tables.card_txns(spark, data_dir), [LABEL, *cols])
 
@@ -102,7 +98,7 @@ def ingest_incoming_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     one-row report, all below the shared work folder (one write of the
     classified rows, partitioned by status).  Returns per txn_id the parsed
     amount, status and reason."""
-    out = work_path(spark, "incoming", _dir_key(data_dir))
+    out = work_path(spark, "incoming", dir_key(data_dir))
     batch = incoming_batch(spark, data_dir).withColumn("ingested_at", F.current_timestamp())
     card_cols = ["txn_id", "merchant_id", "ts", "ingested_at", "Time", *V_FEATURES]
     aligned = batch.select(*card_cols, F.col("amount").alias("Amount"), LABEL, "reason", "status")
@@ -226,7 +222,7 @@ def drift_reference_sample(spark: SparkSession, data_dir: str, n: int = 1000) ->
     stored table below the shared work folder."""
     txn = inputs.distinct_transactions(tables.card_txns(spark, data_dir), ["Time", "Amount", LABEL])
     sample = prepare.reference_sample(txn, n, SEED).select(ID, "Time", "Amount", LABEL)
-    path = work_path(spark, "drift_reference", _dir_key(data_dir))
+    path = work_path(spark, "drift_reference", dir_key(data_dir))
     sample.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -254,7 +250,7 @@ def baseline_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     run_id = time.time_ns() // 1000
     record = snap.select(F.lit(run_id).alias("run_id"), F.current_timestamp().alias("run_date"),
                          F.lit("cards-main").alias("dataset"), "*")
-    path = work_path(spark, "training_snapshots", _dir_key(data_dir))
+    path = work_path(spark, "training_snapshots", dir_key(data_dir))
     record.write.mode("append").parquet(path)
     stored = spark.read.parquet(path).filter(F.col("run_id") == run_id)
     return stored.select(*snap.columns)

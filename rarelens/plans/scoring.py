@@ -9,7 +9,6 @@ shuffle; each row's result depends on that row alone.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +17,7 @@ from rarelens.functions.columns import FEATURES, ID, LABEL, clean
 from rarelens.operators import inputs, metrics, models
 from rarelens.plans import modeling, requests as request_jobs
 from rarelens.plans.evaluation import CHAMPION
-from rarelens.session import work_path
+from rarelens.session import dir_key, work_path
 from rarelens.sources import requests, tables
 
 SERVED_THRESHOLD = 0.105
@@ -26,10 +25,6 @@ OVERRIDE_LIMIT = 10000.0
 OVERRIDE_FRAUD_PROBABILITY = 0.9
 
 
-def _key(data_dir: str) -> str:
-    return os.path.basename(os.path.normpath(data_dir)) or "data"
-
-
 # ---------------------------------------------------------------- score-log rules
 
 def apply_threshold(spark: SparkSession, data_dir: str, threshold: float = SERVED_THRESHOLD) -> DataFrame:
@@ -141,7 +136,7 @@ def score_api_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     empty requests carry their error and go to a reject table too."""
     model, _, _ = modeling.production_model(spark, data_dir)
     out = score_requests_with(model, request_jobs.api_requests(spark, data_dir))
-    base = work_path(spark, "scored_requests", _key(data_dir))
+    base = work_path(spark, "scored_requests", dir_key(data_dir))
     written = out.withColumn("status", F.when(F.col("error").isNull(), "scored").otherwise("rejected"))
     written.write.mode("overwrite").partitionBy("status").parquet(base)
     return spark.read.parquet(base).select("request_id", "error", "prediction", "fraud_probability",
@@ -177,7 +172,7 @@ def load_or_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loads the saved production model, training and saving it when none
     loads; reports where it came from, its features and threshold."""
     model, meta, source = modeling.production_model(spark, data_dir)
-    path = work_path(spark, "models", _key(data_dir), "production")
+    path = work_path(spark, "models", dir_key(data_dir), "production")
     forest = model.stages[-1]
     return spark.createDataFrame(
         [(path, source, meta["features"], float(meta["threshold"]), int(forest.getNumTrees))],

@@ -20,7 +20,7 @@ from rarelens.functions.columns import FEATURES
 from rarelens.operators import models, quality
 from rarelens.plans import history, modeling
 from rarelens.plans.monitoring import MAIN_DATASET, latest_run
-from rarelens.session import work_path
+from rarelens.session import dir_key, path_exists, work_path
 from rarelens.sources import tables
 
 READY_AUC, READY_RECALL = 0.85, 0.8
@@ -29,15 +29,21 @@ RUN_COLUMNS = ("run_id long, run_date timestamp, num_samples long, num_features
                "ready boolean, status string")
 
 
-def _key(data_dir: str) -> str:
-    return os.path.basename(os.path.normpath(data_dir)) or "data"
+def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history after the latest run here, or else the one delivered with
+    the tables."""
+    base = work_path(spark, "training_history", dir_key(data_dir))
+    if not path_exists(spark, base):
+        return tables.training_runs(spark, data_dir)
+    stored = spark.read.parquet(base)
+    return stored.where(F.col("after_run") == stored.agg(F.max("after_run")).first()[0]).drop("after_run")
 
 
 def _append_history(spark: SparkSession, data_dir: str, run: DataFrame, run_id: int) -> None:
     """Writes the history after this run (earlier runs plus this one, five
     latest per dataset) as a new snapshot folder."""
-    base = work_path(spark, "training_history", _key(data_dir))
-    past = tables.training_runs(spark, data_dir)
+    base = work_path(spark, "training_history", dir_key(data_dir))
+    past = training_history(spark, data_dir)
     new = run.select(
         "run_id", F.lit(MAIN_DATASET).alias("dataset"), "run_date", F.lit("manual").alias("trigger"),
         "num_samples", "num_features", "fraud_rate", F.lit(None).cast("long").alias("processed_train_samples"),
@@ -46,7 +52,7 @@ def _append_history(spark: SparkSession, data_dir: str, run: DataFrame, run_id:
         F.lit(None).cast("double").alias("amount_mean"), F.lit(None).cast("double").alias("amount_mean_fraud"),
         F.lit(None).cast("double").alias("amount_mean_normal"), "auc", "precision", "recall", "f1",
         F.lit(None).cast("double").alias("cv_auc"), "threshold", "status")
-    kept = history.keep_recent_runs_of(past.unionByName(new), 5)
+    kept = history.keep_recent_runs_of(past.unionByName(new), 5).select(*new.columns)
     kept.write.mode("overwrite").parquet(os.path.join(base, f"after_run={run_id}"))
 
 
@@ -55,7 +61,7 @@ def training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     run_id = time.time_ns() // 1000
     card = tables.card_txns(spark, data_dir)
     ingest = quality.ingest_summary(card).first()
-    base = latest_run(tables.training_runs(spark, data_dir)).select("fraud_rate", "num_features")
+    base = latest_run(training_history(spark, data_dir)).select("fraud_rate", "num_features")
     verdict = quality.validate(card, base).first()
     row = {"run_id": run_id, "num_samples": ingest.num_samples, "num_features": ingest.num_features,
            "fraud_rate": ingest.fraud_rate, "auc": None, "precision": None, "recall": None, "f1": None,
@@ -70,8 +76,11 @@ def training_job(spark: SparkSession, data_dir: str) -> DataFrame:
         row.update(ready=ready, status="promoted" if ready else "rejected")
         if ready:
             # A model saved for this run id is never replaced.
-            path = work_path(spark, "models", _key(data_dir), f"run={run_id}")
+            path = work_path(spark, "models", dir_key(data_dir), f"run={run_id}")
             models.save_model(model, path, threshold, overwrite=False)
+            # Scoring serves this copy.
+            models.save_model(model, work_path(spark, "models", dir_key(data_dir), "production"), threshold,
+                              overwrite=True)
     run_date = datetime.datetime.now(datetime.timezone.utc)
     out = spark.createDataFrame([(row["run_id"], run_date, row["num_samples"], row["num_features"],
                                   row["fraud_rate"], row["auc"], row["precision"], row["recall"],

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import SparkSession
@@ -61,6 +62,20 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(work_dir(spark), *parts)
 
 
+def dir_key(data_dir: str) -> str:
+    """A folder name for what jobs keep about the tables in ``data_dir``: its
+    last part, with a hash of the whole path, so that equally named folders
+    share nothing."""
+    path = data_dir.rstrip("/")
+    return f"{os.path.basename(path) or 'data'}-{hashlib.sha256(path.encode()).hexdigest()[:12]}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any store that Spark reads."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 def materialize(df):
     """Cuts the lineage of ``df`` with a reliable checkpoint in the shared
     work folder.

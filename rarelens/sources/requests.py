@@ -35,7 +35,13 @@ def parse_payload(df: DataFrame, payload: str = "payload") -> DataFrame:
     a JSON object) and ``error``: 'No data provided' for a null payload or
     an empty object, 'Invalid request' for anything that is not a JSON
     object, else null."""
-    fields = F.from_json(F.col(payload), "map<string,string>")
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    body = F.col(payload)
+    # The parser stops after the first complete value.  Only a body that is one
+    # object and nothing else is valid both as an element and as a field.
+    element = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<map<string,string>>", strict)
+    field = F.from_json(F.concat(F.lit('{"v":'), body, F.lit("}")), "v map<string,string>", strict)["v"]
+    fields = F.when((F.size(element) == 1) & field.isNotNull(), field)
     error = (F.when(F.col(payload).isNull(), F.lit(NO_DATA))
              .when(F.col("fields").isNull(), F.lit(INVALID))
              .when(F.size("fields") == 0, F.lit(NO_DATA)))

@@ -25,16 +25,15 @@ OUTPUT_COLUMNS = ["request_id", "error", "prediction", "fraud_probability", "nor
                   "is_fraud"]
 
 
-def start(spark: SparkSession, source_dir: str, file_glob: str, out_dir: str, checkpoint: str,
-          model: PipelineModel, channel: str = "api", files_per_trigger: int = 1):
-    """Starts the scoring stream over the request files in ``source_dir``
-    whose names match ``file_glob`` and returns the running query (trigger:
-    all available data, then stop)."""
+def start(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
+          model: PipelineModel, channel: str = "api", files_per_trigger: int = 1000):
+    """Starts the scoring stream over ``source``, a file or a folder of part
+    files, and returns the running query (trigger: all available data, then
+    stop)."""
     from rarelens.plans.scoring import score_requests_with
 
     stream = (spark.readStream.schema(SCORE_REQUESTS_SCHEMA)
-              .option("maxFilesPerTrigger", files_per_trigger)
-              .option("pathGlobFilter", file_glob).parquet(source_dir))
+              .option("maxFilesPerTrigger", files_per_trigger).parquet(source))
     picked = (stream.filter(F.col("channel") == channel).select("request_id", "payload")
               .dropDuplicates(["request_id"]))
 

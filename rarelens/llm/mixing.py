@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tables import read_table
+from .tables import broadcast_if_small, read_table, saved
 
 
 def uniform(seed: int, *key: Column | str) -> Column:
@@ -60,19 +60,19 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, total:
     else:
         listed = docs.sparkSession.createDataFrame(
             [(k, float(v)) for k, v in weights.items()], "_source string, _weight double")
-        shares = counts.join(F.broadcast(listed), "_source")
-    sums = shares.agg(F.sum("_weight").alias("_weights"),
-                      (F.lit(float(total)) if total is not None else F.sum("_rows")).alias("_total"))
-    if total is None and weights is not None:
-        sums = shares.agg(F.sum("_weight").alias("_weights")).crossJoin(
-            counts.agg(F.sum("_rows").alias("_total")))
-    # One row for each source; sums is a single row.
-    rates = shares.crossJoin(F.broadcast(sums)).select(
+        shares = counts.join(listed, "_source")
+    expected = F.lit(float(total)) if total is not None else F.sum("_rows")
+    # Both totals are a single row.
+    sums = (shares.agg(F.sum("_weight").alias("_weights"))
+            .crossJoin(counts.agg(expected.alias("_total"))))
+    # One row for each source.  Saved, so that its size is known and the
+    # documents of a large source are not gathered to meet its rate.
+    rates = saved(shares.crossJoin(F.broadcast(sums)).select(
         "_source", poisson_distribution(F.col("_weight") / F.col("_weights") * F.col("_total") / F.col("_rows"))
-        .alias("_below"))
+        .alias("_below")))
     key = F.xxhash64(*columns)
     drawn = (docs.select(*columns, key.alias("_key"))
-             .join(rates, F.col(source).eqNullSafe(F.col("_source")))
+             .join(broadcast_if_small(rates, 10_000), F.col(source).eqNullSafe(F.col("_source")))
              .withColumn("_copies", F.size(F.filter("_below", lambda p: p <= uniform(seed, "_key")))))
     copies = (drawn.where("_copies > 0")
               .select(*columns, "_key", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)).alias("copy")))

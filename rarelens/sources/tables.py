@@ -171,3 +171,10 @@ def read_transactions_csv(spark: SparkSession, path: str,
     reader = spark.read.option("header", True)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     return reader.csv(path)
+
+
+def stream_path(path: str) -> str:
+    """``path`` for a file stream over a table that is one file or a folder of
+    part files: as a pattern that only it matches, because a stream takes a
+    plain path for a folder."""
+    return f"{path[:-1]}[{path[-1]}]"

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarelens.sources import requests
-from rarelens.sources.tables import SCORE_REQUESTS_SCHEMA
+from rarelens.sources.tables import SCORE_REQUESTS_SCHEMA, stream_path
 
 OUTPUT_COLUMNS = ["request_id", "error", "prediction", "fraud_probability", "normal_probability",
                   "is_fraud"]
@@ -33,7 +33,7 @@ def start(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
     from rarelens.plans.scoring import score_requests_with
 
     stream = (spark.readStream.schema(SCORE_REQUESTS_SCHEMA)
-              .option("maxFilesPerTrigger", files_per_trigger).parquet(source))
+              .option("maxFilesPerTrigger", files_per_trigger).parquet(stream_path(source)))
     picked = (stream.filter(F.col("channel") == channel).select("request_id", "payload")
               .dropDuplicates(["request_id"]))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from conftest import sf_dir
 from rarelens.plans import training
-from rarelens.session import work_path
+from rarelens.session import dir_key, work_path
 
 
 def test_training_job_stops_on_invalid_data(spark):
@@ -18,7 +18,7 @@ def test_training_job_stops_on_invalid_data(spark):
     # The delivered table has missing cells, so validation fails.
     assert run.status == "failed" and run.ready is False and run.auc is None
     assert run.num_features == 30 and run.num_samples > 0
-    base = work_path(spark, "training_history", "odd")
+    base = work_path(spark, "training_history", dir_key(folder))
     hist = spark.read.parquet(os.path.join(base, f"after_run={run.run_id}"))
     counts = hist.groupBy("dataset").count().collect()
     assert all(r["count"] <= 5 for r in counts)
@@ -48,7 +48,7 @@ def test_monitoring_rerun_replaces_its_log_record(spark):
     folder = sf_dir("sf0.001")
     first = monitoring.monitoring_job(spark, folder).first()
     monitoring.monitoring_job(spark, folder)
-    log = spark.read.json(work_path(spark, "monitoring_log", "sf0.001"))
+    log = spark.read.json(work_path(spark, "monitoring_log", dir_key(folder)))
     assert log.filter(F.col("period_start") == monitoring.CURRENT_FROM).count() == 1
     assert first.status in ("HEALTHY", "WARNING")
 

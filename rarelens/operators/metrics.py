@@ -316,6 +316,7 @@ def histogram_bins(df: DataFrame, by: Sequence[str], value: str, bins: int,
     'first' puts them in bin 0.
     Columns: by, bin, lo, hi, count, n (values in the group).
     With ``weight`` each row stands for that many values (a count table).
+    ``by`` stands for few groups, whose ranges are broadcast.
     """
     v = df.filter(F.col(value).isNotNull() & ~F.isnan(F.col(value)))
     w = F.col(weight) if weight else F.lit(1)
@@ -332,7 +333,7 @@ def histogram_bins(df: DataFrame, by: Sequence[str], value: str, bins: int,
     if constant_bin == "first":
         raw = F.when(F.col("_const"), F.lit(0)).otherwise(raw)
     b = F.least(raw, F.lit(bins - 1)).cast("int")
-    small = rng.select(*by, "_lo", "_hi", "_const")
+    small = F.broadcast(rng.select(*by, "_lo", "_hi", "_const"))
     counted = v.join(small, list(by)) if by else v.crossJoin(small)
     counted = counted.groupBy(*by, b.alias("bin")).agg(F.sum(w).alias("count"))
     grid = rng.select(*by, "_lo", "_hi", "n",
@@ -365,7 +366,7 @@ def binned_roc_auc(df: DataFrame, by: Sequence[str] = (), label: str = LABEL,
     rng = s.groupBy(*by).agg(F.min(score).alias("_min"), F.max(score).alias("_max"))
     width = F.greatest(F.col("_max") - F.col("_min"), F.lit(1e-300)) / bins
     b = F.least(F.floor((F.col(score) - F.col("_min")) / width), F.lit(bins - 1))
-    joined = s.join(rng, list(by)) if by else s.crossJoin(rng)
+    joined = s.join(F.broadcast(rng), list(by)) if by else s.crossJoin(F.broadcast(rng))
     y = F.col(label) == 1
     counts = (joined.groupBy(*by, b.cast("double").alias("score"))
               .agg(F.count_if(y).alias("pos"), F.count_if(~y).alias("neg")))

@@ -7,10 +7,10 @@ neighbour and ties go to the smaller id.
 
 The exact join avoids comparing every query with every point:
 
-1. A few pivots (seeded by id hash, bounded in number) are taken from the
-   points; every point joins the cell of its nearest pivot and records its
+1. Pivots, about the square root of the number of points, are taken by a hash
+   of the id; every point joins the cell of its nearest pivot and records its
    distance to it.  Per cell, the radius (largest such distance) and size
-   make a table of at most ``MAX_PIVOTS`` rows.
+   make a table of one row for each pivot.
 2. Each query's k-th nearest pivot bounds its k-th neighbour distance r.
    By the triangle inequality a cell whose pivot lies further than
    ``r + radius`` cannot hold a neighbour, so the query visits only the
@@ -29,7 +29,7 @@ The approximate join visits only each query's ``probes`` nearest cells.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -39,7 +39,6 @@ from pyspark.sql import functions as F
 from rarelens.functions.ordered import smallest_per_group
 from rarelens.session import materialize
 
-MAX_PIVOTS = 256
 CHUNK = 2048
 BLOCK = 2048
 _SUB = 64
@@ -52,10 +51,11 @@ def with_vector(df: DataFrame, cols: Sequence[str], id_col: str, pid: str = "pid
 
 
 def _pivots(points: DataFrame, k: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """About sqrt(n) points (at least k + 1, at most MAX_PIVOTS) chosen by a
-    seeded hash of their id; a bounded collect."""
+    """About sqrt(n) points (at least k + 1) chosen by a seeded hash of their
+    id, so that cells hold about sqrt(n) points at every size of table.  A
+    billion points give 32,000 pivots."""
     n = points.count()
-    p = int(min(MAX_PIVOTS, max(k + 1, math.ceil(math.sqrt(max(n, 1))))))
+    p = max(k + 1, math.ceil(math.sqrt(n)))
     rows = (points.orderBy(F.xxhash64(F.lit(seed), F.lit("pivot"), F.col("pid")), "pid")
             .limit(p).select("pid", "vec").collect())
     return np.array([r.vec for r in rows], dtype="float64").reshape(len(rows), -1), \
@@ -63,20 +63,27 @@ def _pivots(points: DataFrame, k: int, seed: int) -> tuple[np.ndarray, np.ndarra
 
 
 def _dist_to(piv: np.ndarray, x: np.ndarray) -> np.ndarray:
-    d = np.empty((x.shape[0], piv.shape[0]))
-    for s in range(0, x.shape[0], 256):
-        blk = x[s:s + 256]
-        d[s:s + 256] = np.sqrt(((blk[:, None, :] - piv[None, :, :]) ** 2).sum(-1))
-    return d
+    d = np.zeros((x.shape[0], piv.shape[0]))
+    for j in range(x.shape[1]):
+        d += (x[:, j, None] - piv[None, :, j]) ** 2
+    return np.sqrt(d, out=d)
+
+
+def _slices(batches: Iterator[pd.DataFrame], pivots: int) -> Iterator[pd.DataFrame]:
+    """The batches in parts of at most a million distances to pivots."""
+    rows = max(1, (1 << 20) // pivots)
+    for pdf in batches:
+        for at in range(0, len(pdf), rows):
+            yield pdf.iloc[at:at + rows]
 
 
 def _assign_cells(points: DataFrame, piv: np.ndarray) -> DataFrame:
     def assign(batches):
-        for pdf in batches:
+        for pdf in _slices(batches, len(piv)):
             x = np.array(pdf["vec"].tolist(), dtype="float64").reshape(len(pdf), -1)
             d = _dist_to(piv, x)
             cell = d.argmin(axis=1)
-            yield pd.DataFrame({"pid": pdf["pid"].to_numpy(), "vec": pdf["vec"],
+            yield pd.DataFrame({"pid": pdf["pid"].to_numpy(), "vec": pdf["vec"].to_numpy(),
                                 "cell": cell.astype("int32"),
                                 "dp": d[np.arange(len(pdf)), cell]})
     return points.mapInPandas(assign, "pid long, vec array<double>, cell int, dp double")
@@ -99,7 +106,8 @@ def _visited(pdf: pd.DataFrame, piv: np.ndarray, piv_ids: np.ndarray, radius: np
         bound = np.partition(usable, k - 1, axis=1)[:, k - 1]
     else:
         bound = np.full(len(pdf), np.inf)
-    return np.nonzero(d - radius[None, :] <= bound[:, None])
+    # The margin keeps rounding from leaving out a cell at the very bound.
+    return np.nonzero(d * (1 - 1e-9) - radius[None, :] <= bound[:, None])
 
 
 def _visit_counts(queries: DataFrame, piv: np.ndarray, piv_ids: np.ndarray, radius: np.ndarray,
@@ -107,7 +115,7 @@ def _visit_counts(queries: DataFrame, piv: np.ndarray, piv_ids: np.ndarray, radi
     """Visitors per cell, counted inside the tasks (one small row per cell
     and batch leaves Python)."""
     def count(batches):
-        for pdf in batches:
+        for pdf in _slices(batches, len(piv)):
             _, cells = _visited(pdf, piv, piv_ids, radius, k, exclude_self, probes)
             c, n = np.unique(cells, return_counts=True)
             yield pd.DataFrame({"cell": c.astype("int32"), "n": n.astype("int64")})
@@ -119,14 +127,14 @@ def _candidate_cells(queries: DataFrame, piv: np.ndarray, piv_ids: np.ndarray,
                      radius: np.ndarray, k: int, exclude_self: bool,
                      probes: float | None) -> DataFrame:
     def visit(batches):
-        for pdf in batches:
+        for pdf in _slices(batches, len(piv)):
             idx, cells = _visited(pdf, piv, piv_ids, radius, k, exclude_self, probes)
             yield pd.DataFrame({"qid": pdf["qid"].to_numpy()[idx], "vec": pdf["vec"].to_numpy()[idx],
                                 "cell": cells.astype("int32")})
     return queries.mapInPandas(visit, "qid long, vec array<double>, cell int")
 
 
-def _top_k_kernel(k: int, exclude_self: bool, keep_ties: bool = False):
+def _top_k_kernel(k: int, exclude_self: bool):
     def kernel(qdf: pd.DataFrame, pdf: pd.DataFrame) -> pd.DataFrame:
         if qdf.empty or pdf.empty:
             return pd.DataFrame({"qid": [], "pid": [], "distance": []})
@@ -146,8 +154,7 @@ def _top_k_kernel(k: int, exclude_self: bool, keep_ties: bool = False):
                     continue
                 cut = np.partition(row, kk - 1)[kk - 1]
                 cand = np.nonzero(row <= cut)[0]
-                order = np.lexsort((pids[cand], row[cand]))
-                sel = cand[order] if keep_ties else cand[order[:kk]]
+                sel = cand[np.lexsort((pids[cand], row[cand]))[:kk]]
                 out_q.append(np.full(len(sel), qids[s + i]))
                 out_p.append(pids[sel])
                 out_d.append(row[sel])
@@ -159,9 +166,8 @@ def _top_k_kernel(k: int, exclude_self: bool, keep_ties: bool = False):
 
 
 def _knn_cells(queries: DataFrame, points: DataFrame, k: int, exclude_self: bool,
-               seed: int, probes: float | None, keep_ties: bool) -> DataFrame:
-    """The cell-pruned search (see the module notes); with ``keep_ties`` the
-    points tied with the k-th distance are kept too.  When all points and
+               seed: int, probes: float | None) -> DataFrame:
+    """The cell-pruned search (see the module notes).  When all points and
     all queries fit in one kernel block, they are compared in one group
     without building cells."""
     points = points.select("pid", "vec")
@@ -169,9 +175,8 @@ def _knn_cells(queries: DataFrame, points: DataFrame, k: int, exclude_self: bool
         one = F.lit(0).alias("cell")
         cand = (queries.select(one, "qid", "vec").groupBy("cell")
                 .cogroup(points.select(one, "pid", "vec").groupBy("cell"))
-                .applyInPandas(_top_k_kernel(k, exclude_self, keep_ties),
-                               "qid long, pid long, distance double"))
-        return _merge_candidates(cand, k, keep_ties)
+                .applyInPandas(_top_k_kernel(k, exclude_self), "qid long, pid long, distance double"))
+        return _merge_candidates(cand, k)
     piv, piv_ids = _pivots(points, k, seed)
     if len(piv_ids) == 0:
         return queries.sparkSession.createDataFrame(
@@ -185,7 +190,6 @@ def _knn_cells(queries: DataFrame, points: DataFrame, k: int, exclude_self: bool
         sizes[r.cell] = r.size
     visits = _candidate_cells(queries.select("qid", "vec"), piv, piv_ids, radius, k,
                               exclude_self, probes)
-    visits = visits.filter(F.col("cell").isin(list(sizes)))
     load = _visit_counts(queries.select("qid", "vec"), piv, piv_ids, radius, k, exclude_self, probes)
     spark = queries.sparkSession
     plan = spark.createDataFrame(
@@ -202,17 +206,14 @@ def _knn_cells(queries: DataFrame, points: DataFrame, k: int, exclude_self: bool
           .select("cell", "chunk", "block", "qid", "vec"))
     keys = ["cell", "chunk", "block"]
     cand = (qs.groupBy(*keys).cogroup(pts.groupBy(*keys))
-            .applyInPandas(_top_k_kernel(k, exclude_self, keep_ties),
-                           "qid long, pid long, distance double"))
-    return _merge_candidates(cand, k, keep_ties)
+            .applyInPandas(_top_k_kernel(k, exclude_self), "qid long, pid long, distance double"))
+    return _merge_candidates(cand, k)
 
 
-def _merge_candidates(cand: DataFrame, k: int, keep_ties: bool) -> DataFrame:
-    """Each query's k best candidates (all tied at the k-th with
-    ``keep_ties``), ranked by (distance, pid)."""
+def _merge_candidates(cand: DataFrame, k: int) -> DataFrame:
+    """Each query's k best candidates, ranked by (distance, pid)."""
     w = Window.partitionBy("qid").orderBy("distance", "pid")
-    ranker = F.rank() if keep_ties else F.row_number()
-    return (cand.withColumn("rank", ranker.over(w)).filter(F.col("rank") <= k)
+    return (cand.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
             .select("qid", F.col("rank").cast("int"), "pid", "distance"))
 
 
@@ -229,10 +230,9 @@ def knn_join(queries: DataFrame, points: DataFrame, k: int, exclude_self: bool =
 
     Identical vectors are searched once: points are reduced to distinct
     vectors carrying their k + 1 smallest ids, queries to distinct vectors;
-    the search runs between distinct vectors (keeping ties at the k + 1-th
-    distance) and is expanded back to rows.  A group of copies holding a
-    large share of the table therefore costs one vector, not a quadratic
-    block.
+    the search runs between distinct vectors, each under its smallest id, and
+    is expanded back to rows.  A group of copies holding a large share of the
+    table therefore costs one vector, not a quadratic block.
     """
     vkey = F.xxhash64(F.col("vec"))
     pts = points.select("pid", "vec").withColumn("vh", vkey)
@@ -246,7 +246,7 @@ def knn_join(queries: DataFrame, points: DataFrame, k: int, exclude_self: bool =
     qvec = materialize(qvec.withColumn("qvid", F.xxhash64(F.lit("q"), F.col("qh"), F.col("vec"))))
     near = _knn_cells(qvec.select(F.col("qvid").alias("qid"), "vec"),
                       vectors.select(F.col("vid").alias("pid"), "vec"),
-                      k + 1, False, seed, probes, keep_ties=True)
+                      k + 1, False, seed, probes)
     # Expand each near vector to its smallest member ids; k + 1 candidates per
     # distinct query vector suffice, as a query row drops at most itself.
     expanded = (near.join(vid_of, near["pid"] == vid_of["vid"])

@@ -121,6 +121,8 @@ def exact_quantiles(long_df: DataFrame, by: Sequence[str], probs: Sequence[float
     per-range counts locate the ranges holding the wanted ranks; only rows of
     those ranges are ranked.  A value equal to a range edge has a range of
     its own, so a value repeated by many rows is answered without sorting.
+    ``by`` stands for few groups, such as features and classes: what is known
+    of each is broadcast, and the values stay where they are.
     Columns: by, p, n, value.
     """
     by = list(by)
@@ -134,7 +136,7 @@ def exact_quantiles(long_df: DataFrame, by: Sequence[str], probs: Sequence[float
         edges = long_df.groupBy(*by).agg(
             F.percentile_approx(value, fractions, max(10000, 20 * ranges)).alias("_edges"),
             F.count("*").alias("n"))
-        ranged = long_df.join(edges.select(*by, "_edges"), by).withColumn(
+        ranged = long_df.join(F.broadcast(edges.select(*by, "_edges")), by).withColumn(
             "_rng", range_index("_edges", value, ranges - 1)).drop("_edges")
     else:
         edges = long_df.groupBy(*by).agg(F.count("*").alias("n"))
@@ -164,7 +166,7 @@ def exact_quantiles(long_df: DataFrame, by: Sequence[str], probs: Sequence[float
     hard = located.filter(~simple)
     need = hard.select(*by, "_rng", "_start").distinct()
     w = Window.partitionBy(*by, "_rng").orderBy(value)
-    ranked = (ranged.join(need, [*by, "_rng"])
+    ranked = (ranged.join(F.broadcast(need), [*by, "_rng"])
               .withColumn("_k", F.col("_start") + F.row_number().over(w) - 1))
     sorted_vals = (hard.join(ranked.select(*by, "_rng", "_k", F.col(value).alias("_v")),
                              [*by, "_rng", "_k"])
@@ -313,13 +315,14 @@ def box_stats(df: DataFrame, cols: Sequence[str], label: str = LABEL) -> DataFra
     q = (qs.groupBy("feature", label, "n").pivot("p", [0.25, 0.5, 0.75]).agg(F.first("value"))
          .toDF("feature", label, "n", "q1", "median", "q3"))
     iqr = F.col("q3") - F.col("q1")
-    j = long.join(q, ["feature", label])
+    # One row for each feature and class.
+    j = long.join(F.broadcast(q), ["feature", label])
     lo_fence, hi_fence = F.col("q1") - 1.5 * iqr, F.col("q3") + 1.5 * iqr
     inside = (F.col("value") >= lo_fence) & (F.col("value") <= hi_fence)
     w = j.groupBy("feature", label, "q1", "median", "q3", "n").agg(
         F.min(F.when(inside, F.col("value"))).alias("whisker_low"),
         F.max(F.when(inside, F.col("value"))).alias("whisker_high"))
-    j2 = long.join(w, ["feature", label])
+    j2 = long.join(F.broadcast(w), ["feature", label])
     out = j2.groupBy("feature", label, "q1", "median", "q3", "whisker_low", "whisker_high", "n").agg(
         F.count_if((F.col("value") < F.col("whisker_low"))
                    | (F.col("value") > F.col("whisker_high"))).cast("long").alias("outliers"))

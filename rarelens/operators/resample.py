@@ -172,37 +172,59 @@ def adasyn(df: DataFrame, cols: Sequence[str], k: int = 5, seed: int = 42, label
     return real.unionByName(synth)
 
 
-def nearest_other(df: DataFrame, cols: Sequence[str], k: int, seed: int, queries: DataFrame | None = None) -> DataFrame:
-    """k nearest other rows (qid, rank, pid, distance) of ``queries`` (default
-    all rows) among all rows of ``df``; both carry ``pid``."""
-    pts = materialize(with_vector(df, cols, "pid"))
-    q = pts if queries is None else pts.join(queries.select("pid"), "pid", "left_semi")
-    return knn_join(q.withColumnRenamed("pid", "qid"), pts, k, exclude_self=True, seed=seed)
+def _among(points: DataFrame, rows: DataFrame) -> DataFrame:
+    """The points (pid, vec) whose ``pid`` is in ``rows``."""
+    return points.join(rows.select("pid"), "pid", "left_semi")
+
+
+def _nearest_other(rows: DataFrame, points: DataFrame, k: int, seed: int,
+                   probes: float | None = None) -> DataFrame:
+    """k nearest other points (qid, rank, pid, distance) of each of ``rows``."""
+    return knn_join(rows.withColumnRenamed("pid", "qid"), points, k, exclude_self=True, seed=seed,
+                    probes=probes)
 
 
 def tomek_links(df: DataFrame, cols: Sequence[str], remove: str = "majority", seed: int = 42,
                 minority: int = 1) -> DataFrame:
     """Drops members of Tomek links: opposite-class pairs that are each
     other's nearest row.  ``remove`` 'majority' drops the non-minority
-    member, 'all' drops both.  ``df`` carries ``pid`` and the label."""
-    nn = nearest_other(df, cols, 1, seed).select("qid", "pid")
-    lab = df.select(F.col("pid").alias("_p"), F.col(LABEL).alias("_y"))
-    a = nn.join(lab.withColumnsRenamed({"_p": "qid", "_y": "y_q"}), "qid") \
-        .join(lab.withColumnsRenamed({"_p": "pid", "_y": "y_p"}), "pid")
-    back = nn.select(F.col("qid").alias("pid"), F.col("pid").alias("qid"))
-    links = a.join(back, ["qid", "pid"], "left_semi").filter(F.col("y_q") != F.col("y_p"))
-    drop = links.select(F.col("qid").alias("pid"), F.col("y_q").alias("_y"))
-    if remove == "majority":
-        drop = drop.filter(F.col("_y") != minority)
-    return df.join(drop.select("pid"), "pid", "left_anti")
+    member, 'all' drops both.  ``df`` carries ``pid`` and the label.
+
+    Every link has a minority row, so only the nearest rows of the minority
+    are searched, and then the nearest rows of those."""
+    points = materialize(with_vector(df, cols, "pid"))
+    is_minority = F.col(LABEL) == minority
+    nearest = _nearest_other(_among(points, df.filter(is_minority)), points, 1, seed)
+    pairs = materialize(nearest.select("pid", F.col("qid").alias("minority_pid"))
+                        .join(df.filter(~is_minority).select("pid"), "pid", "left_semi"))
+    back = _nearest_other(_among(points, pairs), points, 1, seed)
+    links = pairs.join(back.select(F.col("qid").alias("pid"), F.col("pid").alias("minority_pid")),
+                       ["pid", "minority_pid"], "left_semi")
+    drop = links.select("pid")
+    if remove != "majority":
+        drop = drop.union(links.select("minority_pid"))
+    return df.join(drop, "pid", "left_anti")
 
 
 def edited_nearest_neighbours(df: DataFrame, cols: Sequence[str], k: int = 3, remove: str = "majority",
                               seed: int = 42, minority: int = 1) -> DataFrame:
     """Drops a row (of the majority class, or of any class with
-    ``remove='all'``) unless all of its k nearest other rows share its class."""
-    targets = df if remove == "all" else df.filter(F.col(LABEL) != minority)
-    nn = nearest_other(df, cols, k, seed, queries=targets).select("qid", "pid")
+    ``remove='all'``) unless all of its k nearest other rows share its class.
+
+    A majority row stays once k rows are known to be nearer than its nearest
+    minority row.  Most rows have them in their own cell; the others are
+    searched among all rows."""
+    points = materialize(with_vector(df, cols, "pid"))
+    targets = points
+    if remove != "all":
+        majority = _among(points, df.filter(F.col(LABEL) != minority))
+        rare = _among(points, df.filter(F.col(LABEL) == minority))
+        danger = _nearest_other(majority, rare, 1, seed).select("qid", F.col("distance").alias("danger"))
+        reach = _nearest_other(majority, points, k, seed, probes=1).filter(F.col("rank") == k)
+        safe = (reach.select("qid", "distance").join(danger, "qid", "left")
+                .filter(F.col("danger").isNull() | (F.col("distance") < F.col("danger"))))
+        targets = materialize(majority.join(safe.select(F.col("qid").alias("pid")), "pid", "left_anti"))
+    nn = _nearest_other(targets, points, k, seed).select("qid", "pid")
     lab = df.select(F.col("pid").alias("_p"), F.col(LABEL).alias("_y"))
     j = nn.join(lab.withColumnsRenamed({"_p": "qid", "_y": "y_q"}), "qid") \
         .join(lab.withColumnsRenamed({"_p": "pid", "_y": "y_p"}), "pid")

@@ -17,7 +17,7 @@ from rarelens.functions.columns import FEATURES, ID, LABEL, clean
 from rarelens.operators import inputs, metrics, models
 from rarelens.plans import modeling, requests as request_jobs
 from rarelens.plans.evaluation import CHAMPION
-from rarelens.session import dir_key, work_path
+from rarelens.session import dir_key, materialize, work_path
 from rarelens.sources import requests, tables
 
 SERVED_THRESHOLD = 0.105
@@ -187,7 +187,7 @@ def evaluate_model(spark: SparkSession, data_dir: str, model: str = CHAMPION) ->
     forest's feature importances."""
     from rarelens.plans import evaluation as ev
     s = inputs.scored_set(tables.card_txns(spark, data_dir), tables.model_scores(spark, data_dir), [model])
-    s = s.persist()
+    s = materialize(s)
 
     def long(df: DataFrame, table: str, item: F.Column, cols) -> DataFrame:
         return df.select(F.lit(table).alias("table"), item.cast("string").alias("item"),

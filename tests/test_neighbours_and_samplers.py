@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rarelens.operators import resample
+from rarelens.operators import neighbours, resample
 from rarelens.operators.neighbours import knn_join
 
 COLS = ["a", "b", "c"]
@@ -32,7 +32,10 @@ def points():
     return x, ids
 
 
-def test_exact_knn_matches_brute_force(spark, points):
+@pytest.mark.parametrize("group", [2048, 40])
+def test_exact_knn_matches_brute_force(spark, points, group, monkeypatch):
+    monkeypatch.setattr(neighbours, "CHUNK", group)
+    monkeypatch.setattr(neighbours, "BLOCK", group)
     x, ids = points
     df = spark.createDataFrame([(int(i), [float(v) for v in row]) for i, row in zip(ids, x)],
                                "pid long, vec array<double>")
@@ -120,6 +123,29 @@ def test_cleaners_only_remove_majority(labelled):
         assert c[1] == 20 and c[0] <= 380
 
 
+def test_cleaners_match_brute_force(spark):
+    rng = np.random.default_rng(11)
+    x = np.round(rng.normal(size=(260, 3)), 1)
+    x[20:26] = x[3]
+    y = (np.arange(260) % 6 == 0).astype(int)
+    df = spark.createDataFrame([(i, int(c), *[float(v) for v in row]) for i, (c, row) in enumerate(zip(y, x))],
+                               "pid long, Class int, a double, b double, c double")
+    near = brute_knn(x, np.arange(260), 3)
+    linked = {i for i in near if near[near[i][0]][0] == i and y[i] != y[near[i][0]]}
+    mixed = {i for i in near if any(y[j] != y[i] for j in near[i])}
+    assert linked and mixed
+    for cleaner, dropped in ((resample.tomek_links, linked), (resample.edited_nearest_neighbours, mixed)):
+        for remove in ("majority", "all"):
+            want = {i for i in near if i not in dropped or remove == "majority" and y[i] == 1}
+            assert {r.pid for r in cleaner(df, COLS, remove=remove).collect()} == want
+
+
+def test_cleaners_without_minority_rows(labelled):
+    normal = labelled.filter("Class = 0").withColumn("pid", F.col("txn_id"))
+    assert resample.tomek_links(normal, COLS).count() == 380
+    assert resample.edited_nearest_neighbours(normal, COLS).count() == 380
+
+
 def test_spread_counts_numbers_every_unit(spark):
     df = spark.createDataFrame([(1, 3), (2, 0), (3, 5)], "owner long, g long")
     rows = resample.spread_counts(df, "owner", "g").collect()

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tables import broadcast_if_small, read_table, saved
+from .tables import broadcast_if_small, join_keys, read_table, saved
 
 #: Shorter lines stay: headings, list marks and single words repeat naturally.
 LEAST_WORDS = 5
@@ -80,8 +80,8 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     rest = F.xxhash64(F.slice(w, F.lit(1), at), F.slice(w, at + 2, F.size(w)))
     whole = F.xxhash64(w, F.array().cast("array<bigint>"))
     variants = (lines.where(F.col("n") >= EDIT_WORDS).join(broadcast_if_small(able), _LINE, "left_semi")
-                .join(first.select(*_LINE, "first"), _LINE).where(place == F.col("first"))
-                .select(*_LINE, "first", words.alias("w"))
+                .join(first.select("first.*"), ["id", "nth", "text_key"], "left_semi")
+                .select(*_LINE, place.alias("first"), words.alias("w"))
                 .select(*_LINE, "first", "w", F.posexplode_outer(F.concat("w", F.array(F.lit(0)))).alias("at", "_x"))
                 .select(*_LINE, "first", F.when(at < F.size(w), at).otherwise(-1).alias("at"),
                         F.when(at < F.size(w), rest).otherwise(whole).alias("variant")))
@@ -95,9 +95,10 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
                      .otherwise(F.struct(F.col("s1").alias("k1"), F.col("s2").alias("k2"))).alias("l")).select("l.*"))
     near = replaced.unionByName(added).distinct().withColumn("near", F.lit(True))
 
-    gone = (first.join(near, _LINE, "left").where("near or times > 1")
-            .select(*_LINE, "first", F.coalesce("near", F.lit(False)).alias("near")))
-    return (places.join(gone, _LINE).where(F.col("near") | (place != F.col("first")))
+    gone = saved(first.join(near, _LINE, "left").where("near or times > 1")
+                 .select(*_LINE, "times", "first", F.coalesce("near", F.lit(False)).alias("near")))
+    return (join_keys(places.select("id", "text_key", "nth", *_LINE), gone, _LINE)
+            .where(F.col("near") | (place != F.col("first")))
             .groupBy("id", "text_key").agg(F.collect_set("nth").alias("lines")))
 
 

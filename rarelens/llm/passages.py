@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .tables import broadcast_if_small, read_table, saved
+from .tables import broadcast_if_small, join_keys, read_table, saved
 
 #: Words that neighbouring repeated units must have together to be removed.
 LEAST_WORDS = 30
@@ -68,9 +68,10 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     cut = saved(own.mapInArrow(_cut, "id long, text_key long, nth int, start int, end int, words int, "
                                      "k1 long, k2 long"))
     place = F.struct("id", "text_key", "start")
-    first = (cut.groupBy("k1", "k2").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-             .where("first <> last").select("k1", "k2", "first"))
-    later = (cut.join(first, ["k1", "k2"]).where(place != F.col("first"))
+    first = saved(cut.groupBy("k1", "k2")
+                  .agg(F.min(place).alias("first"), F.max(place).alias("last"), F.count("*").alias("times"))
+                  .where("first <> last").select("k1", "k2", "first", "times"))
+    later = (join_keys(cut, first, ["k1", "k2"]).where(place != F.col("first"))
              .select("id", "text_key", "nth", "start", "end", "words").distinct())
     # Neighbours have the same distance from their rank among the repeated.
     rank = F.row_number().over(Window.partitionBy("id", "text_key").orderBy("nth"))

@@ -25,6 +25,19 @@ def saved(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def join_keys(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
+    """``rows`` joined with ``table``, which has one row for each key and the
+    number of ``rows`` with that key in ``times``.  Both are saved tables.
+
+    Fewer than a thousand keys can have more than a thousandth of the rows
+    each.  They are broadcast, so that their rows do not meet in one task."""
+    common = F.col("times") * 1000 > rows.count()
+    hot = table.where(common).drop("times")
+    rest = rows.join(F.broadcast(hot.select(*keys)), keys, "left_anti")
+    return (rows.join(F.broadcast(hot), keys)
+            .unionByName(rest.join(table.where(~common).drop("times"), keys)))
+
+
 def broadcast_if_small(table: DataFrame, rows: int = 300_000) -> DataFrame:
     """A saved table of short rows, marked for broadcast if it has at most
     ``rows`` of them.

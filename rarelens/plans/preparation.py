@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from rarelens.functions.columns import FEATURES, ID, LABEL, V_FEATURES, clean, utc_timestamp
 from rarelens.operators import drift, inputs, prepare, quality
 from rarelens.plans.monitoring import CURRENT_FROM, latest_run
+from rarelens.plans.runs import append_run
 from rarelens.session import dir_key, work_path
 from rarelens.sources import tables
 
@@ -244,7 +245,9 @@ def training_snapshot(txn: DataFrame) -> DataFrame:
 
 def baseline_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot of the transaction data for later validation and drift
-    checks; appended as a new run to the stored snapshot history."""
+    checks; appended to the training history as a new run.  The means and
+    deviations of the features, which the history has no columns for, are
+    kept beside it."""
     txn = inputs.distinct_transactions(tables.card_txns(spark, data_dir), [*FEATURES, LABEL])
     snap = training_snapshot(txn)
     run_id = time.time_ns() // 1000
@@ -253,6 +256,7 @@ def baseline_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     path = work_path(spark, "training_snapshots", dir_key(data_dir))
     record.write.mode("append").parquet(path)
     stored = spark.read.parquet(path).filter(F.col("run_id") == run_id)
+    append_run(spark, data_dir, stored.withColumn("trigger", F.lit("manual")), run_id)
     return stored.select(*snap.columns)
 
 

@@ -10,7 +10,6 @@ runs per dataset.
 from __future__ import annotations
 
 import datetime
-import os
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +17,10 @@ from pyspark.sql import functions as F
 
 from rarelens.functions.columns import FEATURES
 from rarelens.operators import models, quality
-from rarelens.plans import history, modeling
+from rarelens.plans import modeling
 from rarelens.plans.monitoring import MAIN_DATASET, latest_run
-from rarelens.session import dir_key, path_exists, work_path
+from rarelens.plans.runs import append_run, training_history
+from rarelens.session import dir_key, work_path
 from rarelens.sources import tables
 
 READY_AUC, READY_RECALL = 0.85, 0.8
@@ -29,33 +29,6 @@ RUN_COLUMNS = ("run_id long, run_date timestamp, num_samples long, num_features
                "ready boolean, status string")
 
 
-def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history after the latest run here, or else the one delivered with
-    the tables."""
-    base = work_path(spark, "training_history", dir_key(data_dir))
-    if not path_exists(spark, base):
-        return tables.training_runs(spark, data_dir)
-    stored = spark.read.parquet(base)
-    return stored.where(F.col("after_run") == stored.agg(F.max("after_run")).first()[0]).drop("after_run")
-
-
-def _append_history(spark: SparkSession, data_dir: str, run: DataFrame, run_id: int) -> None:
-    """Writes the history after this run (earlier runs plus this one, five
-    latest per dataset) as a new snapshot folder."""
-    base = work_path(spark, "training_history", dir_key(data_dir))
-    past = training_history(spark, data_dir)
-    new = run.select(
-        "run_id", F.lit(MAIN_DATASET).alias("dataset"), "run_date", F.lit("manual").alias("trigger"),
-        "num_samples", "num_features", "fraud_rate", F.lit(None).cast("long").alias("processed_train_samples"),
-        F.lit(None).cast("long").alias("processed_test_samples"),
-        F.array(*[F.lit(c) for c in FEATURES]).alias("final_features"),
-        F.lit(None).cast("double").alias("amount_mean"), F.lit(None).cast("double").alias("amount_mean_fraud"),
-        F.lit(None).cast("double").alias("amount_mean_normal"), "auc", "precision", "recall", "f1",
-        F.lit(None).cast("double").alias("cv_auc"), "threshold", "status")
-    kept = history.keep_recent_runs_of(past.unionByName(new), 5).select(*new.columns)
-    kept.write.mode("overwrite").parquet(os.path.join(base, f"after_run={run_id}"))
-
-
 def training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One training run over the transaction table; one row describing it."""
     run_id = time.time_ns() // 1000
@@ -85,5 +58,7 @@ def training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = spark.createDataFrame([(row["run_id"], run_date, row["num_samples"], row["num_features"],
                                   row["fraud_rate"], row["auc"], row["precision"], row["recall"],
                                   row["f1"], row["threshold"], row["ready"], row["status"])], RUN_COLUMNS)
-    _append_history(spark, data_dir, out, run_id)
+    append_run(spark, data_dir, out.withColumns({
+        "dataset": F.lit(MAIN_DATASET), "trigger": F.lit("manual"),
+        "final_features": F.array(*[F.lit(c) for c in FEATURES])}), run_id)
     return out.select(*[c.split()[0] for c in RUN_COLUMNS.split(", ")])

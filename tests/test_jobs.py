@@ -25,6 +25,17 @@ def test_training_job_stops_on_invalid_data(spark):
     assert hist.filter(F.col("run_id") == run.run_id).count() == 1
 
 
+def test_snapshot_joins_the_training_history(spark):
+    from rarelens.plans import preparation
+    from rarelens.plans.monitoring import latest_run
+
+    folder = sf_dir("sf0.001")
+    snapshot = preparation.baseline_profile(spark, folder).first()
+    latest = latest_run(training.training_history(spark, folder)).first()
+    assert (latest.num_samples, latest.fraud_rate) == (snapshot.num_samples, snapshot.fraud_rate)
+    assert latest.final_features == snapshot.final_features and latest.auc is None
+
+
 def test_ingest_refuses_missing_columns_and_empty_tables(spark, tmp_path):
     import pytest
     from rarelens.operators.quality import InvalidInput

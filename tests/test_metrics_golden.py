@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from rarelens.functions import ordered
 from rarelens.operators import metrics, profile
 
 LABELS = [1, 0, 1, 0, 1, 0, 0, 0]
@@ -85,3 +86,13 @@ def test_exact_quantiles_with_many_ranges(spark):
     got = {r.p: r.value for r in profile.exact_quantiles(long, ["feature"], [.1, .5, .77], ranges=64).collect()}
     for p, v in got.items():
         assert v == pytest.approx(float(np.quantile(vals, p)))
+
+
+def test_curves_do_not_depend_on_how_scores_are_split(spark, monkeypatch):
+    scored = spark.range(3000).select(
+        F.col("id").alias("txn_id"), (F.col("id") % 7 == 0).cast("int").alias("Class"),
+        F.round(F.pmod(F.xxhash64("id"), F.lit(997)) / 997.0, 3).alias("score"))
+    curves = (metrics.roc_curve, metrics.pr_curve)
+    whole = [sorted(map(tuple, curve(scored).collect())) for curve in curves]
+    monkeypatch.setattr(ordered, "SMALL_SCAN_ROWS", 0)
+    assert [sorted(map(tuple, curve(scored).collect())) for curve in curves] == whole

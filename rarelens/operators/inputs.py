@@ -27,6 +27,12 @@ def distinct_transactions(card: DataFrame, cols: Sequence[str] | None = None) ->
     return card.dropDuplicates([ID])
 
 
+def first_arrivals(card: DataFrame) -> DataFrame:
+    """One row per ``txn_id`` with every column: the copy that arrived first."""
+    row = F.struct(*card.columns)
+    return card.groupBy(ID).agg(F.min_by(row, "ingested_at").alias("_row")).select("_row.*")
+
+
 def labelled_transactions(card: DataFrame, cols: Sequence[str] = (LABEL,)) -> DataFrame:
     """Distinct transactions whose label is known."""
     cols = list(dict.fromkeys([*cols, LABEL]))

@@ -178,6 +178,61 @@ def roc_auc(df: DataFrame, by: Sequence[str] = (), label: str = LABEL,
                     .alias("roc_auc")))
 
 
+def auc_difference(df: DataFrame, first: str, second: str, label: str = LABEL) -> DataFrame:
+    """Whether two scores of the same rows differ in ROC AUC (DeLong's test).
+
+    A positive row's placement under a score is the share of negatives below
+    it, a negative row's the share of positives above it, ties counting half.
+    The AUC is the mean placement, and the spread of the placement differences
+    gives the standard error.  One row: positives, negatives, first_auc,
+    second_auc, delta_auc, std_error (null with fewer than two rows of a
+    class) and z (null without a standard error above 0).
+
+    Rows are first counted by their pair of scores.  Placements are kept as
+    whole numbers (twice the count of rows), so equal ones compare equal."""
+    y = F.col(label) == 1
+    pairs = materialize(df.groupBy(F.col(first).alias("a"), F.col(second).alias("b")).agg(
+        F.count_if(y).cast("long").alias("pos"), F.count_if(~y).cast("long").alias("neg")))
+    scores = pairs.select("pos", "neg", F.inline(F.array(
+        F.struct(F.lit("a").alias("which"), F.col("a").alias("score")),
+        F.struct(F.lit("b").alias("which"), F.col("b").alias("score")))))
+    counts = materialize(scores.groupBy("which", "score").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg")))
+    places = materialize(cumulative_counts(counts, ["which"]).select(
+        "which", "score", (2 * (F.col("N") - F.col("cum_neg")) + F.col("neg")).alias("pos_at"),
+        (2 * F.col("cum_pos") - F.col("pos")).alias("neg_at")))
+
+    def side(which: str) -> DataFrame:
+        return places.where(F.col("which") == which).select(
+            F.col("score").alias(which), F.col("pos_at").alias(f"pos_{which}"), F.col("neg_at").alias(f"neg_{which}"))
+
+    placed = pairs.join(side("a"), "a").join(side("b"), "b").withColumns(
+        {"pos_d": F.col("pos_b") - F.col("pos_a"), "neg_d": F.col("neg_b") - F.col("neg_a")})
+    placed = materialize(placed)
+
+    def total(rows: str, value: str) -> F.Column:
+        return F.sum(F.col(rows).cast("decimal(19,0)") * F.col(value).cast("decimal(18,0)")).cast("double")
+
+    p, n = F.col("positives"), F.col("negatives")
+    sums = placed.agg(
+        F.coalesce(F.sum("pos"), F.lit(0)).alias("positives"), F.coalesce(F.sum("neg"), F.lit(0)).alias("negatives"),
+        total("pos", "pos_a").alias("_a"), total("pos", "pos_b").alias("_b"),
+        total("pos", "pos_d").alias("_pos"), total("neg", "neg_d").alias("_neg"))
+    means = sums.select("*", F.try_divide("_pos", p).alias("_pos_mean"), F.try_divide("_neg", n).alias("_neg_mean"))
+
+    def variance(rows: str, value: str, mean: str) -> F.Column:
+        held = F.when(F.col(rows) > 0, F.col(value))
+        squares = F.sum(F.col(rows) * F.pow(F.col(value) - F.col(mean), 2))
+        return F.when(F.min(held) == F.max(held), F.lit(0.0)).otherwise(F.try_divide(squares, F.sum(rows) - 1))
+
+    spread = placed.crossJoin(F.broadcast(means.select("_pos_mean", "_neg_mean"))).agg(
+        variance("pos", "pos_d", "_pos_mean").alias("_pos_var"), variance("neg", "neg_d", "_neg_mean").alias("_neg_var"))
+    error = F.when((p > 1) & (n > 1), F.sqrt(F.col("_pos_var") / (4 * n * n) / p + F.col("_neg_var") / (4 * p * p) / n))
+    return (means.crossJoin(F.broadcast(spread)).select(
+        "positives", "negatives", F.try_divide("_a", 2.0 * p * n).alias("first_auc"),
+        F.try_divide("_b", 2.0 * p * n).alias("second_auc"), F.try_divide("_pos", 2.0 * p * n).alias("delta_auc"),
+        error.alias("std_error")).withColumn("z", F.try_divide("delta_auc", "std_error")))
+
+
 def roc_curve(df: DataFrame, by: Sequence[str] = (), label: str = LABEL,
               score: str = "score", drop_intermediate: bool = True) -> DataFrame:
     """Exact ROC curve per group with both classes present.

@@ -14,17 +14,19 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarelens.functions.columns import LABEL
-from rarelens.operators.prepare import balanced_weights
+from rarelens.operators.prepare import balanced_weights, scaling_stats
 from rarelens.session import path_exists
 
 # Spark trees stop at depth 30.
 MAX_DEPTH = 30
+# Ending of the columns that a pipeline with its own scaling adds for itself.
+_SCALED = "__scaled"
 # Boosted-tree presets of the model comparison: 'deep' (depth 6, rate 0.3)
 # and 'leafy' (at most 31 leaves per tree: depth 4 gives at most 16).
 BOOSTED_PRESETS = {
@@ -55,6 +57,21 @@ def fit_logistic(df: DataFrame, cols: Sequence[str], C: float = 1.0, weight_col:
     return Pipeline(stages=[_assembler(cols), lr]).fit(_labelled(df, label))
 
 
+def fit_scaled_logistic(df: DataFrame, cols: Sequence[str], C: float = 1.0, balanced: bool = True,
+                        label: str = LABEL) -> PipelineModel:
+    """Logistic regression on features standardised by the mean and
+    population std of ``df``.  The scaling is a stage of the pipeline, so the
+    saved model takes features as they are."""
+    stats = scaling_stats(df, cols).first()
+    scaled = ", ".join(f"(`{c}` - ({stats[f'{c}__mean']!r}D)) / {stats[f'{c}__std'] or 1.0!r}D AS `{c}{_SCALED}`"
+                       for c in cols)
+    scaler = SQLTransformer(statement=f"SELECT *, {scaled} FROM __THIS__")
+    data = balanced_weights(df, label, "weight") if balanced else df
+    fitted = fit_logistic(scaler.transform(data), [c + _SCALED for c in cols], C,
+                          "weight" if balanced else None, label)
+    return PipelineModel(stages=[scaler, *fitted.stages])
+
+
 def fit_forest(df: DataFrame, cols: Sequence[str], trees: int = 100, depth: int = 10,
                min_leaf: int = 1, balanced: bool = True, seed: int = 42,
                label: str = LABEL) -> PipelineModel:
@@ -92,7 +109,21 @@ def fraud_probability(model: PipelineModel, df: DataFrame, out: str = "score") -
     independent of the other rows."""
     scored = model.transform(df)
     return scored.withColumn(out, vector_to_array(F.col("probability"))[1]).drop(
-        "features", "rawPrediction", "probability", "prediction")
+        "features", "rawPrediction", "probability", "prediction",
+        *[c for c in scored.columns if c.endswith(_SCALED)])
+
+
+def refit_forest(model: PipelineModel, df: DataFrame, label: str = LABEL) -> PipelineModel:
+    """A forest with the settings and features of ``model``, fitted on ``df``."""
+    forest = model.stages[-1]
+    return fit_forest(df, feature_names(model), forest.getNumTrees, forest.getMaxDepth(),
+                      forest.getMinInstancesPerNode(), forest.isSet("weightCol"), forest.getSeed(), label)
+
+
+def feature_names(model: PipelineModel) -> list[str]:
+    """The columns that the model reads, in its order."""
+    assembler = next(s for s in model.stages if isinstance(s, VectorAssembler))
+    return [c.removesuffix(_SCALED) for c in assembler.getInputCols()]
 
 
 def coefficients(model: PipelineModel, spark: SparkSession) -> DataFrame:
@@ -121,7 +152,7 @@ def save_model(model: PipelineModel, path: str, threshold: float, overwrite: boo
         writer = writer.overwrite()
     writer.save(path)
     spark = SparkSession.getActiveSession()
-    meta = {"threshold": float(threshold), "features": model.stages[0].getInputCols()}
+    meta = {"threshold": float(threshold), "features": feature_names(model)}
     spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode(
         "overwrite").text(os.path.join(path, "decision"))
 

@@ -452,6 +452,44 @@ FROM auc JOIN c USING (model_version, day)
 """
 
 
+def auc_significance(spark: SparkSession, data_dir: str, champion: str = CHAMPION,
+                     challenger: str = CHALLENGER) -> DataFrame:
+    """Whether the challenger's AUC differs from the champion's by more than
+    chance (two-sided, 5 %), on the labelled transactions both scored."""
+    scores = tables.model_scores(spark, data_dir).where(F.col("score").isNotNull())
+
+    def latest(model: str) -> F.Column:
+        return F.max(F.when(F.col("model_version") == model, F.struct("scored_at", "score")))["score"]
+
+    both = (scores.where(F.col("model_version").isin(champion, challenger)).groupBy(ID)
+            .agg(latest(champion).alias("champion"), latest(challenger).alias("challenger"))
+            .where("champion IS NOT NULL AND challenger IS NOT NULL"))
+    rows = inputs.labelled_transactions(tables.card_txns(spark, data_dir)).join(both, ID)
+    return metrics.auc_difference(rows, "champion", "challenger").select(
+        F.col("positives").alias("frauds"), F.col("negatives").alias("normals"),
+        F.col("first_auc").alias("champion_auc"), F.col("second_auc").alias("challenger_auc"),
+        "delta_auc", "std_error", "z", (F.abs("z") > 1.96).alias("significant"))
+
+
+AUC_SIGNIFICANCE_SQL = f"""
+WITH t AS (SELECT txn_id, any_value(Class) AS Class FROM card_txns WHERE Class IS NOT NULL GROUP BY txn_id),
+s AS (SELECT txn_id, model_version, arg_max(score, (scored_at, score)) AS score FROM model_scores
+      WHERE score IS NOT NULL GROUP BY txn_id, model_version),
+j AS (SELECT t.txn_id, Class, a.score AS a, b.score AS b FROM t
+      JOIN s a ON a.txn_id = t.txn_id AND a.model_version = '{CHAMPION}'
+      JOIN s b ON b.txn_id = t.txn_id AND b.model_version = '{CHALLENGER}'),
+x AS (SELECT f.txn_id AS f, n.txn_id AS n, CASE WHEN f.a > n.a THEN 1 WHEN f.a = n.a THEN 0.5 ELSE 0 END AS a,
+             CASE WHEN f.b > n.b THEN 1 WHEN f.b = n.b THEN 0.5 ELSE 0 END AS b
+      FROM j f JOIN j n ON f.Class = 1 AND n.Class = 0),
+vf AS (SELECT var_samp(d) AS v FROM (SELECT avg(CAST(b - a AS DOUBLE)) AS d FROM x GROUP BY f)),
+vn AS (SELECT var_samp(d) AS v FROM (SELECT avg(CAST(b - a AS DOUBLE)) AS d FROM x GROUP BY n)),
+c AS (SELECT count(*) FILTER (WHERE Class = 1) AS frauds, count(*) FILTER (WHERE Class = 0) AS normals FROM j),
+r AS (SELECT frauds, normals, (SELECT avg(a) FROM x) AS champion_auc, (SELECT avg(b) FROM x) AS challenger_auc,
+             (SELECT avg(b - a) FROM x) AS delta_auc, sqrt(vf.v / frauds + vn.v / normals) AS std_error FROM c, vf, vn)
+SELECT *, delta_auc / nullif(std_error, 0) AS z, abs(delta_auc / nullif(std_error, 0)) > 1.96 AS significant FROM r
+"""
+
+
 def merchant_fraud_profile(spark: SparkSession, data_dir: str, model: str = CHAMPION) -> DataFrame:
     """Per merchant: volume, fraud rate, amount, and the champion's flagged
     count and recall.  One merchant may hold a large share of the rows; the
@@ -503,8 +541,14 @@ def fold_summary(spark: SparkSession, data_dir: str, model: str = CHAMPION,
                  k: int = 5, seed: int = 42) -> DataFrame:
     """AUC, precision, recall and F1 (at score >= 0.5) of one model per
     stratified fold, then their mean and population std."""
-    s = _scored(spark, data_dir, [model])
-    folds = metrics.summarize(prepare.stratified_folds(s, k, seed), ["fold"])
+    return fold_metrics(prepare.stratified_folds(_scored(spark, data_dir, [model]), k, seed))
+
+
+def fold_metrics(scored: DataFrame) -> DataFrame:
+    """AUC, precision, recall and F1 (at score >= 0.5) of scored rows per
+    ``fold``, then their mean and population std.  A fold with one class has
+    no AUC and is left out of its mean."""
+    folds = metrics.summarize(scored, ["fold"])
     auc = metrics.roc_auc(folds, ["fold"]).select("fold", F.col("roc_auc").alias("auc"))
     m = metrics.binary_metrics(folds, ["fold"], inclusive=True).select(
         "fold", "precision", "recall", "f1")

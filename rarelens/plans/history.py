@@ -195,12 +195,11 @@ def keep_recent_runs_of(history: DataFrame, n: int = 5) -> DataFrame:
 
 def keep_recent_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five latest training runs of each dataset."""
-    kept = keep_recent_runs_of(tables.training_runs(spark, data_dir), 5)
-    return kept.select("run_id", "dataset", "run_date", "rank", "fraud_rate", "num_samples", "status")
+    return keep_recent_runs_of(tables.training_runs(spark, data_dir), 5)
 
 
 KEEP_RECENT_RUNS_SQL = """
-SELECT run_id, dataset, run_date, CAST(rank AS INTEGER) AS rank, fraud_rate, num_samples, status FROM (
+SELECT * REPLACE (CAST(rank AS INTEGER) AS rank) FROM (
   SELECT *, row_number() OVER (PARTITION BY dataset ORDER BY run_date DESC, run_id DESC) AS rank
   FROM (SELECT DISTINCT * FROM training_runs)) WHERE rank <= 5
 """

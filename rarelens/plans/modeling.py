@@ -12,7 +12,9 @@ learner, but splits, counts and the search protocol are exact.
 from __future__ import annotations
 
 import json
+import os
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,13 +22,18 @@ from pyspark.sql import functions as F
 
 from rarelens.functions.columns import FEATURES, ID, LABEL
 from rarelens.operators import inputs, metrics, models, prepare, resample
-from rarelens.session import dir_key, materialize, work_path
+from rarelens.plans.evaluation import fold_metrics
+from rarelens.session import dir_key, materialize, path_exists, work_path
 from rarelens.sources import tables
 
 SEED = 42
 PARALLEL_FITS = 4
+READY_AUC, READY_RECALL = 0.85, 0.8
 SAMPLERS = ["smote", "adasyn", "smote_enn", "smote_tomek", "tomek_links", "edited_nearest_neighbours"]
 MODEL_FAMILIES = ["logistic", "random_forest", "gradient_boosting", "boosted_deep", "boosted_leafy"]
+# What is searched when a model of the comparison wins.
+SEARCHED = {"logistic": "logistic", "random_forest": "forest", "gradient_boosting": "boosted",
+            "boosted_deep": "boosted", "boosted_leafy": "boosted"}
 
 
 def _pool_map(fn, items):
@@ -90,6 +97,12 @@ def train_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return holdout_metrics(scored)
 
 
+def saved_forest(spark: SparkSession, data_dir: str):
+    """The forest that ``train_forest`` saved, trained first if there is none."""
+    path = work_path(spark, "models", dir_key(data_dir), "forest")
+    return models.load_or_train(spark, path, lambda: production_forest(spark, data_dir), 0.5)[0]
+
+
 def train_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gradient-boosted trees (100 rounds, depth 3, rate 0.1); holdout metrics."""
     split = split_rows(spark, data_dir)
@@ -193,6 +206,42 @@ def cross_val_predict(spark: SparkSession, data_dir: str, k: int = 5) -> DataFra
     return out.select(ID, LABEL, "fold", "oof_probability")
 
 
+def refit_by_fold(model, rows: DataFrame, k: int = 5) -> DataFrame:
+    """``rows`` in stratified folds, each scored by a refit of the forest
+    ``model`` on the others.  Where the others hold one class only, that
+    class is certain."""
+    folds = materialize(spread(prepare.stratified_folds(rows, k, SEED)))
+
+    def one(f):
+        fit, held = folds.filter(F.col("fold") != f), folds.filter(F.col("fold") == f)
+        frauds = fit.agg(F.avg(F.col(LABEL).cast("double"))).first()[0]
+        if frauds in (None, 0.0, 1.0):
+            return held.withColumn("score", F.lit(frauds).cast("double"))
+        return models.fraud_probability(models.refit_forest(model, fit), held)
+
+    return reduce(DataFrame.unionByName, _pool_map(one, list(range(k))))
+
+
+def validate_fitted_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the saved forest may go to production: its metrics on the test
+    part, those of refits across folds of the same rows, a warning where the
+    AUCs lie more than a tenth apart, and readiness."""
+    model = saved_forest(spark, data_dir)
+    test = split_rows(spark, data_dir).filter(F.col("split") == "test").drop("split")
+    held = holdout_metrics(models.fraud_probability(model, test))
+    names = ["auc", "precision", "recall", "f1"]
+    folds = fold_metrics(refit_by_fold(model, test))
+    across = folds.agg(*[F.max(F.when(F.col("stat") == s, F.col(c))).alias(f"{c}_{s}")
+                         for c in names for s in ("mean", "std")])
+    apart = F.try_divide(F.abs(F.col("auc") - F.col("auc_mean")), F.col("auc_mean")) > 0.1
+    ready = (F.col("auc") >= READY_AUC) & (F.col("recall") >= READY_RECALL)
+    rows = F.array(*[F.struct(F.lit(c).alias("metric"), F.col(c).alias("holdout"), F.col(f"{c}_mean").alias("cv_mean"),
+                              F.col(f"{c}_std").alias("cv_std")) for c in names])
+    return (held.crossJoin(across)
+            .select(F.inline(rows), "test_rows", "test_frauds", F.coalesce(apart, F.lit(False)).alias("overfit_warning"),
+                    F.coalesce(ready, F.lit(False)).alias("ready")))
+
+
 # ---------------------------------------------------------------- comparisons
 
 def three_way(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -272,7 +321,7 @@ MAX_UNLIMITED_DEPTH = models.MAX_DEPTH
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leaderboard of five model families on the training part rebalanced
     by the best sampler: test metrics, 5-fold CV AUC on the training part,
-    rank by test AUC."""
+    rank by test AUC.  The leaderboard is kept for ``tune_model``."""
     samplers = compare_samplers(spark, data_dir).collect()
     best = max(enumerate(samplers), key=lambda t: (t[1].auc if t[1].auc is not None else -1, -t[0]))[1]
     train, _, test = three_way(spark, data_dir)
@@ -296,7 +345,19 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
                                         "f1 double, cv_mean_auc double, cv_std_auc double")
     order = spark.createDataFrame([(m, i) for i, m in enumerate(MODEL_FAMILIES)], "model string, pos int")
     w = Window.partitionBy().orderBy(F.col("auc").desc_nulls_last(), "pos")
-    return board.join(order, "model").withColumn("rank", F.row_number().over(w)).drop("pos")
+    path = work_path(spark, "leaderboards", dir_key(data_dir))
+    board.join(order, "model").withColumn("rank", F.row_number().over(w)).drop("pos").write.mode(
+        "overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def winning_family(spark: SparkSession, data_dir: str) -> str:
+    """The family of the model that leads the last comparison, which is run
+    first if there was none."""
+    path = work_path(spark, "leaderboards", dir_key(data_dir))
+    board = (spark.read.parquet(path) if path_exists(spark, os.path.join(path, "_SUCCESS"))
+             else compare_models(spark, data_dir))
+    return SEARCHED[board.where("rank = 1").first().model]
 
 
 # ---------------------------------------------------------------- search
@@ -391,10 +452,11 @@ def _fit_trial(family: str, p: dict, df: DataFrame):
     return models.fit_logistic(df, FEATURES, p["C"])
 
 
-def tune_model(spark: SparkSession, data_dir: str, family: str = "forest", trials: int = 50) -> DataFrame:
-    """Random search of ``trials`` settings of one family for validation AUC
-    on the 60/20/20 split (training part rebalanced); the best is refit on
-    train + validation and tested."""
+def tune_model(spark: SparkSession, data_dir: str, family: str | None = None, trials: int = 50) -> DataFrame:
+    """Random search of ``trials`` settings of one family (by default, that
+    of the winning model) for validation AUC on the 60/20/20 split (training
+    part rebalanced); the best is refit on train + validation and tested."""
+    family = family or winning_family(spark, data_dir)
     s = materialize(spread(prepare.train_val_test_split(complete_rows(spark, data_dir), seed=SEED)))
     train = materialize(spread(rebalanced(s.filter(F.col("split") == "train").drop("split"))))
     val, test = s.filter(F.col("split") == "validation"), s.filter(F.col("split") == "test")

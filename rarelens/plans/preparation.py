@@ -221,8 +221,10 @@ FROM parts GROUP BY split
 def drift_reference_sample(spark: SparkSession, data_dir: str, n: int = 1000) -> DataFrame:
     """The fixed-size reference sample for later drift checks, kept as a
     stored table below the shared work folder."""
-    txn = inputs.distinct_transactions(tables.card_txns(spark, data_dir), ["Time", "Amount", LABEL])
-    sample = prepare.reference_sample(txn, n, SEED).select(ID, "Time", "Amount", LABEL)
+    card = tables.card_txns(spark, data_dir)
+    # The ids are drawn first, so that only the sample's rows are read in full.
+    ids = prepare.reference_sample(card.select(ID).distinct(), n, SEED)
+    sample = inputs.first_arrivals(card.join(F.broadcast(ids), ID, "left_semi"))
     path = work_path(spark, "drift_reference", dir_key(data_dir))
     sample.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rarelens.functions.columns import DATA_COLUMNS, FEATURES, ID, LABEL, V_FEATURES, clean
-from rarelens.operators import inputs, metrics, profile
+from rarelens.operators import frames, inputs, metrics, profile
 from rarelens.sources import tables
 
 HIST_BINS = {**{"Time": 50, "Amount": 50}, **{v: 30 for v in V_FEATURES}}
@@ -22,6 +22,21 @@ def _card(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.card_txns(spark, data_dir)
 
 
+def head_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The transactions with the ``n`` smallest ids, as they first arrived.
+
+    The ids are found first, so that only their rows are read in full."""
+    card = _card(spark, data_dir)
+    ids = frames.head_rows(card.select(ID).distinct(), n)
+    return inputs.first_arrivals(card.join(F.broadcast(ids), ID, "left_semi"))
+
+
+HEAD_ROWS_SQL = """
+SELECT DISTINCT ON (txn_id) * FROM card_txns
+WHERE txn_id IN (SELECT DISTINCT txn_id FROM card_txns ORDER BY txn_id LIMIT 5) ORDER BY txn_id, ingested_at
+"""
+
+
 def _isnan_sql(c: str) -> str:
     # Parquet footer statistics leave NaN out, and DuckDB folds isnan() on a
     # plain column to false from them; testing a cast copy keeps the check.

@@ -9,14 +9,16 @@ shuffle; each row's result depends on that row alone.
 
 from __future__ import annotations
 
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rarelens.functions.columns import FEATURES, ID, LABEL, clean
-from rarelens.operators import inputs, metrics, models
-from rarelens.plans import modeling, requests as request_jobs
+from rarelens.functions.columns import FEATURES, ID, LABEL, clean, utc_timestamp
+from rarelens.operators import inputs, metrics, models, quality
+from rarelens.plans import evaluation, modeling, requests as request_jobs
 from rarelens.plans.evaluation import CHAMPION
+from rarelens.plans.monitoring import CURRENT_FROM
 from rarelens.session import dir_key, materialize, work_path
 from rarelens.sources import requests, tables
 
@@ -117,6 +119,42 @@ def score_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(ID, "prediction", "fraud_probability", "normal_probability", "is_fraud")
 
 
+def out_of_time_scores(spark: SparkSession, data_dir: str, cut: str = CURRENT_FROM) -> DataFrame:
+    """The baseline model fitted on the transactions before ``cut`` and tried
+    on all later ones, labelled or not; missing features count as 0.0.
+
+    The model is saved with its scaling and scores as loaded from there."""
+    card = tables.card_txns(spark, data_dir)
+    later = F.col("ts") >= utc_timestamp(cut)
+    fit = materialize(inputs.complete_transactions(card.where(~later)))
+    if fit.select(LABEL).distinct().count() < 2:
+        raise quality.InvalidInput("fitting needs transactions of both classes")
+    path = work_path(spark, "models", dir_key(data_dir), "baseline")
+    models.save_model(models.fit_scaled_logistic(fit, FEATURES), path, 0.5, overwrite=True)
+    model, _ = models.load_model(spark, path)
+    rows = inputs.distinct_transactions(card.where(later), [*FEATURES, LABEL])
+    filled = rows.select(ID, LABEL, *[F.coalesce(clean(c), F.lit(0.0)).alias(c) for c in FEATURES])
+    return decision_columns(models.fraud_probability(model, filled, "fraud_probability")).select(
+        ID, LABEL, "fraud_probability", "prediction")
+
+
+def score_new_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every transaction of the newer delivery scored by the production model
+    at the threshold saved with it.  An amount that is no number is an error;
+    other missing features, and those the delivery lacks, count as 0.0."""
+    model, meta, _ = modeling.production_model(spark, data_dir)
+    rows = inputs.distinct_transactions(tables.incoming_txns(spark, data_dir))
+    rows = rows.withColumn("Amount", quality.parse_amount(F.col("Amount")))
+    known = [F.coalesce(clean(c), F.lit(0.0)).alias(c) if c in rows.columns else F.lit(0.0).alias(c)
+             for c in meta["features"]]
+    ok = F.col("error").isNull()
+    scored = models.fraud_probability(
+        model, rows.select(ID, F.when(F.col("Amount").isNull(), F.lit("bad_amount")).alias("error"), *known), "p")
+    return scored.select(ID, "error", F.when(ok, F.col("p")).alias("fraud_probability"),
+                         F.when(ok, F.lit(float(meta["threshold"]))).alias("threshold"),
+                         F.when(ok, F.col("p") >= float(meta["threshold"])).alias("is_fraud"))
+
+
 def score_requests_with(model, parsed: DataFrame) -> DataFrame:
     """Scores parsed API requests (``fields``, ``error``): well-formed ones
     get the model's outputs, the others their error and null outputs."""
@@ -179,15 +217,15 @@ def load_or_train(spark: SparkSession, data_dir: str) -> DataFrame:
         "model_path string, source string, features array<string>, threshold double, trees int")
 
 
-def evaluate_model(spark: SparkSession, data_dir: str, model: str = CHAMPION) -> DataFrame:
-    """Full evaluation of one deployed model's logged scores as named tables
+def evaluate_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full evaluation of the saved forest on its test part as named tables
     in long form (table, item, metric, value): metrics, confusion counts,
-    cross-validated fold summary, ROC and PR curves, score distribution,
-    bias, high-value disparity, best thresholds, and the production
-    forest's feature importances."""
-    from rarelens.plans import evaluation as ev
-    s = inputs.scored_set(tables.card_txns(spark, data_dir), tables.model_scores(spark, data_dir), [model])
-    s = materialize(s)
+    cross-validation by refits, ROC and PR curves, score distribution, bias,
+    high-value disparity, best thresholds and feature importances."""
+    model = modeling.saved_forest(spark, data_dir)
+    test = modeling.split_rows(spark, data_dir).filter(F.col("split") == "test").drop("split")
+    scored = materialize(models.fraud_probability(model, test).select(LABEL, "score"))
+    counts = metrics.summarize(scored)
 
     def long(df: DataFrame, table: str, item: F.Column, cols) -> DataFrame:
         return df.select(F.lit(table).alias("table"), item.cast("string").alias("item"),
@@ -195,37 +233,28 @@ def evaluate_model(spark: SparkSession, data_dir: str, model: str = CHAMPION) ->
                                                      F.col(c).cast("double").alias("value"))
                                             for c in cols])))
 
-    m = metrics.binary_metrics(s)
-    auc = metrics.roc_auc(s)
-    ap = metrics.average_precision(s)
+    item = F.lit("forest")
+    m = metrics.binary_metrics(counts)
+    rates = scored.agg(F.avg((F.col("score") > 0.5).cast("double")).alias("prediction_fraud_rate"),
+                       F.avg(F.col(LABEL).cast("double")).alias("actual_fraud_rate"))
     parts = [
-        long(m.crossJoin(auc).crossJoin(ap), "metrics", F.lit(model),
+        long(m.crossJoin(metrics.roc_auc(counts)).join(metrics.average_precision(counts), how="left"), "metrics", item,
              ["accuracy", "precision", "recall", "f1", "specificity", "false_positive_rate",
               "false_negative_rate", "roc_auc", "average_precision"]),
-        long(m, "confusion_matrix", F.lit(model), ["tn", "fp", "fn", "tp"]),
-        long(ev.fold_summary(spark, data_dir, model), "cv_summary",
-             F.concat_ws(":", "stat", F.coalesce(F.col("fold").cast("string"), F.lit(""))),
-             ["auc", "precision", "recall", "f1"]),
-        long(metrics.roc_curve(s), "roc_curve", F.col("position"), ["threshold", "fpr", "tpr"]),
-        long(metrics.pr_curve(s), "pr_curve", F.col("position"), ["threshold", "precision", "recall"]),
-        long(metrics.density_histogram(s, [LABEL], "score", 50), "score_distribution",
-             F.concat_ws(":", F.col(LABEL).cast("string"), F.col("bin").cast("string")),
-             ["lo", "hi", "count", "density"]),
-        long(s.agg(F.avg((F.col("score") > 0.5).cast("double")).alias("prediction_fraud_rate"),
-                   F.avg(F.col(LABEL).cast("double")).alias("actual_fraud_rate"))
-             .withColumn("prediction_bias", F.col("prediction_fraud_rate") - F.col("actual_fraud_rate")),
-             "bias", F.lit(model), ["prediction_fraud_rate", "actual_fraud_rate", "prediction_bias"]),
-        long(ev.high_value_disparity(spark, data_dir), "high_value_disparity", F.lit("amount"),
+        long(m, "confusion_matrix", item, ["tn", "fp", "fn", "tp"]),
+        long(evaluation.fold_metrics(modeling.refit_by_fold(model, test)), "cv_summary",
+             F.concat_ws(":", "stat", "fold"), ["auc", "precision", "recall", "f1"]),
+        long(metrics.roc_curve(counts), "roc_curve", F.col("position"), ["threshold", "fpr", "tpr"]),
+        long(metrics.pr_curve(counts), "pr_curve", F.col("position"), ["threshold", "precision", "recall"]),
+        long(metrics.density_histogram(scored, [LABEL], "score", 50), "score_distribution",
+             F.concat_ws(":", LABEL, "bin"), ["lo", "hi", "count", "density"]),
+        long(rates.withColumn("prediction_bias", F.col("prediction_fraud_rate") - F.col("actual_fraud_rate")),
+             "bias", item, ["prediction_fraud_rate", "actual_fraud_rate", "prediction_bias"]),
+        long(evaluation.high_value_disparity(spark, data_dir), "high_value_disparity", F.lit("amount"),
              ["q", "high_rows", "high_value_fraud_rate", "low_rows", "low_value_fraud_rate"]),
-        long(metrics.best_threshold_grid(s), "best_threshold_grid", F.lit(model),
-             ["best_threshold", "best_f1"]),
-        long(metrics.best_threshold_curve(s), "best_threshold_curve", F.lit(model),
+        long(metrics.best_threshold_grid(counts), "best_threshold_grid", item, ["best_threshold", "best_f1"]),
+        long(metrics.best_threshold_curve(counts), "best_threshold_curve", item,
              ["best_threshold", "f1", "precision", "recall"]),
+        long(models.importances(model, spark), "feature_importance", F.col("feature"), ["importance"]),
     ]
-    fitted, _, _ = modeling.production_model(spark, data_dir)
-    parts.append(long(models.importances(fitted, spark), "feature_importance", F.col("feature"),
-                      ["importance"]))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)

@@ -15,15 +15,15 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rarelens.functions.columns import FEATURES
-from rarelens.operators import models, quality
-from rarelens.plans import modeling
+from rarelens.functions.columns import FEATURES, ID, LABEL
+from rarelens.operators import inputs, models, prepare, quality
+from rarelens.plans import modeling, preparation
+from rarelens.plans.modeling import READY_AUC, READY_RECALL
 from rarelens.plans.monitoring import MAIN_DATASET, latest_run
 from rarelens.plans.runs import append_run, training_history
-from rarelens.session import dir_key, work_path
+from rarelens.session import dir_key, materialize, work_path
 from rarelens.sources import tables
 
-READY_AUC, READY_RECALL = 0.85, 0.8
 RUN_COLUMNS = ("run_id long, run_date timestamp, num_samples long, num_features int, fraud_rate double, "
                "auc double, precision double, recall double, f1 double, threshold double, "
                "ready boolean, status string")
@@ -62,3 +62,30 @@ def training_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "dataset": F.lit(MAIN_DATASET), "trigger": F.lit("manual"),
         "final_features": F.array(*[F.lit(c) for c in FEATURES])}), run_id)
     return out.select(*[c.split()[0] for c in RUN_COLUMNS.split(", ")])
+
+
+def retrain_on_new_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The production forest fitted without and with the newer delivery, both
+    tested on the same held-out rows of the old and the new transactions.
+
+    The retrained model becomes the production model only if it is ready."""
+    accepted = preparation.incoming_batch(spark, data_dir).where("status = 'accepted'")
+    new = inputs.complete_transactions(accepted.select(
+        ID, *[F.col(c).alias(c) for c in FEATURES if c != "V28"], F.lit(0.0).alias("V28"), LABEL))
+    new = materialize(modeling.spread(prepare.stratified_split(
+        materialize(new.select(ID, *FEATURES, LABEL)), 0.2, modeling.SEED)))
+    old = modeling.split_rows(spark, data_dir)
+    train = {"current": old.where("split = 'train'"), "retrained": old.unionByName(new).where("split = 'train'")}
+    test = materialize(old.unionByName(new).where("split = 'test'"))
+
+    def one(name: str) -> DataFrame:
+        model = models.fit_forest(train[name], FEATURES, 100, 10, 1, True, modeling.SEED)
+        found = materialize(modeling.holdout_metrics(models.fraud_probability(model, test)))
+        ready = F.coalesce((F.col("auc") >= READY_AUC) & (F.col("recall") >= READY_RECALL), F.lit(False))
+        out = found.withColumn("ready", ready)
+        if name == "retrained" and out.first().ready:
+            models.save_model(model, work_path(spark, "models", dir_key(data_dir), "production"), 0.5, overwrite=True)
+        size = train[name].agg(F.count("*").alias("train_rows"), F.count_if(F.col(LABEL) == 1).alias("train_frauds"))
+        return size.crossJoin(out).select(F.lit(name).alias("model"), "train_rows", "train_frauds", *out.columns)
+
+    return one("current").unionByName(one("retrained"))

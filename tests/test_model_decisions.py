@@ -3,6 +3,8 @@ retraining and scoring of a newer delivery."""
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -127,8 +129,9 @@ def test_csv_preprocessing_keeps_equal_rows_and_its_split(spark, folder, tmp_pat
     sizes = {r.Class: r["count"] for r in out.where("split = 'train'").groupBy(LABEL).count().collect()}
     assert sizes == {1: 5 * fit_frauds, 0: 10 * fit_frauds}
     exact = [c for c in FEATURES if c.startswith("V")]
-    assert test.select(*exact, LABEL).exceptAll(complete.select(*exact, LABEL)).count() == 0
+    held = Counter(test.select(*exact, LABEL).collect())
+    assert held <= Counter(complete.select(*exact, LABEL).collect())
     other = rebalancing.preprocess_csv(spark, str(tmp_path / "five"), str(tmp_path / "again"))
-    assert other.where("split = 'test'").select(*exact).exceptAll(test.select(*exact)).count() == 0
+    assert Counter(other.where("split = 'test'").select(*exact, LABEL).collect()) == held
     aside = spark.read.json(str(tmp_path / "out" / "set_aside")).first().set_aside_rows
     assert aside == rows.count() - n > 0

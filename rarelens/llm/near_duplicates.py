@@ -13,6 +13,7 @@ size, and each task reports only which of its nodes hang together.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,31 +28,47 @@ from .tables import broadcast_if_small, read_table, saved
 
 SHINGLE = 5
 SIMILARITY = 85  # per cent
-#: A pair at the threshold shares none of the bands once in 100,000.
-BANDS, ROWS = 30, 7
+#: A pair at the threshold shares none of the bands this often at most.
+MISSED = 1e-5
+#: MinHash values of a document at most.
+VALUES = 240
 #: Estimates below the threshold by this much are ruled out (six standard
-#: deviations of an estimate from 210 values of 4 bits).
-SLACK = 0.16
+#: deviations of an estimate from 210 or more values of 4 bits).
+SLACK = 0.17
 #: Nodes in a block; a task compares two blocks.
 BLOCK = 512
 
 _SKETCH = "doc_id long, text_key long, n_shingles long, k1 long, k2 long, bits binary, bands array<long>"
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def banding(similarity: int) -> tuple[int, int]:
+    """How many bands of how many values find pairs of this similarity: the
+    longest bands, which bring the fewest others together, that ``VALUES``
+    allows."""
+    def needed(rows: int) -> int:
+        return math.ceil(math.log(MISSED) / math.log1p(-min(similarity / 100, 0.99) ** rows))
+
+    rows = 1
+    while needed(rows + 1) * (rows + 1) <= VALUES:
+        rows += 1
+    return needed(rows), rows
+
+
+def _sketch(batches: Iterator[pa.RecordBatch], n_bands: int, n_rows: int) -> Iterator[pa.RecordBatch]:
+    n_values = n_bands * n_rows
     for batch in batches:
         texts = batch.column("text").to_pylist()
         for part in blocks(texts):
             sets, bounds = shingle_sets(texts[part], SHINGLE)
             sizes = np.diff(bounds)
             filled = np.flatnonzero(sizes)
-            smallest = minima(sets, bounds, BANDS * ROWS)
-            nibbles = (smallest & 15).astype(np.uint8)
-            packed = np.zeros((len(filled), 112), np.uint8)  # whole 64-bit words
-            packed[:, :BANDS * ROWS // 2] = nibbles[:, 0::2] << 4 | nibbles[:, 1::2]
-            bands = np.zeros((len(filled), BANDS), np.uint64)
-            for r in range(ROWS):
-                bands = mix(bands ^ smallest[:, r::ROWS]) + np.arange(BANDS, dtype=np.uint64)
+            smallest = minima(sets, bounds, n_values)
+            nibbles = np.zeros((len(filled), -(-n_values // 16) * 16), np.uint8)  # whole 64-bit words
+            nibbles[:, :n_values] = smallest & 15
+            packed = nibbles[:, 0::2] << 4 | nibbles[:, 1::2]
+            bands = np.zeros((len(filled), n_bands), np.uint64)
+            for r in range(n_rows):
+                bands = mix(bands ^ smallest[:, r::n_rows]) + np.arange(n_bands, dtype=np.uint64)
             keys = np.zeros((2, len(sizes)), np.uint64)
             if len(filled):
                 keys[0, filled] = np.add.reduceat(mix(sets), bounds[:-1][filled])
@@ -65,22 +82,22 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array(sizes.astype(np.int64)),
                 pa.array(keys[0].view(np.int64)), pa.array(keys[1].view(np.int64)),
                 pa.array(bits, pa.binary()),
-                pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum((sizes > 0) * BANDS)]).astype(np.int32)),
+                pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum((sizes > 0) * n_bands)]).astype(np.int32)),
                                          pa.array(bands.view(np.int64).ravel())),
             ], names=["doc_id", "text_key", "n_shingles", "k1", "k2", "bits", "bands"])
 
 
-def _estimates(one: np.ndarray, others: np.ndarray) -> np.ndarray:
+def _estimates(one: np.ndarray, others: np.ndarray, n_values: int) -> np.ndarray:
     """Estimated similarity from packed 4-bit minima, corrected for the 1 in
     16 that agree by chance."""
     x = one ^ others
     x |= x >> np.uint64(2)
     x |= x >> np.uint64(1)
     differ = np.bitwise_count(x & np.uint64(0x1111111111111111)).sum(1)
-    return (1 - differ / (BANDS * ROWS) - 1 / 16) / (1 - 1 / 16)
+    return (1 - differ / n_values - 1 / 16) / (1 - 1 / 16)
 
 
-def _linked(cell: pd.DataFrame) -> pd.DataFrame:
+def _linked(cell: pd.DataFrame, similarity: int, n_values: int) -> pd.DataFrame:
     """Links each node of a block pair with the first of its component there.
 
     From every node found, only nodes not yet reached are compared, so a
@@ -101,8 +118,8 @@ def _linked(cell: pd.DataFrame) -> pd.DataFrame:
         queue = [first]
         while queue and len(left):
             i = queue.pop()
-            near = _estimates(bits[i], bits[left]) >= SIMILARITY / 100 - SLACK
-            near &= 100 * np.minimum(sizes[left], sizes[i]) >= SIMILARITY * np.maximum(sizes[left], sizes[i])
+            near = _estimates(bits[i], bits[left], n_values) >= similarity / 100 - SLACK
+            near &= 100 * np.minimum(sizes[left], sizes[i]) >= similarity * np.maximum(sizes[left], sizes[i])
             try_ = np.flatnonzero(near)
             if not len(try_):
                 continue
@@ -110,7 +127,7 @@ def _linked(cell: pd.DataFrame) -> pd.DataFrame:
             at = np.minimum(np.searchsorted(sets[i], members), sizes[i] - 1)
             starts = np.concatenate([[0], np.cumsum(sizes[left[try_]])[:-1]])
             both = np.add.reduceat((sets[i][at] == members).astype(np.int64), starts)
-            hit = try_[100 * both >= SIMILARITY * (sizes[left[try_]] + sizes[i] - both)]
+            hit = try_[100 * both >= similarity * (sizes[left[try_]] + sizes[i] - both)]
             queue += left[hit].tolist()
             links += [(nodes[first], nodes[j]) for j in left[hit]]
             left = np.delete(left, hit)
@@ -124,10 +141,11 @@ def _cells(bands: DataFrame) -> DataFrame:
     return connected_components(links).select("node", F.col("component").alias("cell"))
 
 
-def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                    similarity: int = SIMILARITY) -> DataFrame:
     """``doc_id``, ``n_shingles`` (distinct runs of five words),
     ``component_id`` (the smallest id reachable over pairs whose sets overlap
-    by 85 % or more), ``kept`` (the document has that id) and ``text_key`` (a
+    by ``similarity`` per cent or more), ``kept`` (the document has that id) and ``text_key`` (a
     hash of the text), one row for each row of ``docs``.
 
     Words are runs of anything but ASCII white space, A-Z lower-cased; a text
@@ -136,9 +154,11 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     their own rows.  A null id is never the smallest of a group; alone, it is
     kept.
     """
+    n_bands, n_rows = banding(similarity)
     own = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"),
                       F.xxhash64(F.col(text)).alias("text_key"))
-    sketch = saved(saved(own.mapInArrow(_sketch, _SKETCH)).withColumn("row", F.monotonically_increasing_id()))
+    sketch = saved(own.mapInArrow(lambda batches: _sketch(batches, n_bands, n_rows), _SKETCH))
+    sketch = saved(sketch.withColumn("row", F.monotonically_increasing_id()))
     sets = saved(sketch.where("n_shingles > 0").groupBy("k1", "k2")
                  .agg(F.min("row").alias("node"), F.min("doc_id").alias("least_id")))
     nodes = sketch.join(sets.select(F.col("node").alias("row")), "row", "left_semi")
@@ -159,7 +179,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     tasks = (own.withColumn("doc_id", F.coalesce("doc_id", F.lit(0)))
              .join(members, ["doc_id", "text_key"])
              .select("node", "text", "bits", F.inline(pairs)))
-    links = tasks.groupBy("task", "i", "j").applyInPandas(_linked, "a long, b long")
+    links = tasks.groupBy("task", "i", "j").applyInPandas(
+        lambda cell: _linked(cell, similarity, n_bands * n_rows), "a long, b long")
     groups = connected_components(links)
 
     named = sets.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -171,10 +192,11 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
                     F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), "text_key"))
 
 
-def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                         similarity: int = SIMILARITY) -> DataFrame:
     """``docs`` with one row of each near-duplicate group, the one with the
     smallest id.  Texts without words all stay, unless id and text repeat."""
-    found = saved(near_duplicates(docs, doc_id, text))
+    found = saved(near_duplicates(docs, doc_id, text, similarity))
     key = [F.coalesce("doc_id", F.lit(-2**63)).alias("_id"), F.col("text_key").alias("_text_key")]
     rows = found.groupBy(*key).agg(F.max("kept").alias("kept"), F.count("*").alias("times"))
     marked = docs.select("*", F.coalesce(F.col(doc_id).cast("long"), F.lit(-2**63)).alias("_id"),
@@ -190,4 +212,4 @@ def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document and the one that stays."""
-    return near_duplicates(read_table(spark, data_dir, "documents"))
+    return near_duplicates(read_table(spark, data_dir, "documents"), similarity=85)

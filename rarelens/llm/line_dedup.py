@@ -1,10 +1,14 @@
-"""Removing repeated lines, exact or with one word changed.
+"""Removing repeated lines, exact or with one word or character changed.
 
 Two lines are the same if they are equal, or if one word was replaced, added or
-left out in a line of ten words or more.  Equal lines meet under their hash.
-The others meet in a deletion neighbourhood: every line is listed under the
-hash of itself and of itself without each one of its words, and lines under the
-same hash are one edit apart.  Where the word left out stood tells a replaced
+left out in a line of ten words or more.  In a line of fewer words, which may
+be a long one in a script without spaces, one character may differ if it has
+ten or more.  Blank lines stay.
+
+Equal lines meet under their hash.  The others meet in a deletion
+neighbourhood: every line is listed under the hash of itself and of itself
+without each one of its words (or characters; what follows holds for both), and
+lines under the same hash are one edit apart.  Where the word left out stood tells a replaced
 word (one edit) from one added here and another there (two), which verifies
 the distance without comparing texts pair by pair.
 
@@ -21,10 +25,9 @@ from pyspark.sql import functions as F
 
 from .tables import broadcast_if_small, join_keys, read_table, saved
 
-#: Shorter lines stay: headings, list marks and single words repeat naturally.
-LEAST_WORDS = 5
-#: From here on a line may differ by one word; that is a tenth of it at most.
-EDIT_WORDS = 10
+#: From here on a line may differ by one word, or else by one character; that
+#: is a tenth of it at most.
+EDIT_UNITS = 10
 
 _LINE = ["k1", "k2"]
 
@@ -36,24 +39,29 @@ def _own_key(doc_id: str, text: str) -> list[Column]:
 
 def _lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """``id``, ``text_key``, ``nth`` and ``line`` (lower-case, trimmed), with
-    its count of words ``n`` and two hashes."""
+    two hashes, whether it is compared by words, and its count ``n`` of words
+    or characters."""
     cut = docs.select(*_own_key(doc_id, text), F.split(F.lower(text), "\n").alias("parts"))
     return (cut.select("id", "text_key", F.posexplode_outer("parts").alias("nth", "line"))
-            .withColumn("line", F.trim("line"))
+            .withColumn("line", F.trim("line", F.lit(" \t\r"))).where("line <> ''")
             .withColumn("n", F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1)
-            .where(F.col("n") >= LEAST_WORDS)
+            .withColumn("by_word", F.col("n") >= EDIT_UNITS)
+            .withColumn("n", F.when(F.col("by_word"), F.col("n")).otherwise(F.length("line")))
             .withColumns({"k1": F.xxhash64("line"), "k2": F.xxhash64(F.lit(1), "line")}))
 
 
 def _halves() -> Column:
-    """Hashes of the halves of ``line``, cut as for its own count of words and
-    as for one word fewer."""
+    """Hashes of the halves of ``line``, cut as for its own count of words
+    or characters and as for one fewer."""
     keys = []
     for less in (0, 1):
         n = F.col("n") - less
         cut = F.floor(n / 2).cast("int")
         for side, count in ((0, cut), (1, (cut - n).cast("int"))):
-            part = F.call_function("substring_index", F.col("line"), F.lit(" "), count)
+            words = F.call_function("substring_index", F.col("line"), F.lit(" "), count)
+            # A negative start counts from the end.
+            characters = F.substring("line", F.lit(1) if side == 0 else count, F.abs(count))
+            part = F.when(F.col("by_word"), words).otherwise(characters)
             keys.append(F.xxhash64(n, F.lit(side), part))
     return F.array(*keys)
 
@@ -66,7 +74,7 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     then a smaller line number; a null id comes first.  Rows with the same id
     and text are one document."""
     lines = _lines(docs.where(F.col(text).isNotNull()), doc_id, text)
-    long_line = F.when(F.col("n") >= EDIT_WORDS, _halves())
+    long_line = F.when(F.col("n") >= EDIT_UNITS, _halves())
     place = F.struct("id", "nth", "text_key")
     places = saved(lines.select("id", "text_key", "nth", *_LINE, long_line.alias("halves")))
     first = saved(places.groupBy(*_LINE).agg(F.min(place).alias("first"), F.count("*").alias("times")))
@@ -75,11 +83,12 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     shared = halves.groupBy("half").agg(F.min("k1").alias("a"), F.max("k1").alias("z")).where("a < z")
     able = saved(halves.join(shared.select("half"), "half", "left_semi").select(*_LINE).distinct())
 
-    words = F.transform(F.split("line", " "), lambda w: F.xxhash64(w))
+    parts = F.when(F.col("by_word"), F.split("line", " ")).otherwise(F.split("line", ""))
+    words = F.transform(parts, lambda w: F.xxhash64(w))
     w, at = F.col("w"), F.col("at")
     rest = F.xxhash64(F.slice(w, F.lit(1), at), F.slice(w, at + 2, F.size(w)))
     whole = F.xxhash64(w, F.array().cast("array<bigint>"))
-    variants = (lines.where(F.col("n") >= EDIT_WORDS).join(broadcast_if_small(able), _LINE, "left_semi")
+    variants = (lines.where(F.col("n") >= EDIT_UNITS).join(broadcast_if_small(able), _LINE, "left_semi")
                 .join(first.select("first.*"), ["id", "nth", "text_key"], "left_semi")
                 .select(*_LINE, place.alias("first"), words.alias("w"))
                 .select(*_LINE, "first", "w", F.posexplode_outer(F.concat("w", F.array(F.lit(0)))).alias("at", "_x"))

@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from .tables import broadcast_if_small, read_table, saved
 
-#: A host needs this many pages, and a token this share of them, for a template.
+#: A host needs this many different pages, and a token this share of them, for
+#: a template.
 LEAST_PAGES = 10
 LEAST_SHARE = 0.5
 #: Tokens that a class needs.
@@ -128,12 +129,24 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["host", "token", "mark"])
 
 
+def _different(pages: DataFrame) -> DataFrame:
+    """``pages`` with one row for each host and html.  Only the html of pages
+    that have copies is moved."""
+    key = ["host", "h1", "h2"]
+    marked = pages.withColumns({"h1": F.xxhash64("html"), "h2": F.xxhash64(F.lit(1), "html")})
+    copied = broadcast_if_small(saved(marked.groupBy(*key).count().where("count > 1").select(*key)))
+    return (marked.join(copied, key, "left_anti")
+            .unionByName(marked.join(copied, key, "left_semi").dropDuplicates(key)).select("host", "html"))
+
+
 def host_templates(pages: DataFrame) -> DataFrame:
     """``host`` and ``template``, the tokens of its template, from ``host`` and
-    ``html`` (neither null).
+    ``html`` (neither null).  Copies of a page count once, so an article that
+    stands under many addresses is not taken for a template.
 
     A token's vector is not kept but summed up: the exclusive or of a hash of
     (page, count) is equal for equal vectors."""
+    pages = _different(pages)
     sizes = pages.groupBy("host").agg(F.count("*").alias("n_host")).where(F.col("n_host") >= LEAST_PAGES)
     vectors = (pages.mapInArrow(_occurrences, "host string, token long, mark long")
                .groupBy("host", "token").agg(F.bit_xor("mark").alias("vector"), F.count("*").alias("n_pages"))

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .tables import read_table, saved
+from .tables import broadcast_if_small, read_table, saved
 from .term_counts import batch_words, count_pairs
 
 #: Documents of a language that a term must occur in.
@@ -34,31 +34,39 @@ TOP_TERMS = 10
 #: Everything in ASCII but letters separates terms.
 _BETWEEN = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 _BILLION = 1_000_000_000
+#: Rows of a table of digests that every task may hold.
+SMALL = 1_000_000
 
 _GROUP = ["lang", "source"]
 #: A term: its digest and, where different terms share one, its text.
 _TERM = ["digest", "split"]
 
 
+def _codes(values: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    coded = values.dictionary_encode()
+    return np.asarray(coded.indices, np.int64), coded.dictionary
+
+
 def _occurrences(batches: Iterator[pa.RecordBatch], digest_bits: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        groups = pa.StructArray.from_arrays([batch.column(c) for c in _GROUP], _GROUP)
-        names: dict[tuple, int] = {}
-        group = np.array([names.setdefault((g["lang"], g["source"]), len(names)) for g in groups.to_pylist()], np.int64)
+        lang, langs = _codes(batch.column("lang"))
+        source, sources = _codes(batch.column("source"))
         row, word, words = batch_words(batch.column("text"), _BETWEEN)
         row, word, times = count_pairs(row, word)
-        # one entry for each document and term; now those of a group together
-        in_group, in_word, docs = count_pairs(group[row], word)
-        width = int(word.max(initial=0)) + 1
-        at = np.searchsorted(in_group * width + in_word, group[row] * width + word)
-        counts = np.bincount(at, times, len(docs)).astype(np.int64)
+        # Here is one entry for each document and term.  Those of a language
+        # together give a row, those of a source within it an entry of its list.
+        keys, key, docs = np.unique(lang[row] * max(1, len(words)) + word, return_inverse=True, return_counts=True)
+        uses, use = np.unique(key * max(1, len(sources)) + source[row], return_inverse=True)
+        ends = np.searchsorted(uses, np.arange(len(keys) + 1) * max(1, len(sources)))
+        used = pa.StructArray.from_arrays(
+            [sources.take(pa.array(uses % max(1, len(sources)))),
+             pa.array(np.bincount(use, times, len(uses)).astype(np.int64))], ["source", "n"])
         digests = np.array([xxhash.xxh3_64_intdigest(w.as_buffer()) for w in words], np.uint64) >> np.uint64(64 - digest_bits)
-        langs, sources = [pa.array([n[i] for n in names], pa.string()) for i in (0, 1)]
+        of_lang, of_word = keys // max(1, len(words)), keys % max(1, len(words))
         yield pa.RecordBatch.from_arrays(
-            [langs.take(pa.array(in_group)), sources.take(pa.array(in_group)),
-             pa.array(digests.view(np.int64)[in_word]), pa.array(counts), pa.array(docs.astype(np.int64)),
-             words.take(pa.array(in_word)).cast(pa.string())],
-            names=[*_GROUP, "digest", "n", "docs", "term"])
+            [langs.take(pa.array(of_lang)), pa.array(digests.view(np.int64)[of_word]), pa.array(docs.astype(np.int64)),
+             words.take(pa.array(of_word)), pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), used)],
+            names=["lang", "digest", "docs", "term", "used"])
 
 
 def _share(count: Column, total: Column, terms: Column) -> Column:
@@ -81,25 +89,23 @@ def term_table(docs: DataFrame, least_docs: int = LEAST_DOCS, digest_bits: int =
     source; the second ``lang``, ``digest``, ``split`` and ``term``."""
     found = saved(docs.select(*_GROUP, "text").mapInArrow(
         lambda batches: _occurrences(batches, digest_bits),
-        "lang string, source string, digest long, n long, docs long, term string"))
+        "lang string, digest long, docs long, term string, used array<struct<source string, n long>>"))
+    key = ["lang", "digest"]
     kept = F.sum("docs") >= least_docs
     # Terms under one digest together are in at least as many documents as
     # each of them, so this leaves none out.
-    able = saved(found.groupBy("lang", "digest").agg(kept.alias("kept")).where("kept").drop("kept"))
-    texts = saved(found.select("lang", "digest", "term").join(able, ["lang", "digest"], "left_semi")
-                  .groupBy("lang", "digest").agg(F.min("term").alias("term"), F.max("term").alias("last")))
-    mixed = texts.where("term <> last").select("lang", "digest")
-    split = (found.join(mixed, ["lang", "digest"], "left_semi")
-             .groupBy(*_GROUP, "digest", F.col("term").alias("split"))
-             .agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")))
-    split_kept = split.groupBy("lang", *_TERM).agg(kept.alias("kept")).where("kept").drop("kept")
-    whole = (found.select(*_GROUP, "digest", "n").join(texts.where("term = last"), ["lang", "digest"], "left_semi")
-             .groupBy(*_GROUP, "digest").agg(F.sum("n").alias("n")))
-    none = F.lit(None).cast("string").alias("split")
-    counts = whole.select(*_GROUP, "digest", none, "n").unionByName(
-        split.join(split_kept, ["lang", *_TERM], "left_semi").select(*_GROUP, *_TERM, "n"))
-    names = texts.where("term = last").select("lang", "digest", none, "term").unionByName(
-        split_kept.select("lang", *_TERM, F.col("split").alias("term")))
+    able = saved(found.groupBy(*key).agg(kept.alias("kept")).where("kept").drop("kept"))
+    texts = saved(found.select(*key, "term").join(broadcast_if_small(able, SMALL), key, "left_semi")
+                  .groupBy(*key).agg(F.min("term").alias("term"), F.max("term").alias("last")))
+    mixed = found.join(saved(texts.where("term <> last").select(*key)), key, "left_semi").withColumn("split", F.col("term"))
+    split = mixed.groupBy("lang", *_TERM).agg(kept.alias("kept")).where("kept").drop("kept")
+    alone = saved(texts.where("term = last").select(*key))
+    whole = (found.select(*key, "used").join(broadcast_if_small(alone, SMALL), key, "left_semi")
+             .withColumn("split", F.lit(None).cast("string")))
+    counts = (whole.unionByName(mixed.join(split, ["lang", *_TERM], "left_semi").select(*whole.columns))
+              .select("lang", *_TERM, F.inline("used")).groupBy(*_GROUP, *_TERM).agg(F.sum("n").alias("n")))
+    names = (texts.where("term = last").select(*key, F.lit(None).cast("string").alias("split"), "term")
+             .unionByName(split.select("lang", *_TERM, F.col("split").alias("term"))))
     return saved(counts), names
 
 

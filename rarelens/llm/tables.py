@@ -38,10 +38,13 @@ def join_keys(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
             .unionByName(rest.join(table.where(~common).drop("times"), keys)))
 
 
-def broadcast_if_small(table: DataFrame, rows: int = 300_000) -> DataFrame:
-    """A saved table of short rows, marked for broadcast if it has at most
-    ``rows`` of them.
+def broadcast_if_small(table: DataFrame, rows: int = 300_000, size: int = 64 << 20) -> DataFrame:
+    """A saved table, marked for broadcast if it has at most ``rows`` rows and,
+    written as text, ``size`` bytes.
 
     It keeps long texts on the other side of a join from being shuffled for a
     few matches.  A larger table is joined as Spark sees fit."""
-    return F.broadcast(table) if table.count() <= rows else table
+    if table.count() > rows:
+        return table
+    held = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*")))).cast("long")).first()[0] or 0
+    return F.broadcast(table) if held <= size else table

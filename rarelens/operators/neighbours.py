@@ -5,31 +5,33 @@ needs the k nearest rows of some query rows among some point rows, in
 Euclidean distance over the feature vector; a row is never its own
 neighbour and ties go to the smaller id.
 
-The exact join avoids comparing every query with every point:
-
-1. Pivots, about the square root of the number of points, are taken by a hash
-   of the id; every point joins the cell of its nearest pivot and records its
-   distance to it.  Per cell, the radius (largest such distance) and size
-   make a table of one row for each pivot.
-2. Each query's k-th nearest pivot bounds its k-th neighbour distance r.
-   By the triangle inequality a cell whose pivot lies further than
-   ``r + radius`` cannot hold a neighbour, so the query visits only the
-   other cells.
+The exact join avoids most of the distances between queries and points:
+
+1. A sample of the points gives their principal axes and a tree of median
+   splits along them.  The leaves are cells; every cell has the box that
+   its points fill, one small row each.
+2. Each query first searches the cell it falls into.  The distance of the
+   k-th point found there bounds its neighbours, and it then visits only the
+   cells whose box comes nearer than that.
 3. Cells are cut into chunks of at most ``CHUNK`` points and the queries of
-   a cell into blocks of at most ``BLOCK``; a NumPy kernel computes the
-   distances of one (cell, chunk, block) group and keeps each query's k
-   best, so no task holds more than BLOCK x CHUNK distances however the data
-   is clustered or duplicated.
+   a cell into blocks of at most ``BLOCK``, so no task holds more however
+   the data is clustered or duplicated.  Inside such a group the leading
+   axes are compared first, by matrix products; only pairs that are near
+   enough there get a full distance.
 4. The per-chunk candidates (k per query per visited chunk) are merged
    with a window per query.
 
-The approximate join visits only each query's ``probes`` nearest cells.
+A caller that knows how far neighbours can matter passes it in ``within``;
+the search then starts from there.  The approximate join leaves out cells at
+the outer rim of the k-th distance (``reach``), which rarely hold one of the
+nearest.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -41,7 +43,13 @@ from rarelens.session import materialize
 
 CHUNK = 2048
 BLOCK = 2048
-_SUB = 64
+#: Leaves of the tree at most, and sampled points for each; they bound what the
+#: driver holds and ships.
+MAX_CELLS = 8192
+SAMPLED = 8
+#: The leading axes hold this share of the spread.
+LEADING = 0.9
+_SUB = 256
 
 
 def with_vector(df: DataFrame, cols: Sequence[str], id_col: str, pid: str = "pid") -> DataFrame:
@@ -50,183 +58,267 @@ def with_vector(df: DataFrame, cols: Sequence[str], id_col: str, pid: str = "pid
                      F.array(*[F.col(c).cast("double") for c in cols]).alias("vec"))
 
 
-def _pivots(points: DataFrame, k: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """About sqrt(n) points (at least k + 1) chosen by a seeded hash of their
-    id, so that cells hold about sqrt(n) points at every size of table.  A
-    billion points give 32,000 pivots."""
-    n = points.count()
-    p = max(k + 1, math.ceil(math.sqrt(n)))
-    rows = (points.orderBy(F.xxhash64(F.lit(seed), F.lit("pivot"), F.col("pid")), "pid")
-            .limit(p).select("pid", "vec").collect())
-    return np.array([r.vec for r in rows], dtype="float64").reshape(len(rows), -1), \
-        np.array([r.pid for r in rows], dtype="int64")
-
-
-def _dist_to(piv: np.ndarray, x: np.ndarray) -> np.ndarray:
-    d = np.zeros((x.shape[0], piv.shape[0]))
+# ---------------------------------------------------------------- cells
+
+class Tree(NamedTuple):
+    """Median splits along principal axes: inner node i goes on to 2i + 1 where
+    the coordinate ``axis[i]`` is at most ``cut[i]``, else to 2i + 2."""
+
+    axes: np.ndarray
+    leading: int
+    axis: np.ndarray
+    cut: np.ndarray
+
+    def cells(self, x: np.ndarray) -> np.ndarray:
+        """The leaf of every (turned) vector."""
+        node = np.zeros(len(x), int)
+        for _ in range(int(math.log2(len(self.axis) + 1))):
+            node = 2 * node + 1 + (x[np.arange(len(x)), self.axis[node]] > self.cut[node])
+        return node - len(self.axis)
+
+
+def principal_axes(sample: np.ndarray) -> tuple[np.ndarray, int]:
+    """The axes (columns) of the vectors in falling order of spread, and how
+    many hold ``LEADING`` of it."""
+    centred = sample - sample.mean(axis=0)
+    spread, axes = np.linalg.eigh(centred.T @ centred)
+    share = np.cumsum(np.maximum(spread[::-1], 0)) / max(spread.sum(), 1e-300)
+    return axes[:, ::-1], int(min(len(share), (share < LEADING).sum() + 1))
+
+
+def grow_tree(sample: np.ndarray, leaves: int) -> Tree:
+    """A tree of at least ``leaves`` leaves over sampled vectors, each split at
+    the median of the axis along which its vectors are spread most."""
+    axes, leading = principal_axes(sample)
+    x = sample @ axes
+    inner = 2 ** math.ceil(math.log2(max(1, leaves))) - 1
+    axis, cut, members = np.zeros(inner, int), np.full(inner, np.inf), {0: np.arange(len(x))}
+    for node in range(inner):
+        rows = members.pop(node)
+        if len(rows) > 1:
+            axis[node] = x[rows].var(axis=0).argmax()
+            values = np.sort(x[rows, axis[node]])
+            cut[node] = values[(len(values) - 1) // 2]
+            if cut[node] == values[-1] > values[0]:  # both sides get some
+                cut[node] = values[values < values[-1]][-1]
+        low = x[rows, axis[node]] <= cut[node]
+        members[2 * node + 1], members[2 * node + 2] = rows[low], rows[~low]
+    return Tree(axes, leading, axis, cut)
+
+
+def _matrix(vectors: pd.Series, size: int) -> np.ndarray:
+    return np.array(vectors.tolist(), dtype="float64").reshape(len(vectors), size)
+
+
+def _boxes(cells: DataFrame, tree: Tree) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every cell the smallest and largest coordinates along the axes and
+    the number of points (an empty cell is infinitely far)."""
+    size, leaves = len(tree.axes), len(tree.axis) + 1
+
+    def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            x = _matrix(pdf["vec"], size) @ tree.axes
+            order = np.argsort(pdf["cell"].to_numpy(), kind="stable")
+            cell, start, n = np.unique(pdf["cell"].to_numpy()[order], return_index=True, return_counts=True)
+            if len(cell):
+                yield pd.DataFrame({"cell": cell, "n": n, "lo": list(np.minimum.reduceat(x[order], start)),
+                                    "hi": list(np.maximum.reduceat(x[order], start))})
+
+    found = (cells.select("vec", "cell").mapInPandas(fill, "cell int, n long, lo array<double>, hi array<double>")
+             .groupBy("cell").agg(F.sum("n"), *[F.min(F.col("lo")[i]) for i in range(size)],
+                                  *[F.max(F.col("hi")[i]) for i in range(size)]).toPandas().to_numpy())
+    lo, hi, n = np.full((leaves, size), np.inf), np.full((leaves, size), np.inf), np.zeros(leaves, int)
+    at = found[:, 0].astype(int)
+    n[at], lo[at], hi[at] = found[:, 1], found[:, 2:2 + size], found[:, 2 + size:]
+    return lo, hi, n
+
+
+def _visited(x: np.ndarray, within: np.ndarray, lo: np.ndarray, hi: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(query, cell) for the cells whose box comes within each query's bound."""
+    square = np.zeros((len(x), len(lo)))
     for j in range(x.shape[1]):
-        d += (x[:, j, None] - piv[None, :, j]) ** 2
-    return np.sqrt(d, out=d)
-
-
-def _slices(batches: Iterator[pd.DataFrame], pivots: int) -> Iterator[pd.DataFrame]:
-    """The batches in parts of at most a million distances to pivots."""
-    rows = max(1, (1 << 20) // pivots)
-    for pdf in batches:
-        for at in range(0, len(pdf), rows):
-            yield pdf.iloc[at:at + rows]
-
-
-def _assign_cells(points: DataFrame, piv: np.ndarray) -> DataFrame:
-    def assign(batches):
-        for pdf in _slices(batches, len(piv)):
-            x = np.array(pdf["vec"].tolist(), dtype="float64").reshape(len(pdf), -1)
-            d = _dist_to(piv, x)
-            cell = d.argmin(axis=1)
-            yield pd.DataFrame({"pid": pdf["pid"].to_numpy(), "vec": pdf["vec"].to_numpy(),
-                                "cell": cell.astype("int32"),
-                                "dp": d[np.arange(len(pdf)), cell]})
-    return points.mapInPandas(assign, "pid long, vec array<double>, cell int, dp double")
-
-
-def _visited(pdf: pd.DataFrame, piv: np.ndarray, piv_ids: np.ndarray, radius: np.ndarray,
-             k: int, exclude_self: bool, probes: float | None) -> tuple[np.ndarray, np.ndarray]:
-    """(row index, cell) pairs of the cells each query of the batch visits."""
-    x = np.array(pdf["vec"].tolist(), dtype="float64").reshape(len(pdf), -1)
-    d = _dist_to(piv, x)
-    qids = pdf["qid"].to_numpy()
-    if probes is not None:
-        count = probes if probes >= 1 else max(k, int(np.ceil(probes * len(piv))))
-        nearest = np.argsort(d, axis=1, kind="stable")[:, :count]
-        return np.repeat(np.arange(len(pdf)), nearest.shape[1]), nearest.ravel()
-    usable = d.copy()
-    if exclude_self:
-        usable[qids[:, None] == piv_ids[None, :]] = np.inf
-    if usable.shape[1] >= k:
-        bound = np.partition(usable, k - 1, axis=1)[:, k - 1]
-    else:
-        bound = np.full(len(pdf), np.inf)
+        gap = np.maximum(lo[None, :, j] - x[:, j, None], x[:, j, None] - hi[None, :, j])
+        square += np.maximum(gap, 0) ** 2
     # The margin keeps rounding from leaving out a cell at the very bound.
-    return np.nonzero(d * (1 - 1e-9) - radius[None, :] <= bound[:, None])
-
-
-def _visit_counts(queries: DataFrame, piv: np.ndarray, piv_ids: np.ndarray, radius: np.ndarray,
-                  k: int, exclude_self: bool, probes: float | None) -> dict[int, int]:
-    """Visitors per cell, counted inside the tasks (one small row per cell
-    and batch leaves Python)."""
-    def count(batches):
-        for pdf in _slices(batches, len(piv)):
-            _, cells = _visited(pdf, piv, piv_ids, radius, k, exclude_self, probes)
-            c, n = np.unique(cells, return_counts=True)
-            yield pd.DataFrame({"cell": c.astype("int32"), "n": n.astype("int64")})
-    per = queries.mapInPandas(count, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n"))
-    return {r.cell: r.n for r in per.collect()}
-
-
-def _candidate_cells(queries: DataFrame, piv: np.ndarray, piv_ids: np.ndarray,
-                     radius: np.ndarray, k: int, exclude_self: bool,
-                     probes: float | None) -> DataFrame:
-    def visit(batches):
-        for pdf in _slices(batches, len(piv)):
-            idx, cells = _visited(pdf, piv, piv_ids, radius, k, exclude_self, probes)
-            yield pd.DataFrame({"qid": pdf["qid"].to_numpy()[idx], "vec": pdf["vec"].to_numpy()[idx],
-                                "cell": cells.astype("int32")})
-    return queries.mapInPandas(visit, "qid long, vec array<double>, cell int")
-
-
-def _top_k_kernel(k: int, exclude_self: bool):
+    near = np.sqrt(square) * (1 - 1e-9) <= within[:, None] + 1e-12
+    return np.nonzero(near & np.isfinite(lo[None, :, 0]))
+
+
+# ---------------------------------------------------------------- distances
+
+def closest(q: np.ndarray, p: np.ndarray, pids: np.ndarray, k: int, within: np.ndarray, axes: np.ndarray,
+            leading: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+    """The k nearest of the points ``p`` for every query, as far as they lie
+    within its bound: (query, point, distance), nearest first, and how many full
+    distances it took."""
+    found, taken = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))], 0
+    turned = p @ axes[:, :leading]
+    p_all, p_lead = (p * p).sum(1), (turned * turned).sum(1)
+    for s in range(0, len(q), _SUB):
+        a, bound = q[s:s + _SUB], within[s:s + _SUB]
+        a_all, limit = (a * a).sum(1), bound ** 2
+        rounding = 1e-11 * (a_all[:, None].max(initial=0) + p_all.max(initial=0))
+        free = np.flatnonzero(np.isinf(limit))
+        if len(free) and len(p) > k:
+            # No bound yet: the k-th smallest product form gives one.
+            square = a_all[free, None] + p_all - 2 * a[free] @ p.T
+            limit[free] = np.partition(square, k - 1, axis=1)[:, k - 1] + rounding
+        lead = a @ axes[:, :leading]
+        i, j = np.nonzero((lead * lead).sum(1)[:, None] + p_lead - 2 * lead @ turned.T <= (limit + rounding)[:, None])
+        d = np.sqrt(((a[i] - p[j]) ** 2).sum(1))
+        taken += len(d)
+        near = d <= bound[i]
+        i, j, d = i[near], j[near], d[near]
+        order = np.lexsort((pids[j], d, i))
+        i, j, d = i[order], j[order], d[order]
+        best = np.arange(len(i)) - np.searchsorted(i, i) < k
+        found.append((i[best] + s, j[best], d[best]))
+    return *[np.concatenate(c) for c in zip(*found)], taken
+
+
+def _candidates(k: int, axes: np.ndarray, leading: int):
     def kernel(qdf: pd.DataFrame, pdf: pd.DataFrame) -> pd.DataFrame:
-        if qdf.empty or pdf.empty:
-            return pd.DataFrame({"qid": [], "pid": [], "distance": []})
-        q = np.array(qdf["vec"].tolist(), dtype="float64").reshape(len(qdf), -1)
-        p = np.array(pdf["vec"].tolist(), dtype="float64").reshape(len(pdf), -1)
-        qids, pids = qdf["qid"].to_numpy(), pdf["pid"].to_numpy()
-        out_q, out_p, out_d = [], [], []
-        for s in range(0, len(q), _SUB):
-            blk = q[s:s + _SUB]
-            d = np.sqrt(((blk[:, None, :] - p[None, :, :]) ** 2).sum(-1))
-            if exclude_self:
-                d[qids[s:s + _SUB][:, None] == pids[None, :]] = np.inf
-            for i in range(d.shape[0]):
-                row = d[i]
-                kk = min(k, int(np.isfinite(row).sum()))
-                if kk == 0:
-                    continue
-                cut = np.partition(row, kk - 1)[kk - 1]
-                cand = np.nonzero(row <= cut)[0]
-                sel = cand[np.lexsort((pids[cand], row[cand]))[:kk]]
-                out_q.append(np.full(len(sel), qids[s + i]))
-                out_p.append(pids[sel])
-                out_d.append(row[sel])
-        if not out_q:
-            return pd.DataFrame({"qid": [], "pid": [], "distance": []})
-        return pd.DataFrame({"qid": np.concatenate(out_q), "pid": np.concatenate(out_p),
-                             "distance": np.concatenate(out_d)})
+        q, p = _matrix(qdf["vec"], len(axes)), _matrix(pdf["vec"], len(axes))
+        i, j, d, _ = closest(q, p, pdf["pid"].to_numpy(), k, qdf["within"].to_numpy(), axes, leading)
+        return pd.DataFrame({"qid": qdf["qid"].to_numpy()[i], "pid": pdf["pid"].to_numpy()[j], "distance": d})
     return kernel
 
 
-def _knn_cells(queries: DataFrame, points: DataFrame, k: int, exclude_self: bool,
-               seed: int, probes: float | None) -> DataFrame:
-    """The cell-pruned search (see the module notes).  When all points and
-    all queries fit in one kernel block, they are compared in one group
-    without building cells."""
-    points = points.select("pid", "vec")
-    if probes is None and points.count() <= CHUNK and queries.count() <= BLOCK:
-        one = F.lit(0).alias("cell")
-        cand = (queries.select(one, "qid", "vec").groupBy("cell")
-                .cogroup(points.select(one, "pid", "vec").groupBy("cell"))
-                .applyInPandas(_top_k_kernel(k, exclude_self), "qid long, pid long, distance double"))
-        return _merge_candidates(cand, k)
-    piv, piv_ids = _pivots(points, k, seed)
-    if len(piv_ids) == 0:
-        return queries.sparkSession.createDataFrame(
-            [], "qid long, rank int, pid long, distance double")
-    cells = materialize(_assign_cells(points, piv))
-    stats = cells.groupBy("cell").agg(F.count("*").alias("size"), F.max("dp").alias("radius")).collect()
-    radius = np.full(len(piv), -np.inf)
-    sizes = {}
-    for r in stats:
-        radius[r.cell] = r.radius
-        sizes[r.cell] = r.size
-    visits = _candidate_cells(queries.select("qid", "vec"), piv, piv_ids, radius, k,
-                              exclude_self, probes)
-    load = _visit_counts(queries.select("qid", "vec"), piv, piv_ids, radius, k, exclude_self, probes)
-    spark = queries.sparkSession
-    plan = spark.createDataFrame(
-        [(c, max(1, math.ceil(sizes[c] / CHUNK)), max(1, math.ceil(load.get(c, 0) / BLOCK)))
-         for c in sizes], "cell int, chunks int, blocks int")
-    plan = F.broadcast(plan)
-    pts = (cells.join(plan, "cell")
-           .withColumn("chunk", F.pmod(F.xxhash64(F.lit("chunk"), "pid"), F.col("chunks")).cast("int"))
-           .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-           .select("cell", "chunk", "block", "pid", "vec"))
-    qs = (visits.join(plan, "cell")
-          .withColumn("block", F.pmod(F.xxhash64(F.lit("block"), "qid"), F.col("blocks")).cast("int"))
-          .withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-          .select("cell", "chunk", "block", "qid", "vec"))
-    keys = ["cell", "chunk", "block"]
-    cand = (qs.groupBy(*keys).cogroup(pts.groupBy(*keys))
-            .applyInPandas(_top_k_kernel(k, exclude_self), "qid long, pid long, distance double"))
-    return _merge_candidates(cand, k)
+def _bounds(k: int, axes: np.ndarray, leading: int):
+    """Kernel that tightens ``within`` to the k-th distance among the points."""
+    def kernel(qdf: pd.DataFrame, pdf: pd.DataFrame) -> pd.DataFrame:
+        q, p = _matrix(qdf["vec"], len(axes)), _matrix(pdf["vec"], len(axes))
+        within = qdf["within"].to_numpy().copy()
+        i, _, d, _ = closest(q, p, pdf["pid"].to_numpy(), k, within, axes, leading)
+        last = np.flatnonzero(np.arange(len(i)) - np.searchsorted(i, i) == k - 1)
+        within[i[last]] = d[last]
+        return qdf.assign(within=within)[["qid", "vec", "within"]]
+    return kernel
+
 
+# ---------------------------------------------------------------- search
 
-def _merge_candidates(cand: DataFrame, k: int) -> DataFrame:
-    """Each query's k best candidates, ranked by (distance, pid)."""
-    w = Window.partitionBy("qid").orderBy("distance", "pid")
-    return (cand.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-            .select("qid", F.col("rank").cast("int"), "pid", "distance"))
+class Cells(NamedTuple):
+    """Points (pid, vec, cell) dealt to the leaves of a tree."""
+
+    rows: DataFrame
+    tree: Tree
+    sizes: dict[int, int]
+    lo: np.ndarray
+    hi: np.ndarray
+
+
+def _deal(df: DataFrame, tree: Tree, *keep: str) -> DataFrame:
+    """``keep``, ``vec`` and the ``cell`` each vector falls into."""
+    size, names = len(tree.axes), [*keep, "vec"]
+
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            cell = tree.cells(_matrix(pdf["vec"], size) @ tree.axes)
+            yield pdf.assign(cell=cell.astype("int32"))
+    return df.select(*names).mapInPandas(deal, df.select(*names).withColumn("cell", F.lit(0)).schema)
+
+
+def build_cells(points: DataFrame, seed: int) -> Cells | None:
+    """The cells of ``points`` (pid, vec); None if there are no points."""
+    n = points.count()
+    leaves = min(MAX_CELLS, math.ceil(n / CHUNK))
+    sample = (points.orderBy(F.xxhash64(F.lit(seed), F.lit("sample"), F.col("pid")), "pid")
+              .limit(max(1024, leaves * SAMPLED)).select("vec").toPandas()["vec"])
+    if not len(sample):
+        return None
+    tree = grow_tree(_matrix(sample, len(sample.iloc[0])), leaves)
+    rows = materialize(_deal(points, tree, "pid"))
+    lo, hi, sizes = _boxes(rows, tree)
+    return Cells(rows, tree, {i: int(s) for i, s in enumerate(sizes) if s}, lo, hi)
+
+
+def _bounded(queries: DataFrame, cells: Cells, k: int) -> DataFrame:
+    """``queries`` (qid, vec, within) with ``within`` lowered to the k-th
+    distance in the query's own cell, or in one chunk of a large cell."""
+    tree = cells.tree
+    plan = F.broadcast(queries.sparkSession.createDataFrame(
+        [(c, math.ceil(s / CHUNK)) for c, s in cells.sizes.items()], "cell int, parts int"))
+
+    def group(df: DataFrame, key: str) -> DataFrame:
+        return df.withColumn("part", F.pmod(F.xxhash64(F.lit("part"), key), F.coalesce("parts", F.lit(1))).cast("int"))
+
+    own = group(_deal(queries, tree, "qid", "within").join(plan, "cell", "left"), "qid")
+    near = group(cells.rows.join(plan, "cell"), "pid").select("cell", "part", "pid", "vec")
+    block = F.pmod(F.xxhash64(F.lit("block"), "qid"), F.col("blocks")).cast("int")
+    load = own.groupBy("cell", "part").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    own = own.join(load, ["cell", "part"]).withColumn("block", block)
+    near = near.join(load, ["cell", "part"]).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    keys = ["cell", "part", "block"]
+    return (own.select(*keys, "qid", "vec", "within").groupBy(*keys)
+            .cogroup(near.select(*keys, "pid", "vec").groupBy(*keys))
+            .applyInPandas(_bounds(k, tree.axes, tree.leading), "qid long, vec array<double>, within double"))
+
+
+def _search(queries: DataFrame, cells: Cells, k: int, reach: float) -> DataFrame:
+    """The k nearest points of every query (qid, vec, within)."""
+    tree, lo, hi = cells.tree, cells.lo, cells.hi
+    if len(cells.sizes) > 1:
+        queries = materialize(_bounded(queries, cells, k))
+
+    def visits(batches: Iterator[pd.DataFrame], count: bool) -> Iterator[pd.DataFrame]:
+        for whole in batches:
+            step = max(1, (1 << 20) // len(lo))
+            for pdf in (whole.iloc[at:at + step] for at in range(0, len(whole), step)):
+                x = _matrix(pdf["vec"], len(tree.axes)) @ tree.axes
+                row, cell = _visited(x, reach * pdf["within"].to_numpy(), lo, hi)
+                if count:
+                    cell, n = np.unique(cell, return_counts=True)
+                    yield pd.DataFrame({"cell": cell.astype("int32"), "n": n})
+                else:
+                    yield pdf.iloc[row].assign(cell=cell.astype("int32"))
+
+    load = {r.cell: r.n for r in queries.mapInPandas(lambda b: visits(b, True), "cell int, n long")
+            .groupBy("cell").agg(F.sum("n").alias("n")).collect()}
+    plan = F.broadcast(queries.sparkSession.createDataFrame(
+        [(c, math.ceil(s / CHUNK), max(1, math.ceil(load.get(c, 0) / BLOCK))) for c, s in cells.sizes.items()],
+        "cell int, chunks int, blocks int"))
+    keys = ["cell", "chunk", "block"]
+    points = (cells.rows.join(plan, "cell")
+              .withColumn("chunk", F.pmod(F.xxhash64(F.lit("chunk"), "pid"), F.col("chunks")).cast("int"))
+              .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(*keys, "pid", "vec"))
+    asked = (queries.mapInPandas(lambda b: visits(b, False), "qid long, vec array<double>, within double, cell int")
+             .join(plan, "cell")
+             .withColumn("block", F.pmod(F.xxhash64(F.lit("block"), "qid"), F.col("blocks")).cast("int"))
+             .withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+             .select(*keys, "qid", "vec", "within"))
+    return (asked.groupBy(*keys).cogroup(points.groupBy(*keys))
+            .applyInPandas(_candidates(k, tree.axes, tree.leading), "qid long, pid long, distance double"))
+
+
+def _ranked(found: DataFrame, query: str, k: int) -> DataFrame:
+    """Each query's k best of the points found, with ``rank`` from 1."""
+    order = Window.partitionBy(query).orderBy("distance", "pid")
+    return found.withColumn("rank", F.row_number().over(order).cast("int")).filter(F.col("rank") <= k)
+
+
+def own_bounds(rows: DataFrame, k: int, seed: int = 42) -> DataFrame:
+    """(pid, within): for every row (pid, vec) a distance within which it has k
+    other rows, found in its own cell; infinite where there are too few."""
+    cells = build_cells(rows, seed)
+    if cells is None:
+        return rows.select("pid", F.lit(0.0).alias("within"))
+    asked = rows.select(F.col("pid").alias("qid"), "vec", F.lit(float("inf")).alias("within"))
+    # The row itself is one of the k + 1.
+    return _bounded(asked, cells, k + 1).select(F.col("qid").alias("pid"), "within")
 
 
 def knn_join(queries: DataFrame, points: DataFrame, k: int, exclude_self: bool = True,
-             seed: int = 42, probes: float | None = None) -> DataFrame:
+             seed: int = 42, reach: float = 1.0) -> DataFrame:
     """k nearest points of every query.
 
-    ``queries`` has (qid long, vec array<double>); ``points`` has (pid long,
-    vec array<double>).  With ``exclude_self`` a point whose pid equals the
-    qid is skipped.  Returns (qid, rank, pid, distance), rank 1 nearest,
-    ties by smaller pid; fewer than k rows when fewer points exist.
-    ``probes`` switches to the approximate search of the nearest cells only: so
-    many of them, or that share of all if it is less than 1.
+    ``queries`` has (qid long, vec array<double>) and, if neighbours matter only
+    so far, ``within`` (double); ``points`` has (pid long, vec array<double>).
+    With ``exclude_self`` a point whose pid equals the qid is skipped.  Returns
+    (qid, rank, pid, distance), rank 1 nearest, ties by smaller pid; fewer than
+    k rows when fewer points exist (within the bound).
+    A ``reach`` below 1 makes the search approximate: cells further away than
+    that share of the k-th distance are left out.
 
     Identical vectors are searched once: points are reduced to distinct
     vectors carrying their k + 1 smallest ids, queries to distinct vectors;
@@ -238,26 +330,26 @@ def knn_join(queries: DataFrame, points: DataFrame, k: int, exclude_self: bool =
     pts = points.select("pid", "vec").withColumn("vh", vkey)
     reps = materialize(smallest_per_group(pts, ["vh", "vec"], "pid", k + 1, "pick"))
     vectors = reps.filter(F.col("pick") == 1).select(F.col("pid").alias("vid"), "vec", "vh")
+    cells = build_cells(vectors.select(F.col("vid").alias("pid"), "vec"), seed)
+    if cells is None:
+        return queries.sparkSession.createDataFrame([], "qid long, rank int, pid long, distance double")
     members = reps.select(F.col("vh").alias("_vh"), F.col("vec").alias("_vec"),
                           F.col("pid").alias("mid"), "pick")
     vid_of = vectors.select("vid", F.col("vh").alias("_vh"), F.col("vec").alias("_vec"))
-    qs = queries.select("qid", "vec").withColumn("qh", vkey)
-    qvec = qs.select("qh", "vec").distinct()
+    within = F.col("within") if "within" in queries.columns else F.lit(float("inf"))
+    qs = queries.select("qid", "vec", within.alias("within")).withColumn("qh", vkey)
+    qvec = qs.groupBy("qh", "vec").agg(F.max("within").alias("within"))
     qvec = materialize(qvec.withColumn("qvid", F.xxhash64(F.lit("q"), F.col("qh"), F.col("vec"))))
-    near = _knn_cells(qvec.select(F.col("qvid").alias("qid"), "vec"),
-                      vectors.select(F.col("vid").alias("pid"), "vec"),
-                      k + 1, False, seed, probes)
+    near = _ranked(_search(qvec.select(F.col("qvid").alias("qid"), "vec", "within"), cells, k + 1, reach),
+                   "qid", k + 1)
     # Expand each near vector to its smallest member ids; k + 1 candidates per
     # distinct query vector suffice, as a query row drops at most itself.
     expanded = (near.join(vid_of, near["pid"] == vid_of["vid"])
                 .join(members, ["_vh", "_vec"])
                 .select(F.col("qid").alias("qvid"), F.col("mid").alias("pid"), "distance"))
-    w = Window.partitionBy("qvid").orderBy("distance", "pid")
-    best = expanded.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= k + 1).drop("_r")
-    rows = qs.join(qvec, ["qh", "vec"]).select("qid", "qvid")
-    cand = rows.join(best, "qvid")
+    best = _ranked(expanded, "qvid", k + 1).drop("rank")
+    cand = (qs.join(qvec.drop("within"), ["qh", "vec"]).select("qid", "qvid", "within").join(best, "qvid")
+            .where(F.col("distance") <= F.col("within")))
     if exclude_self:
         cand = cand.filter(F.col("pid") != F.col("qid"))
-    w2 = Window.partitionBy("qid").orderBy("distance", "pid")
-    return (cand.withColumn("rank", F.row_number().over(w2)).filter(F.col("rank") <= k)
-            .select("qid", F.col("rank").cast("int"), "pid", "distance"))
+    return _ranked(cand, "qid", k).select("qid", "rank", "pid", "distance")

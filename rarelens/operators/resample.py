@@ -17,12 +17,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rarelens.functions.columns import ID, LABEL, uniform
 from rarelens.functions.ordered import ordered_scan
-from rarelens.operators.neighbours import knn_join, with_vector
+from rarelens.operators.neighbours import knn_join, own_bounds, with_vector
 from rarelens.operators.prepare import rank_within_class
 from rarelens.session import materialize
 
@@ -97,10 +97,14 @@ def minority_neighbours(minority_rows: DataFrame, cols: Sequence[str], k: int, s
 
 
 def smote(df: DataFrame, cols: Sequence[str], ratio: float = 1.0, k: int = 5, seed: int = 42,
-          label: str = LABEL, id_col: str = ID, minority: int = 1) -> DataFrame:
+          label: str = LABEL, id_col: str = ID, minority: int = 1,
+          neighbours: DataFrame | None = None) -> DataFrame:
     """Adds int(M x ratio - m) synthetic minority rows, each on the segment
     from a random minority parent to one of its k nearest minority rows.
-    Needs more than k minority rows.  Input rows are kept unchanged."""
+    Needs more than k minority rows.  Input rows are kept unchanged.
+
+    ``neighbours`` are those of ``minority_neighbours``, if the caller has
+    them."""
     real = materialize(_tag_real(df, cols, label, id_col))
     counts = class_counts(real, LABEL)
     m = counts.get(minority, 0)
@@ -111,7 +115,7 @@ def smote(df: DataFrame, cols: Sequence[str], ratio: float = 1.0, k: int = 5, se
     if n_new <= 0:
         return real
     mino = real.filter(F.col(LABEL) == minority)
-    nbrs = minority_neighbours(mino, cols, k, seed)
+    nbrs = neighbours if neighbours is not None else minority_neighbours(mino, cols, k, seed)
     # Dense positions 1..m of the minority rows (seeded order), to map a
     # random draw to a parent.
     pos = rank_within_class(mino.select("pid", LABEL), seed, "position", LABEL, "pid", m) \
@@ -144,10 +148,13 @@ def spread_counts(df: DataFrame, key: str, count: str) -> DataFrame:
 
 
 def adasyn(df: DataFrame, cols: Sequence[str], k: int = 5, seed: int = 42, label: str = LABEL,
-           id_col: str = ID, minority: int = 1) -> DataFrame:
+           id_col: str = ID, minority: int = 1, neighbours: DataFrame | None = None) -> DataFrame:
     """Adaptive synthetic oversampling: minority row i gets
     rint(r_i / sum r x (M - m)) synthetic rows, r_i the majority share of its
-    k nearest rows of either class.  Raises when sum r = 0."""
+    k nearest rows of either class.  Raises when sum r = 0.
+
+    Only majority rows nearer than the k-th minority neighbour can be among
+    the k nearest, so just those are searched."""
     real = materialize(_tag_real(df, cols, label, id_col))
     counts = class_counts(real, LABEL)
     m = counts.get(minority, 0)
@@ -155,19 +162,21 @@ def adasyn(df: DataFrame, cols: Sequence[str], k: int = 5, seed: int = 42, label
     if m <= k:
         raise SamplerError(f"ADASYN needs more than {k} minority rows, found {m}")
     mino = real.filter(F.col(LABEL) == minority)
-    everyone = materialize(with_vector(real, cols, "pid"))
-    mino_vec = everyone.join(mino.select("pid"), "pid", "left_semi")
-    nn_all = knn_join(mino_vec.withColumnRenamed("pid", "qid"), everyone, k, exclude_self=True, seed=seed)
-    labels = real.select(F.col("pid").alias("_p"), F.col(LABEL).alias("_y"))
-    r = (nn_all.join(labels, nn_all["pid"] == labels["_p"])
-         .groupBy("qid").agg((F.sum((F.col("_y") != minority).cast("double")) / F.count("*")).alias("r")))
+    nbrs = neighbours if neighbours is not None else minority_neighbours(mino, cols, k, seed)
+    last = nbrs.filter(F.col("rank") == k).select("qid", F.col("distance").alias("within"))
+    asked = with_vector(mino, cols, "pid", "qid").join(last, "qid")
+    others = knn_join(asked, with_vector(real.filter(F.col(LABEL) != minority), cols, "pid"), k, seed=seed)
+    near = (nbrs.select("qid", "pid", "distance", F.lit(0.0).alias("other"))
+            .unionByName(others.select("qid", "pid", "distance", F.lit(1.0).alias("other"))))
+    order = Window.partitionBy("qid").orderBy("distance", "pid")
+    r = (near.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+         .groupBy("qid").agg(F.avg("other").alias("r")))
     total_r = r.agg(F.sum("r")).first()[0] or 0.0
     if total_r == 0:
         raise SamplerError("ADASYN: no minority row has a majority neighbour")
     g = r.select(F.col("qid").alias("parent"),
                  F.bround(F.col("r") / F.lit(total_r) * F.lit(float(big - m)), 0).cast("long").alias("g"))
     rows = spread_counts(g, "parent", "g")
-    nbrs = minority_neighbours(mino, cols, k, seed)
     synth = _synthetic(mino, nbrs, rows, mino, cols, seed, minority)
     return real.unionByName(synth)
 
@@ -177,74 +186,118 @@ def _among(points: DataFrame, rows: DataFrame) -> DataFrame:
     return points.join(rows.select("pid"), "pid", "left_semi")
 
 
-def _nearest_other(rows: DataFrame, points: DataFrame, k: int, seed: int,
-                   probes: float | None = None) -> DataFrame:
-    """k nearest other points (qid, rank, pid, distance) of each of ``rows``."""
-    return knn_join(rows.withColumnRenamed("pid", "qid"), points, k, exclude_self=True, seed=seed,
-                    probes=probes)
+def _nearest(rows: DataFrame, within: DataFrame, points: DataFrame, k: int, seed: int) -> DataFrame:
+    """k nearest other points (qid, rank, pid, distance) of the rows (pid, vec)
+    that ``within`` (pid, within) gives a bound for."""
+    asked = rows.join(within, "pid").select(F.col("pid").alias("qid"), "vec", "within")
+    return knn_join(asked, points, k, exclude_self=True, seed=seed)
+
+
+def synthetic_bounds(rows: DataFrame, neighbours: DataFrame, k: int, seed: int) -> DataFrame:
+    """(pid, within) for the minority rows after SMOTE: a distance within which
+    each has k other minority rows, without a search.
+
+    A synthetic row lies between its parent and one of the parent's neighbours,
+    and is no further from the parent's other neighbours than the way by the
+    parent.  ``neighbours`` are those that SMOTE used, at least ``k`` each."""
+    lists = neighbours.groupBy("qid").agg(F.sort_array(F.collect_list("distance")).alias("all"))
+    real = lists.select(F.col("qid").alias("pid"), F.get("all", F.lit(k - 1)).alias("within"))
+    apart = neighbours.select(F.col("qid").alias("parent_id"), F.col("pid").alias("neighbour_id"),
+                              F.col("distance").alias("apart"), "rank")
+    u = uniform(seed, "gap", F.col("pid") - SYNTHETIC_BASE)
+    way = u * F.col("apart")
+    others = F.filter("all", lambda x, i: i != F.col("rank") - 1)
+    known = F.sort_array(F.concat(F.array(way, (1 - u) * F.col("apart")), F.transform(others, lambda x: x + way)))
+    made = (rows.filter("is_synthetic").select("pid", "parent_id", "neighbour_id")
+            .join(apart, ["parent_id", "neighbour_id"])
+            .join(lists.withColumnRenamed("qid", "parent_id"), "parent_id")
+            # The margin covers the rounding of the interpolated features.
+            .select("pid", (F.get(known, F.lit(k - 1)) * (1 + 1e-9) + 1e-9).alias("within")))
+    return real.unionByName(made)
 
 
 def tomek_links(df: DataFrame, cols: Sequence[str], remove: str = "majority", seed: int = 42,
-                minority: int = 1) -> DataFrame:
+                minority: int = 1, bounds: DataFrame | None = None) -> DataFrame:
     """Drops members of Tomek links: opposite-class pairs that are each
     other's nearest row.  ``remove`` 'majority' drops the non-minority
     member, 'all' drops both.  ``df`` carries ``pid`` and the label.
 
-    Every link has a minority row, so only the nearest rows of the minority
-    are searched, and then the nearest rows of those."""
+    Every link has a minority row whose nearest majority row is nearer than any
+    other minority row.  ``bounds`` (pid, within) tells how near those are at
+    least; without it they are looked for in the row's own cell.  Just the pairs
+    found are then checked against all rows."""
     points = materialize(with_vector(df, cols, "pid"))
-    is_minority = F.col(LABEL) == minority
-    nearest = _nearest_other(_among(points, df.filter(is_minority)), points, 1, seed)
-    pairs = materialize(nearest.select("pid", F.col("qid").alias("minority_pid"))
-                        .join(df.filter(~is_minority).select("pid"), "pid", "left_semi"))
-    back = _nearest_other(_among(points, pairs), points, 1, seed)
-    links = pairs.join(back.select(F.col("qid").alias("pid"), F.col("pid").alias("minority_pid")),
-                       ["pid", "minority_pid"], "left_semi")
-    drop = links.select("pid")
+    rare = materialize(_among(points, df.filter(F.col(LABEL) == minority)))
+    usual = points.join(rare.select("pid"), "pid", "left_anti")
+    bounds = bounds if bounds is not None else own_bounds(rare, 1, seed)
+    pairs = materialize(_nearest(rare, bounds, usual, 1, seed).select(F.col("qid").alias("a"), F.col("pid").alias("b"), "distance"))
+    ends = pairs.select(F.col("a").alias("pid"), "distance").union(pairs.select(F.col("b").alias("pid"), "distance"))
+    nearest = materialize(_nearest(points, ends.groupBy("pid").agg(F.max("distance").alias("within")), points, 1, seed)
+                          .select("qid", "pid"))
+    links = (pairs.join(nearest.toDF("a", "b"), ["a", "b"], "left_semi")
+             .join(nearest.toDF("b", "a"), ["a", "b"], "left_semi"))
+    drop = links.select(F.col("b").alias("pid"))
     if remove != "majority":
-        drop = drop.union(links.select("minority_pid"))
+        drop = drop.union(links.select("a"))
     return df.join(drop, "pid", "left_anti")
 
 
 def edited_nearest_neighbours(df: DataFrame, cols: Sequence[str], k: int = 3, remove: str = "majority",
-                              seed: int = 42, minority: int = 1) -> DataFrame:
+                              seed: int = 42, minority: int = 1, bounds: DataFrame | None = None) -> DataFrame:
     """Drops a row (of the majority class, or of any class with
     ``remove='all'``) unless all of its k nearest other rows share its class.
 
-    A majority row stays once k rows are known to be nearer than its nearest
-    minority row.  Most rows have them in their own cell; the others are
-    searched among all rows."""
+    A row is safe if k rows of its class are nearer than the nearest of the
+    other.  So the other class is searched only as far as the k-th row of the
+    own class, and what it finds there is the furthest that the last search, for
+    the k nearest of all rows, has to go.  ``bounds`` (pid, within) gives the
+    distance to the k-th row of the own class, or more, for minority rows; for
+    others it is looked for in the row's own cell."""
     points = materialize(with_vector(df, cols, "pid"))
-    targets = points
-    if remove != "all":
-        majority = _among(points, df.filter(F.col(LABEL) != minority))
-        rare = _among(points, df.filter(F.col(LABEL) == minority))
-        danger = _nearest_other(majority, rare, 1, seed).select("qid", F.col("distance").alias("danger"))
-        reach = _nearest_other(majority, points, k, seed, probes=1).filter(F.col("rank") == k)
-        safe = (reach.select("qid", "distance").join(danger, "qid", "left")
-                .filter(F.col("danger").isNull() | (F.col("distance") < F.col("danger"))))
-        targets = materialize(majority.join(safe.select(F.col("qid").alias("pid")), "pid", "left_anti"))
-    nn = _nearest_other(targets, points, k, seed).select("qid", "pid")
-    lab = df.select(F.col("pid").alias("_p"), F.col(LABEL).alias("_y"))
-    j = nn.join(lab.withColumnsRenamed({"_p": "qid", "_y": "y_q"}), "qid") \
-        .join(lab.withColumnsRenamed({"_p": "pid", "_y": "y_p"}), "pid")
-    bad = j.groupBy("qid").agg(F.bool_and(F.col("y_q") == F.col("y_p")).alias("_same")) \
-        .filter(~F.col("_same")).select(F.col("qid").alias("pid"))
+    rare = materialize(_among(points, df.filter(F.col(LABEL) == minority)))
+    usual = materialize(points.join(rare.select("pid"), "pid", "left_anti"))
+    danger = _nearest(usual, own_bounds(usual, k, seed), rare, 1, seed)
+    if remove == "all":
+        bounds = bounds if bounds is not None else own_bounds(rare, k, seed)
+        danger = danger.unionByName(_nearest(rare, bounds, usual, 1, seed))
+    danger = materialize(danger.select("qid", F.col("distance").alias("within")))
+    near = _nearest(points, danger.withColumnRenamed("qid", "pid"), points, k, seed)
+    label = df.select("pid", F.col(LABEL).alias("y"))
+    bad = (near.select("qid", "pid").join(label, "pid")
+           .join(label.select(F.col("pid").alias("qid"), F.col("y").alias("own")), "qid")
+           .where("y <> own").select(F.col("qid").alias("pid")))
     return df.join(bad, "pid", "left_anti")
 
 
+def _balanced(df: DataFrame, cols: Sequence[str], k: int, seed: int, label: str, id_col: str,
+              neighbours: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """``df`` after SMOTE to balance, and the bounds of its minority rows for
+    their k-th neighbour."""
+    if neighbours is None:
+        neighbours = materialize(fraud_neighbours(df, cols, 5, seed, label, id_col))
+    rows = materialize(smote(df, cols, 1.0, 5, seed, label, id_col, neighbours=neighbours))
+    return rows, materialize(synthetic_bounds(rows, neighbours, k, seed))
+
+
+def fraud_neighbours(df: DataFrame, cols: Sequence[str], k: int = 5, seed: int = 42, label: str = LABEL,
+                     id_col: str = ID, minority: int = 1) -> DataFrame:
+    """``minority_neighbours`` of a table of real rows; the oversamplers of the
+    same rows can share them."""
+    return minority_neighbours(_tag_real(df.filter(F.col(label) == minority), cols, label, id_col), cols, k, seed)
+
+
 def smote_enn(df: DataFrame, cols: Sequence[str], seed: int = 42, label: str = LABEL,
-              id_col: str = ID) -> DataFrame:
+              id_col: str = ID, neighbours: DataFrame | None = None) -> DataFrame:
     """SMOTE to balance, then edited nearest neighbours on both classes."""
-    s = materialize(smote(df, cols, 1.0, 5, seed, label, id_col))
-    return edited_nearest_neighbours(s, cols, 3, "all", seed)
+    rows, bounds = _balanced(df, cols, 3, seed, label, id_col, neighbours)
+    return edited_nearest_neighbours(rows, cols, 3, "all", seed, bounds=bounds)
 
 
 def smote_tomek(df: DataFrame, cols: Sequence[str], seed: int = 42, label: str = LABEL,
-                id_col: str = ID) -> DataFrame:
+                id_col: str = ID, neighbours: DataFrame | None = None) -> DataFrame:
     """SMOTE to balance, then drop both members of every Tomek link."""
-    s = materialize(smote(df, cols, 1.0, 5, seed, label, id_col))
-    return tomek_links(s, cols, "all", seed)
+    rows, bounds = _balanced(df, cols, 1, seed, label, id_col, neighbours)
+    return tomek_links(rows, cols, "all", seed, bounds=bounds)
 
 
 def rebalance(df: DataFrame, cols: Sequence[str], seed: int = 42, label: str = LABEL,

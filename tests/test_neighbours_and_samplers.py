@@ -46,12 +46,13 @@ def test_exact_knn_matches_brute_force(spark, points, group, monkeypatch):
     assert {q: [got[q][j] for j in range(1, 6)] for q in got} == want
 
 
-def test_approximate_knn_recall(spark, points):
+def test_approximate_knn_recall(spark, points, monkeypatch):
+    monkeypatch.setattr(neighbours, "CHUNK", 20)
     x, ids = points
     df = spark.createDataFrame([(int(i), [float(v) for v in row]) for i, row in zip(ids, x)],
                                "pid long, vec array<double>")
     got = {}
-    for r in knn_join(df.withColumnRenamed("pid", "qid"), df, 5, probes=4).collect():
+    for r in knn_join(df.withColumnRenamed("pid", "qid"), df, 5, reach=0.5).collect():
         got.setdefault(r.qid, set()).add(r.pid)
         assert r.qid != r.pid
     want = brute_knn(x, ids, 5)
@@ -140,6 +141,37 @@ def test_cleaners_match_brute_force(spark):
             assert {r.pid for r in cleaner(df, COLS, remove=remove).collect()} == want
 
 
+@pytest.mark.parametrize("group", [2048, 60])
+def test_oversampling_with_cleaning_matches_brute_force(spark, group, monkeypatch):
+    monkeypatch.setattr(neighbours, "CHUNK", group)
+    monkeypatch.setattr(neighbours, "BLOCK", group)
+    rng = np.random.default_rng(5)
+    x, y = rng.normal(size=(200, 3)), (np.arange(200) % 8 == 0).astype(int)
+    x[y == 1] += 0.7
+    df = spark.createDataFrame([(i, int(c), *[float(v) for v in row]) for i, (c, row) in enumerate(zip(y, x))],
+                               "txn_id long, Class int, a double, b double, c double")
+    before = sorted((r.pid, r.Class, r.a, r.b, r.c) for r in resample.smote(df, COLS).collect())
+    ids, label = [r[0] for r in before], {r[0]: r[1] for r in before}
+    near = brute_knn(np.array([r[2:] for r in before]), ids, 3)
+    mixed = {i for i in ids if any(label[j] != label[i] for j in near[i])}
+    linked = {i for i in ids if near[near[i][0]][0] == i and label[i] != label[near[i][0]]}
+    assert mixed and linked
+    assert {r.pid for r in resample.smote_enn(df, COLS).collect()} == set(ids) - mixed
+    assert {r.pid for r in resample.smote_tomek(df, COLS).collect()} == set(ids) - linked
+
+
+def test_full_distances_grow_slower_than_the_points():
+    rng = np.random.default_rng(2)
+    taken = []
+    for n in (1000, 10_000):
+        p = rng.normal(size=(n, 30)) * np.linspace(2, 0.3, 30)
+        q = p[:100]
+        axes, leading = neighbours.principal_axes(p)
+        within = np.sort(np.sqrt(((q[:, None] - p) ** 2).sum(-1)), axis=1)[:, 5]
+        taken.append(neighbours.closest(q, p, np.arange(n), 6, within, axes, leading)[3] / len(q))
+    assert taken[1] < 5 * taken[0] and taken[1] < 0.02 * 10_000
+
+
 def test_cleaners_without_minority_rows(labelled):
     normal = labelled.filter("Class = 0").withColumn("pid", F.col("txn_id"))
     assert resample.tomek_links(normal, COLS).count() == 380

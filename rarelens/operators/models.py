@@ -9,8 +9,9 @@ decision threshold is saved next to it.
 from __future__ import annotations
 
 import json
+import logging
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
@@ -21,7 +22,9 @@ from pyspark.sql import functions as F
 
 from rarelens.functions.columns import LABEL
 from rarelens.operators.prepare import balanced_weights, scaling_stats
-from rarelens.session import path_exists
+from rarelens.session import folders, path_exists
+
+log = logging.getLogger(__name__)
 
 # Spark trees stop at depth 30.
 MAX_DEPTH = 30
@@ -144,34 +147,74 @@ def importances(model: PipelineModel, spark: SparkSession) -> DataFrame:
 
 # ---------------------------------------------------------------- model store
 
-def save_model(model: PipelineModel, path: str, threshold: float, overwrite: bool = False) -> None:
-    """Saves the pipeline (with its feature order) and its threshold.
-    Refuses to replace an existing model unless ``overwrite``."""
-    writer = model.write()
-    if overwrite:
-        writer = writer.overwrite()
-    writer.save(path)
-    spark = SparkSession.getActiveSession()
-    meta = {"threshold": float(threshold), "features": feature_names(model)}
-    spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode(
-        "overwrite").text(os.path.join(path, "decision"))
+def save_model(model: PipelineModel, path: str, threshold: float, **notes: object) -> None:
+    """Saves the pipeline (with its feature order), its threshold and
+    ``notes``.  Refuses to replace what is there.
+
+    The decision file is written last: without it the save is incomplete."""
+    model.save(path)
+    meta = {"threshold": float(threshold), "features": feature_names(model), **notes}
+    SparkSession.getActiveSession().createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.text(
+        os.path.join(path, "decision"))
 
 
 def load_model(spark: SparkSession, path: str) -> tuple[PipelineModel, dict]:
-    """The saved pipeline and its metadata (threshold, features)."""
-    model = PipelineModel.load(path)
+    """The saved pipeline and its metadata (threshold, features, notes)."""
     meta = json.loads(spark.read.text(os.path.join(path, "decision")).first()[0])
-    return model, meta
+    return PipelineModel.load(path), meta
+
+
+class NoModel(RuntimeError):
+    """A model store holds no version that loads."""
+
+
+def version_path(store: str, version: int) -> str:
+    return os.path.join(store, f"version={version:06d}")
+
+
+def versions(spark: SparkSession, store: str) -> list[int]:
+    """The versions whose save has begun, newest first."""
+    return sorted((int(name.removeprefix("version=")) for name in folders(spark, store)
+                   if name.startswith("version=")), reverse=True)
+
+
+def save_version(spark: SparkSession, model: PipelineModel, store: str, threshold: float, **notes: object) -> int:
+    """Saves a new version beside the earlier ones, which are never touched,
+    and returns its number."""
+    version = max(versions(spark, store), default=0) + 1
+    save_model(model, version_path(store, version), threshold, version=version, **notes)
+    return version
+
+
+def newest_version(spark: SparkSession, store: str) -> int | None:
+    """The newest version that was saved in full."""
+    return next((v for v in versions(spark, store)
+                 if path_exists(spark, os.path.join(version_path(store, v), "decision", "_SUCCESS"))), None)
+
+
+def load_newest(spark: SparkSession, store: str) -> tuple[PipelineModel, dict]:
+    """The newest version that loads, with its metadata.
+
+    Versions that fail to load, such as one whose save broke off, are logged
+    and listed with the reason under ``failed``.  Raises ``NoModel`` if none
+    loads."""
+    failed: dict[int, str] = {}
+    for version in versions(spark, store):
+        try:
+            model, meta = load_model(spark, version_path(store, version))
+            return model, {**meta, "failed": failed}
+        except Exception as error:  # a damaged file can fail in many ways
+            failed[version] = (str(error).splitlines() or [type(error).__name__])[0]
+            log.warning("version %d in %s does not load: %s", version, store, failed[version])
+    raise NoModel(f"no version in {store} loads ({len(failed)} tried)")
 
 
-def load_or_train(spark: SparkSession, path: str, train, threshold: float = 0.5
+def load_or_train(spark: SparkSession, store: str, train: Callable[[], PipelineModel], threshold: float = 0.5
                   ) -> tuple[PipelineModel, dict, str]:
-    """Returns (model, metadata, 'loaded' or 'trained'): the saved model at
-    ``path``, or ``train()`` saved there first if there is none.
-
-    The decision file is written last, so without it nothing was saved in
-    full.  A model that is there but cannot be read raises and stays."""
-    if path_exists(spark, os.path.join(path, "decision", "_SUCCESS")):
-        return *load_model(spark, path), "loaded"
-    save_model(train(), path, threshold, overwrite=True)
-    return *load_model(spark, path), "trained"
+    """Returns (model, metadata, 'loaded' or 'trained'): the newest version in
+    the store that loads, or ``train()`` saved there first if none does."""
+    try:
+        return *load_newest(spark, store), "loaded"
+    except NoModel:
+        save_version(spark, train(), store, threshold)
+    return *load_newest(spark, store), "trained"

@@ -566,9 +566,7 @@ def high_value_disparity(spark: SparkSession, data_dir: str, q: float = 0.9) ->
     """Actual fraud rate above the 90th amount percentile against the rest;
     no row when nothing lies above it."""
     from rarelens.operators.profile import exact_quantiles
-    txn = inputs.distinct_transactions(
-        tables.card_txns(spark, data_dir).filter(
-            F.col(LABEL).isNotNull() & F.col("Amount").isNotNull()), [LABEL, "Amount"])
+    txn = inputs.labelled_transactions(tables.card_txns(spark, data_dir), ["Amount"]).filter("Amount is not null")
     qs = exact_quantiles(txn.select(F.lit("Amount").alias("feature"),
                                     F.col("Amount").alias("value")), ["feature"], [q])
     j = txn.crossJoin(F.broadcast(qs.select(F.col("value").alias("q"))))

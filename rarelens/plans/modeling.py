@@ -81,26 +81,41 @@ def production_forest(spark: SparkSession, data_dir: str):
     return models.fit_forest(split.filter(F.col("split") == "train"), FEATURES, 100, 10, 1, True, SEED)
 
 
-def production_model(spark: SparkSession, data_dir: str):
-    """(model, metadata, source): the saved production forest, trained and
-    saved first when none loads."""
-    path = work_path(spark, "models", dir_key(data_dir), "production")
-    return models.load_or_train(spark, path, lambda: production_forest(spark, data_dir), 0.5)
+def model_store(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The store of the models kept for one purpose: ``forest`` (that of
+    ``train_forest``, which scoring serves), ``promoted`` (by training runs),
+    ``retrained`` (on a newer delivery) and ``baseline``."""
+    return work_path(spark, "models", dir_key(data_dir), name)
+
+
+def served_forest(spark: SparkSession, data_dir: str):
+    """(model, metadata, source): the newest forest of ``train_forest``, trained
+    and saved first when none loads."""
+    return models.load_or_train(spark, model_store(spark, data_dir, "forest"),
+                                lambda: production_forest(spark, data_dir), 0.5)
+
+
+def promoted_model(spark: SparkSession, data_dir: str):
+    """(model, metadata) that the latest promoted training run saved; the served
+    forest if no run was promoted."""
+    try:
+        return models.load_newest(spark, model_store(spark, data_dir, "promoted"))
+    except models.NoModel:
+        return served_forest(spark, data_dir)[:2]
 
 
 def train_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balanced random forest on the training part; holdout metrics."""
     split = split_rows(spark, data_dir)
     model = models.fit_forest(split.filter(F.col("split") == "train"), FEATURES, 100, 10, 1, True, SEED)
-    models.save_model(model, work_path(spark, "models", dir_key(data_dir), "forest"), 0.5, overwrite=True)
+    models.save_version(spark, model, model_store(spark, data_dir, "forest"), 0.5)
     scored = models.fraud_probability(model, split.filter(F.col("split") == "test"))
     return holdout_metrics(scored)
 
 
 def saved_forest(spark: SparkSession, data_dir: str):
     """The forest that ``train_forest`` saved, trained first if there is none."""
-    path = work_path(spark, "models", dir_key(data_dir), "forest")
-    return models.load_or_train(spark, path, lambda: production_forest(spark, data_dir), 0.5)[0]
+    return served_forest(spark, data_dir)[0]
 
 
 def train_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,9 +143,8 @@ def train_boosted_presets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_importance(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """Top features of the production forest by impurity importance."""
-    model, _, _ = production_model(spark, data_dir)
-    imp = models.importances(model, spark)
+    """Top features of the forest of ``train_forest`` by impurity importance."""
+    imp = models.importances(saved_forest(spark, data_dir), spark)
     w = Window.partitionBy().orderBy(F.col("importance").desc(), "pos")
     return imp.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k).select(
         "rank", "feature", "importance")

@@ -224,7 +224,7 @@ def drift_reference_sample(spark: SparkSession, data_dir: str, n: int = 1000) ->
     card = tables.card_txns(spark, data_dir)
     # The ids are drawn first, so that only the sample's rows are read in full.
     ids = prepare.reference_sample(card.select(ID).distinct(), n, SEED)
-    sample = inputs.first_arrivals(card.join(F.broadcast(ids), ID, "left_semi"))
+    sample = inputs.distinct_transactions(card.join(F.broadcast(ids), ID, "left_semi"))
     path = work_path(spark, "drift_reference", dir_key(data_dir))
     sample.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

@@ -28,7 +28,7 @@ def head_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     The ids are found first, so that only their rows are read in full."""
     card = _card(spark, data_dir)
     ids = frames.head_rows(card.select(ID).distinct(), n)
-    return inputs.first_arrivals(card.join(F.broadcast(ids), ID, "left_semi"))
+    return inputs.distinct_transactions(card.join(F.broadcast(ids), ID, "left_semi"))
 
 
 HEAD_ROWS_SQL = """
@@ -272,8 +272,7 @@ CORRELATION_MATRIX_SQL = _corr_fix(_corr_pairs_sql(_ALL_PAIRS, "card_txns"))
 
 def amount_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean amount per class (null class its own group) and overall."""
-    txn = inputs.distinct_transactions(
-        _card(spark, data_dir).filter(F.col("Amount").isNotNull()), [LABEL, "Amount"])
+    txn = inputs.distinct_transactions(_card(spark, data_dir), [LABEL, "Amount"]).filter("Amount is not null")
     out = txn.rollup(LABEL).agg(F.avg("Amount").alias("mean_amount"),
                                 F.count("*").alias("n"), F.grouping_id().alias("_g"))
     return out.select(LABEL, (F.col("_g") == 1).alias("overall"), "mean_amount", "n")
@@ -389,9 +388,7 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str,
                             accuracy: int = 10000) -> DataFrame:
     """Approximate amount percentiles per class from a bounded-memory sketch
     (rank error at most n / accuracy); n is exact."""
-    txn = inputs.distinct_transactions(
-        _card(spark, data_dir).filter(F.col(LABEL).isNotNull() & F.col("Amount").isNotNull()),
-        [LABEL, "Amount"])
+    txn = inputs.labelled_transactions(_card(spark, data_dir), ["Amount"]).filter("Amount is not null")
     q = txn.groupBy(LABEL).agg(
         F.count("*").alias("n"),
         F.percentile_approx("Amount", list(probs), accuracy).alias("_q"))

@@ -1,9 +1,10 @@
 """Scoring jobs: decision rules on the score log, and batch scoring of
 transactions and scoring requests with the production model.
 
-The production model is the balanced forest of ``train_forest``, kept in
-the shared work folder; a job loads it and trains and saves it only when
-none loads.  Scoring is one narrow stage (parse, align, transform) with no
+Scoring serves the balanced forest of ``train_forest``, kept in a model store
+in the shared work folder; a job loads the newest version that loads and trains
+and saves one only when none does.  A newer delivery is scored by the model that
+the latest training run promoted.  Scoring is one narrow stage (parse, align, transform) with no
 shuffle; each row's result depends on that row alone.
 """
 
@@ -11,6 +12,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -112,37 +114,55 @@ def decision_columns(scored: DataFrame, prob: str = "fraud_probability") -> Data
 def score_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct transaction scored by the production model; missing
     features count as 0.0."""
-    model, _, _ = modeling.production_model(spark, data_dir)
+    model, _, _ = modeling.served_forest(spark, data_dir)
     txn = inputs.distinct_transactions(tables.card_txns(spark, data_dir), FEATURES)
     filled = txn.select(ID, *[F.coalesce(clean(c), F.lit(0.0)).alias(c) for c in FEATURES])
     scored = decision_columns(models.fraud_probability(model, filled, "fraud_probability"))
     return scored.select(ID, "prediction", "fraud_probability", "normal_probability", "is_fraud")
 
 
+def fit_baseline(spark: SparkSession, data_dir: str, before: str) -> PipelineModel:
+    """The baseline model, which carries its scaling, fitted on the complete
+    transactions with ``ts`` before a time."""
+    fit = materialize(inputs.complete_transactions(
+        tables.card_txns(spark, data_dir).where(F.col("ts") < utc_timestamp(before))))
+    if fit.select(LABEL).distinct().count() < 2:
+        raise quality.InvalidInput("fitting needs transactions of both classes")
+    return models.fit_scaled_logistic(fit, FEATURES)
+
+
+def score_from(spark: SparkSession, data_dir: str, since: str, model: PipelineModel) -> DataFrame:
+    """Every transaction with ``ts`` from a time on, labelled or not, scored by
+    a baseline model; missing features count as 0.0."""
+    later = tables.card_txns(spark, data_dir).where(F.col("ts") >= utc_timestamp(since))
+    filled = inputs.distinct_transactions(later, [*FEATURES, LABEL]).select(
+        ID, LABEL, *[F.coalesce(clean(c), F.lit(0.0)).alias(c) for c in FEATURES])
+    return decision_columns(models.fraud_probability(model, filled, "fraud_probability"))
+
+
 def out_of_time_scores(spark: SparkSession, data_dir: str, cut: str = CURRENT_FROM) -> DataFrame:
     """The baseline model fitted on the transactions before ``cut`` and tried
-    on all later ones, labelled or not; missing features count as 0.0.
+    on all later ones.  It is saved with its scaling and scores as loaded."""
+    store = modeling.model_store(spark, data_dir, "baseline")
+    version = models.save_version(spark, fit_baseline(spark, data_dir, cut), store, 0.5)
+    model, _ = models.load_model(spark, models.version_path(store, version))
+    return score_from(spark, data_dir, cut, model).select(ID, LABEL, "fraud_probability", "prediction")
 
-    The model is saved with its scaling and scores as loaded from there."""
-    card = tables.card_txns(spark, data_dir)
-    later = F.col("ts") >= utc_timestamp(cut)
-    fit = materialize(inputs.complete_transactions(card.where(~later)))
-    if fit.select(LABEL).distinct().count() < 2:
-        raise quality.InvalidInput("fitting needs transactions of both classes")
-    path = work_path(spark, "models", dir_key(data_dir), "baseline")
-    models.save_model(models.fit_scaled_logistic(fit, FEATURES), path, 0.5, overwrite=True)
-    model, _ = models.load_model(spark, path)
-    rows = inputs.distinct_transactions(card.where(later), [*FEATURES, LABEL])
-    filled = rows.select(ID, LABEL, *[F.coalesce(clean(c), F.lit(0.0)).alias(c) for c in FEATURES])
-    return decision_columns(models.fraud_probability(model, filled, "fraud_probability")).select(
-        ID, LABEL, "fraud_probability", "prediction")
+
+def score_with_newest(spark: SparkSession, data_dir: str, store: str, since: str) -> DataFrame:
+    """Transactions from a time on, scored by the newest version in a model
+    store that loads, with its number.  Versions that do not load are logged;
+    the job fails if none does."""
+    model, meta = models.load_newest(spark, store)
+    return score_from(spark, data_dir, since, model).select(
+        ID, F.lit(int(meta["version"])).alias("model_version"), "fraud_probability", "prediction")
 
 
 def score_new_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every transaction of the newer delivery scored by the production model
+    """Every transaction of the newer delivery scored by the last promoted model
     at the threshold saved with it.  An amount that is no number is an error;
     other missing features, and those the delivery lacks, count as 0.0."""
-    model, meta, _ = modeling.production_model(spark, data_dir)
+    model, meta = modeling.promoted_model(spark, data_dir)
     rows = inputs.distinct_transactions(tables.incoming_txns(spark, data_dir))
     rows = rows.withColumn("Amount", quality.parse_amount(F.col("Amount")))
     known = [F.coalesce(clean(c), F.lit(0.0)).alias(c) if c in rows.columns else F.lit(0.0).alias(c)
@@ -172,7 +192,7 @@ def score_requests_with(model, parsed: DataFrame) -> DataFrame:
 def score_api_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """API scoring requests scored by the production model; malformed or
     empty requests carry their error and go to a reject table too."""
-    model, _, _ = modeling.production_model(spark, data_dir)
+    model, _, _ = modeling.served_forest(spark, data_dir)
     out = score_requests_with(model, request_jobs.api_requests(spark, data_dir))
     base = work_path(spark, "scored_requests", dir_key(data_dir))
     written = out.withColumn("status", F.when(F.col("error").isNull(), "scored").otherwise("rejected"))
@@ -184,7 +204,7 @@ def score_api_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_form_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Web-form requests: field errors, the large-amount rule, else the
     production model on Time and Amount with V1-V28 at 0.0."""
-    model, _, _ = modeling.production_model(spark, data_dir)
+    model, _, _ = modeling.served_forest(spark, data_dir)
     forms = request_jobs.form_requests(spark, data_dir)
     err = (F.when(F.col("time_error").isNotNull(), F.concat(F.lit("Time: "), F.col("time_error")))
            .when(F.col("amount_error").isNotNull(), F.concat(F.lit("Amount: "), F.col("amount_error"))))
@@ -209,8 +229,8 @@ def score_form_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_or_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loads the saved production model, training and saving it when none
     loads; reports where it came from, its features and threshold."""
-    model, meta, source = modeling.production_model(spark, data_dir)
-    path = work_path(spark, "models", dir_key(data_dir), "production")
+    model, meta, source = modeling.served_forest(spark, data_dir)
+    path = models.version_path(modeling.model_store(spark, data_dir, "forest"), meta["version"])
     forest = model.stages[-1]
     return spark.createDataFrame(
         [(path, source, meta["features"], float(meta["threshold"]), int(forest.getNumTrees))],

@@ -21,7 +21,7 @@ from rarelens.plans import modeling, preparation
 from rarelens.plans.modeling import READY_AUC, READY_RECALL
 from rarelens.plans.monitoring import MAIN_DATASET, latest_run
 from rarelens.plans.runs import append_run, training_history
-from rarelens.session import dir_key, materialize, work_path
+from rarelens.session import materialize
 from rarelens.sources import tables
 
 RUN_COLUMNS = ("run_id long, run_date timestamp, num_samples long, num_features int, fraud_rate double, "
@@ -48,12 +48,8 @@ def training_job(spark: SparkSession, data_dir: str) -> DataFrame:
         ready = (row["auc"] or 0) >= READY_AUC and (row["recall"] or 0) >= READY_RECALL
         row.update(ready=ready, status="promoted" if ready else "rejected")
         if ready:
-            # A model saved for this run id is never replaced.
-            path = work_path(spark, "models", dir_key(data_dir), f"run={run_id}")
-            models.save_model(model, path, threshold, overwrite=False)
-            # Scoring serves this copy.
-            models.save_model(model, work_path(spark, "models", dir_key(data_dir), "production"), threshold,
-                              overwrite=True)
+            models.save_version(spark, model, modeling.model_store(spark, data_dir, "promoted"), threshold,
+                                run_id=run_id)
     run_date = datetime.datetime.now(datetime.timezone.utc)
     out = spark.createDataFrame([(row["run_id"], run_date, row["num_samples"], row["num_features"],
                                   row["fraud_rate"], row["auc"], row["precision"], row["recall"],
@@ -68,7 +64,7 @@ def retrain_on_new_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The production forest fitted without and with the newer delivery, both
     tested on the same held-out rows of the old and the new transactions.
 
-    The retrained model becomes the production model only if it is ready."""
+    The retrained model is saved only if it is ready."""
     accepted = preparation.incoming_batch(spark, data_dir).where("status = 'accepted'")
     new = inputs.complete_transactions(accepted.select(
         ID, *[F.col(c).alias(c) for c in FEATURES if c != "V28"], F.lit(0.0).alias("V28"), LABEL))
@@ -84,7 +80,7 @@ def retrain_on_new_data(spark: SparkSession, data_dir: str) -> DataFrame:
         ready = F.coalesce((F.col("auc") >= READY_AUC) & (F.col("recall") >= READY_RECALL), F.lit(False))
         out = found.withColumn("ready", ready)
         if name == "retrained" and out.first().ready:
-            models.save_model(model, work_path(spark, "models", dir_key(data_dir), "production"), 0.5, overwrite=True)
+            models.save_version(spark, model, modeling.model_store(spark, data_dir, "retrained"), 0.5)
         size = train[name].agg(F.count("*").alias("train_rows"), F.count_if(F.col(LABEL) == 1).alias("train_frauds"))
         return size.crossJoin(out).select(F.lit(name).alias("model"), "train_rows", "train_frauds", *out.columns)
 

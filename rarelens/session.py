@@ -76,6 +76,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
 
 
+def folders(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders in ``path``, in any store that Spark writes to;
+    none if it does not exist."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not path_exists(spark, path):
+        return []
+    found = target.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(target)
+    return sorted(f.getPath().getName() for f in found if f.isDirectory())
+
+
 def materialize(df):
     """Cuts the lineage of ``df`` with a reliable checkpoint in the shared
     work folder.

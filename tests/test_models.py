@@ -5,8 +5,10 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 
-from rarelens.operators import metrics, models
+from rarelens.functions.columns import FEATURES
+from rarelens.operators import inputs, metrics, models
 
 COLS = ["a", "b"]
 
@@ -71,3 +73,35 @@ def test_load_or_train_trains_once(spark, planted, tmp_path):
     _, _, first = models.load_or_train(spark, path, train)
     _, _, second = models.load_or_train(spark, path, train)
     assert (first, second, len(calls)) == ("trained", "loaded", 1)
+
+
+def test_newest_complete_version_serves(spark, planted, tmp_path):
+    df, _, _ = planted
+    store = str(tmp_path / "store")
+    model = models.fit_scaled_logistic(df, COLS)
+    with pytest.raises(models.NoModel):
+        models.load_newest(spark, store)
+    assert [models.save_version(spark, model, store, t, run_id=7) for t in (0.1, 0.2)] == [1, 2]
+    # A save that broke off after its first stage.
+    PipelineModel(model.stages[:1]).save(models.version_path(store, 3))
+    _, meta = models.load_newest(spark, store)
+    assert (meta["version"], meta["threshold"], meta["run_id"], list(meta["failed"])) == (2, 0.2, 7, [3])
+    assert models.newest_version(spark, store) == 2
+    # The next save leaves the broken one alone; then damage all but the first.
+    assert models.save_version(spark, model, store, 0.4) == 4
+    for version in (2, 4):
+        for part in (tmp_path / "store" / f"version={version:06d}" / "metadata").glob("*part-*"):
+            part.write_text("damaged for the test")
+    _, meta = models.load_newest(spark, store)
+    assert meta["version"] == 1 and sorted(meta["failed"]) == [2, 3, 4]
+
+
+def test_first_copy_of_a_transaction_counts(spark):
+    # Made-up rows: 1 is labelled only in a later copy, 2 loses a feature in one.
+    row = {c: 1.0 for c in FEATURES}
+    rows = [(1, 10, {**row}, None), (1, 20, {**row}, 1), (2, 10, {**row}, 0), (2, 20, {**row, "V3": None}, 0),
+            (3, 20, {**row}, 1), (3, 10, {**row, "V3": None}, 1)]
+    card = spark.createDataFrame([(i, at, y, *[f[c] for c in FEATURES]) for i, at, f, y in rows],
+                                 "txn_id long, ingested_at long, Class int, " + ", ".join(f"`{c}` double" for c in FEATURES))
+    assert [r.txn_id for r in inputs.complete_transactions(card).collect()] == [2]
+    assert {r.txn_id for r in inputs.labelled_transactions(card).collect()} == {2, 3}

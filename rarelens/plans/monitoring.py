@@ -179,6 +179,18 @@ FROM m
 """
 
 
+def baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """auc, precision, recall and f1 of the latest training run that recorded
+    metrics, or else fixed ones; one row."""
+    last = latest_run(tables.training_runs(spark, data_dir), need="auc").select("auc", "precision", "recall", "f1")
+    fallback = spark.createDataFrame(
+        [(FALLBACK_BASELINE["auc"], FALLBACK_BASELINE["precision"], FALLBACK_BASELINE["recall"], None)],
+        "auc double, precision double, recall double, f1 double")
+    # The fallback applies only when no run recorded metrics.
+    no_run = last.agg(F.count("*").alias("_k")).filter(F.col("_k") == 0)
+    return last.unionByName(fallback.crossJoin(no_run).drop("_k"))
+
+
 def _decay(spark: SparkSession, data_dir: str, model: str = CHAMPION) -> DataFrame:
     card, scores = tables.card_txns(spark, data_dir), tables.model_scores(spark, data_dir)
     s = metrics.summarize(
@@ -186,15 +198,7 @@ def _decay(spark: SparkSession, data_dir: str, model: str = CHAMPION) -> DataFra
     auc = metrics.roc_auc(s).select(F.col("roc_auc").alias("auc"))
     m = metrics.binary_metrics(s).select("precision", "recall", "f1")
     cur = auc.crossJoin(m).unpivot([], ["auc", "precision", "recall", "f1"], "metric", "current")
-    runs = tables.training_runs(spark, data_dir)
-    last = latest_run(runs, need="auc").select("auc", "precision", "recall", "f1")
-    fallback = spark.createDataFrame(
-        [(FALLBACK_BASELINE["auc"], FALLBACK_BASELINE["precision"], FALLBACK_BASELINE["recall"], None)],
-        "auc double, precision double, recall double, f1 double")
-    # The fallback applies only when no run recorded metrics.
-    no_run = last.agg(F.count("*").alias("_k")).filter(F.col("_k") == 0)
-    chosen = last.unionByName(fallback.crossJoin(no_run).drop("_k"))
-    base = chosen.unpivot([], ["auc", "precision", "recall", "f1"], "metric", "baseline")
+    base = baseline_metrics(spark, data_dir).unpivot([], ["auc", "precision", "recall", "f1"], "metric", "baseline")
     return drift.performance_decay(cur, base)
 
 

@@ -23,6 +23,8 @@ from .words import ascii_words, count_words, run_hash, text_digest
 
 SPAN = 10
 GRAM = 8
+#: Words of a text that are handled beside each of its positions.
+BLOCK = 512
 
 
 def _hashed(df: DataFrame, text: str, *keep: Column) -> DataFrame:
@@ -32,12 +34,20 @@ def _hashed(df: DataFrame, text: str, *keep: Column) -> DataFrame:
                         F.transform("_w", lambda w: F.xxhash64(w)).alias("h"))
 
 
-def _starts(df: DataFrame, *keep: str) -> DataFrame:
-    """One row for each word position ``at``.  The word hashes ``h`` stay
-    beside it and never leave the task: what follows reads them in place.
-    (The outer form keeps Spark from computing ``h`` once more to leave out
-    texts without words; their single row has a null ``at``.)"""
-    return df.select(*keep, "h", F.posexplode_outer("h").alias("at", "_x"))
+def _starts(df: DataFrame, most: int, *keep: str) -> DataFrame:
+    """One row for each word position: ``base + at``.
+
+    A text is cut into blocks, so that a position carries ``BLOCK`` word hashes
+    at most, however long the text is.  The hashes ``h`` of a block go on for
+    ``most`` - 1 words, and runs of up to ``most`` words that begin in a block
+    are whole.  (The outer form keeps Spark from computing ``h`` once more to
+    leave out texts without words; their single row has a null ``at``.)"""
+    last = F.greatest(F.size("h") - 1, F.lit(0))
+    blocks = F.transform(F.sequence(F.lit(0), last, F.lit(BLOCK)), lambda base: F.struct(
+        base.alias("base"), F.slice("h", base + 1, F.lit(BLOCK + most - 1)).alias("h")))
+    cut = df.select(*keep, F.explode(blocks).alias("b")).select(*keep, "b.*")
+    return cut.select(*keep, "base", "h", F.posexplode_outer("h").alias("at", "_x")).where(
+        F.col("at").isNull() | (F.col("at") < BLOCK))
 
 
 def _fits(n: int) -> Column:
@@ -49,7 +59,7 @@ def _fingerprints(df: DataFrame, short: list[int], span: int, gram: int, *keep:
     runs of the lengths in ``short``."""
     h, at = F.col("h"), F.col("at")
     smallest = F.least(*[run_hash(h, at + F.lit(i), gram) for i in range(span - gram + 1)])
-    starts = _starts(df, *keep)
+    starts = _starts(df, span, *keep)
     if not short:
         return starts.where(_fits(span)).select(*keep, smallest.alias("fp"))
     found = [F.when(_fits(span), smallest), *[F.when(_fits(n), _short_key(n)) for n in short]]
@@ -66,7 +76,7 @@ def _windows(df: DataFrame, lengths: list[int], *keep: str) -> DataFrame:
     h, at = F.col("h"), F.col("at")
     runs = [F.when(_fits(n), F.struct(F.lit(n).alias("len"), run_hash(h, at, n).alias("w1"),
                                       run_hash(h, at, n, seed=-1).alias("w2"))) for n in lengths]
-    return (_starts(df, *keep).select(*keep, "at", F.explode(F.array_compact(F.array(*runs))).alias("r"))
+    return (_starts(df, max(lengths), *keep).select(*keep, (F.col("base") + at).alias("at"), F.explode(F.array_compact(F.array(*runs))).alias("r"))
             .select(*keep, "at", "r.*"))
 
 
@@ -91,7 +101,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text",
     item_runs = _windows(long_items, [span], "item")
     for n in short:
         exact = items.where(F.size("h") == n)
-        known = known.unionByName(_starts(exact).where(_fits(n)).select(_short_key(n).alias("fp")))
+        known = known.unionByName(_starts(exact, n).where(_fits(n)).select(_short_key(n).alias("fp")))
         item_runs = item_runs.unionByName(_windows(exact, [n], "item"))
 
     texts = docs.where(F.col(text).isNotNull())

@@ -7,10 +7,10 @@ the language; when the runner-up is almost as good, the text is rejected.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import pyarrow as pa
+import regex
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,11 +30,12 @@ UNKNOWN = "und"
 #: Short matches tell languages apart, so they are searched from three bytes on.
 _SETTINGS = {"window_log": 17, "chain_log": 16, "hash_log": 16, "search_log": 3, "min_match": 3,
              "target_length": 16, "strategy": zstandard.STRATEGY_GREEDY, "write_content_size": 0}
-_OTHER = re.compile(r"[\W\d_]+")
+#: Letters, with the marks that some scripts put on them.
+_WORDS = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 
 
 def _letters(text: str) -> str:
-    return _OTHER.sub(" ", text.lower()).strip()
+    return " ".join(_WORDS.findall(text.lower()))
 
 
 def language_samples(labelled: DataFrame, text: str = "text", lang: str = "lang",
@@ -43,10 +44,13 @@ def language_samples(labelled: DataFrame, text: str = "text", lang: str = "lang"
 
     Texts are dealt by hash into ``texts`` bins for each language, and the one
     with the smallest hash stands for its bin; the choice depends on the texts
-    alone.  Rows without text or label teach nothing."""
+    alone.  ``chars`` characters are taken from a place in the text that the hash
+    chooses, so openings count no more than the rest.  Rows without text or label
+    teach nothing."""
     key = F.xxhash64(F.col(text))
+    place = F.pmod(key, F.greatest(F.length(F.col(text)) - chars + 1, F.lit(1))).cast("int") + 1
     picked = (labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
-              .select(F.col(lang).alias("lang"), F.substring(F.col(text), 1, chars).alias("part"),
+              .select(F.col(lang).alias("lang"), F.substring(F.col(text), place, F.lit(chars)).alias("part"),
                       key.alias("key"), F.pmod(key, F.lit(texts)).alias("bin"))
               .groupBy("lang", "bin").agg(F.min(F.struct("key", "part")).alias("pick")))
     found: dict[str, list[str]] = {}

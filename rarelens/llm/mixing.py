@@ -3,7 +3,7 @@
 Each source gets a mean repetition rate that brings it to its share of the
 mixture.  A document's number of copies is a Poisson draw with that mean: a
 hash of the document, read as a uniform number, is looked up in the cumulative
-distribution.  A rate of 0.3 keeps about 30 % of a source and a rate of 2.5
+distribution.  A large mean is drawn as a sum of smaller ones.  A rate of 0.3 keeps about 30 % of a source and a rate of 2.5
 repeats it two or three times, without any pass to count or rank rows.  The
 copies are then shuffled over the whole mixture.
 
@@ -19,6 +19,10 @@ from pyspark.sql import functions as F
 from .tables import broadcast_if_small, read_table, saved
 
 
+#: Largest mean that is drawn at once.
+LARGEST_MEAN = 64.0
+
+
 def uniform(seed: int, *key: Column | str) -> Column:
     """A number in [0, 1) from a hash of the key."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *key), 11) / F.lit(float(2**53))
@@ -42,6 +46,16 @@ def poisson_distribution(mean: Column) -> Column:
                   ).otherwise(F.array(F.lit(1.0)))
 
 
+def poisson_draw(below: Column, draws: Column, seed: int, key: Column) -> Column:
+    """The sum of ``draws`` Poisson numbers with the cumulative distribution
+    ``below``, each looked up by a hash of the key."""
+    def one(u: Column) -> Column:
+        return F.size(F.filter(below, lambda p: p <= u))
+
+    return F.when(draws <= 1, one(uniform(seed, key))).otherwise(F.aggregate(
+        F.sequence(F.lit(1), F.greatest(draws, F.lit(1))), F.lit(0), lambda total, i: total + one(uniform(seed, key, i))))
+
+
 def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, total: float | None = None,
                 seed: int = 17, source: str = "source") -> DataFrame:
     """Copies of the rows of ``docs``, in random order, with ``copy`` (0, 1,
@@ -67,13 +81,16 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, total:
             .crossJoin(counts.agg(expected.alias("_total"))))
     # One row for each source.  Saved, so that its size is known and the
     # documents of a large source are not gathered to meet its rate.
-    rates = saved(shares.crossJoin(F.broadcast(sums)).select(
-        "_source", poisson_distribution(F.col("_weight") / F.col("_weights") * F.col("_total") / F.col("_rows"))
-        .alias("_below")))
+    mean = F.col("_weight") / F.col("_weights") * F.col("_total") / F.col("_rows")
+    rates = saved(shares.crossJoin(F.broadcast(sums))
+                  .select("_source", mean.alias("_mean"), F.ceil(mean / LARGEST_MEAN).cast("int").alias("_draws"))
+                  .select("_source", "_draws", poisson_distribution(F.col("_mean") / F.greatest("_draws", F.lit(1)))
+                          .alias("_below")))
     key = F.xxhash64(*columns)
+    copies_drawn = poisson_draw(F.col("_below"), F.col("_draws"), seed, F.col("_key"))
     drawn = (docs.select(*columns, key.alias("_key"))
              .join(broadcast_if_small(rates, 10_000), F.col(source).eqNullSafe(F.col("_source")))
-             .withColumn("_copies", F.size(F.filter("_below", lambda p: p <= uniform(seed, "_key")))))
+             .withColumn("_copies", copies_drawn))
     copies = (drawn.where("_copies > 0")
               .select(*columns, "_key", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)).alias("copy")))
     place = F.xxhash64(F.lit(seed + 1), "_key", "copy")

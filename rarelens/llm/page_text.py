@@ -34,14 +34,14 @@ LEAST_TOKENS = 2
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|noscript|template|svg|iframe|textarea|select|title)\b.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<name>[a-z][^\s/>]*)(?P<rest>(?:\"[^\"]*\"|'[^']*'|[^>\"'])*)(?:>|\Z)"
+    r"|<(?P<close>/?)(?P<name>[a-z][^\s/>]*)(?P<rest>(?>=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*)(?:>|\Z)"
     r"|<[!?/][^>]*(?:>|\Z)"
     r"|(?P<text>[^<]+|<)", re.I | re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-_INLINE = {"a", "abbr", "b", "bdi", "bdo", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img",
-           "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup",
-           "time", "tt", "u", "var", "wbr"}
+_INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font",
+           "i", "img", "ins", "kbd", "label", "mark", "nobr", "picture", "q", "rp", "rt", "ruby", "s", "samp", "small",
+           "source", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 #: Elements that end when one of the same group begins.
 _SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
              "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -51,20 +51,21 @@ _ASIDE = {"head", "nav", "footer", "aside", "form", "button", "menu", "dialog"}
 _ASIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|popup|modal|newsletter|"
     r"subscri\w*|sidebar|menu|nav\w*|breadcrumbs?|footer|comments?|replies|respond|disqus|share|sharing|social|"
-    r"related|widget|login|search|complementary|contentinfo|toolbar)(?:$|[\s_-])", re.I)
+    r"related(?![\s_-]+work)|widget|login|search|complementary|contentinfo|toolbar)(?:$|[\s_-])", re.I)
 _SEPARATE = re.compile(r"(?<=[a-z])(?=[A-Z])")
 
 
-def page_blocks(page: str) -> list[tuple[str, str, bool, bool]]:
+def page_blocks(page: str) -> list[tuple[str, str, int, bool]]:
     """The blocks of text of a page in order: (place, text, beside, inside).
 
     ``place`` names the open elements, ``beside`` tells that one of them holds
-    something other than the article, ``inside`` that one is an article.
+    something other than the article (2 by what it is, 1 by its name alone),
+    ``inside`` that one is an article.
     References are decoded and white space is one space.  Unclosed and
     misnested elements end where browsers end them."""
     blocks, words = [], []
     # name, place, beside, inside
-    open_: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
+    open_: list[tuple[str, str, int, bool]] = [("", "", 0, False)]
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(words)).split())
@@ -100,15 +101,17 @@ def page_blocks(page: str) -> list[tuple[str, str, bool, bool]]:
             names = " ".join(_SEPARATE.sub("-", a or b or c) for a, b, c in _NAMES.findall(m["rest"])) \
                 if m["rest"] else ""
             inside = inside or name in _ARTICLE
-            beside = (beside or name in _ASIDE or name == "header" and not inside
-                      or name not in ("body", "html", "article", "main") and bool(names and _ASIDE_NAMES.search(names)))
+            if name in _ASIDE or name == "header" and not inside:
+                beside = 2
+            elif name not in ("body", "html", "article", "main") and names and _ASIDE_NAMES.search(names):
+                beside = max(beside, 1)
             open_.append((name, f"{place}/{name}.{names}" if names else f"{place}/{name}", beside, inside))
         top = open_[-1]
     end_block()
     return blocks
 
 
-def _tokens(blocks: list[tuple[str, str, bool, bool]]) -> list[int]:
+def _tokens(blocks: list[tuple[str, str, int, bool]]) -> list[int]:
     """A number for each block's place and one for the block with its text."""
     def number(token: str) -> int:
         return xxhash.xxh3_64_intdigest(token.encode("utf-8", "replace")) - 2**63
@@ -159,12 +162,18 @@ def host_templates(pages: DataFrame) -> DataFrame:
 def main_text(page: str, template: set[int] = frozenset()) -> str:
     """The article of a page, its blocks joined by line ends.
 
-    If the page marks an article, only what is inside counts."""
+    If the page marks an article, only what is inside counts.  Where the names
+    of elements leave nothing, one of them names the whole page (as in
+    ``has-sidebar``), and what the elements are decides alone."""
     blocks = page_blocks(page)
-    marked = any(inside and not beside for _, _, beside, inside in blocks)
     own = _tokens(blocks)[1::2] if template else [None] * len(blocks)
-    return "\n".join(text for (_, text, beside, inside), token in zip(blocks, own)
-                     if not beside and (inside or not marked) and token not in template)
+    for least in (1, 2):
+        marked = any(inside and beside < least for _, _, beside, inside in blocks)
+        found = [text for (_, text, beside, inside), token in zip(blocks, own)
+                 if beside < least and (inside or not marked) and token not in template]
+        if found:
+            return "\n".join(found)
+    return ""
 
 
 def extract_pages(pages: DataFrame, url: str = "url", page: str = "html") -> DataFrame:

@@ -4,15 +4,13 @@
 differing only in ``ingested_at``) and ``model_scores`` holds retries and
 failed scorings.  These functions turn them into the sets the operators
 work on.  Each selects only the columns it needs first, so the Parquet scan
-reads nothing else.  The first copy of a transaction is chosen before rows are
-filtered, so that a later copy never stands in for it.
+reads nothing else, and filters come before the shuffle so they are pushed
+into the scan.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,26 +22,37 @@ ARRIVAL = "ingested_at"
 
 
 def distinct_transactions(card: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """One row per ``txn_id``, as it arrived first; a copy that comes later may
-    have been labelled or corrected since.  A table without arrival times keeps
-    any of its copies."""
-    keep = [ID, *[c for c in (card.columns if cols is None else cols) if c != ID]]
-    if ARRIVAL not in card.columns:
-        return card.select(*keep).dropDuplicates([ID])
-    return card.groupBy(ID).agg(*[F.min_by(c, ARRIVAL).alias(c) for c in keep[1:]]).select(*keep)
+    """One row per ``txn_id``; copies of a transaction agree on every data
+    column, so whichever copy is kept gives the same values."""
+    if cols is not None:
+        keep = [ID, *[c for c in cols if c != ID]]
+        card = card.select(*keep)
+    return card.dropDuplicates([ID])
+
+
+def first_arrivals(card: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+    """One row per ``txn_id``: the copy that arrived first.
+
+    A job that must not see what came later, such as a label in a later copy,
+    takes its transactions from here before it filters them."""
+    cols = [c for c in (card.columns if cols is None else cols) if c != ID]
+    return card.groupBy(ID).agg(*[F.min_by(c, ARRIVAL).alias(c) for c in cols]).select(ID, *cols)
 
 
 def labelled_transactions(card: DataFrame, cols: Sequence[str] = (LABEL,)) -> DataFrame:
-    """Distinct transactions whose label is known on arrival."""
+    """Distinct transactions whose label is known."""
     cols = list(dict.fromkeys([*cols, LABEL]))
-    return distinct_transactions(card, cols).filter(F.col(LABEL).isNotNull())
+    return distinct_transactions(card.filter(F.col(LABEL).isNotNull()), cols)
 
 
 def complete_transactions(card: DataFrame, cols: Sequence[str] = ()) -> DataFrame:
     """Distinct labelled transactions with no null or NaN feature or label."""
     keep = list(dict.fromkeys([ID, *FEATURES, LABEL, *cols]))
-    rows = distinct_transactions(card, keep)
-    return rows.filter(~reduce(or_, [missing(rows, c) for c in [*FEATURES, LABEL]]))
+    cond = None
+    for c in [*FEATURES, LABEL]:
+        m = missing(card, c)
+        cond = m if cond is None else (cond | m)
+    return distinct_transactions(card.filter(~cond), keep)
 
 
 def score_pairs(scores: DataFrame, models: Sequence[str] | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rarelens.functions.columns import LABEL, safe_div
@@ -408,30 +408,22 @@ def density_histogram(df: DataFrame, by: Sequence[str], value: str, bins: int,
     return h.withColumn("density", F.col("count") / (F.col("n") * (F.col("hi") - F.col("lo"))))
 
 
-def binned_roc_auc(df: DataFrame, by: Sequence[str] = (), label: str = LABEL,
-                   score: str = "score", bins: int = 1 << 14) -> DataFrame:
-    """ROC AUC from a fixed number of equal-width score bins per group.
-
-    Memory and shuffle are bounded by groups x bins whatever the row count.
-    Pairs whose scores share a bin count one half, so the error is at most
-    half the share of positive-negative pairs falling in one bin (with
-    three-decimal scores and 16384 bins over [min, max] it is zero).
-    """
-    s = df.filter(F.col(score).isNotNull())
-    rng = s.groupBy(*by).agg(F.min(score).alias("_min"), F.max(score).alias("_max"))
-    width = F.greatest(F.col("_max") - F.col("_min"), F.lit(1e-300)) / bins
-    b = F.least(F.floor((F.col(score) - F.col("_min")) / width), F.lit(bins - 1))
-    joined = s.join(F.broadcast(rng), list(by)) if by else s.crossJoin(F.broadcast(rng))
-    y = F.col(label) == 1
-    counts = (joined.groupBy(*by, b.cast("double").alias("score"))
-              .agg(F.count_if(y).alias("pos"), F.count_if(~y).alias("neg")))
-    w = (Window.partitionBy(*by).orderBy(F.col("score").desc())
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    cum = counts.withColumn("cum_pos", F.sum("pos").over(w))
-    return (cum.groupBy(*by)
-            .agg(F.sum("pos").cast("long").alias("positives"),
-                 F.sum("neg").cast("long").alias("negatives"),
-                 F.sum(F.col("neg") * (F.col("cum_pos") - F.col("pos") / 2)).alias("_u"))
-            .select(*by, "positives", "negatives",
-                    F.try_divide(F.col("_u"), F.col("positives") * F.col("negatives"))
-                    .alias("roc_auc")))
+def sketched_roc_auc(df: DataFrame, by: Sequence[str] = (), label: str = LABEL,
+                     score: str = "score", size: int = 8192, points: int = 2000) -> DataFrame:
+    """ROC AUC from one quantile sketch per group and class.
+
+    Sketches are merged, so memory and shuffle are bounded whatever the row
+    count.  Each class is then stood for by ``points`` evenly spaced quantiles,
+    whose area is exact.  Sketches bound errors in rank, not in score, so scores
+    may be as skewed as they like: with this ``size`` a rank is off by less than
+    a thousandth, and the area by less than two."""
+    found = (df.filter(F.col(score).isNotNull()).groupBy(*by, (F.col(label) == 1).alias("_fraud"))
+             .agg(F.count("*").alias("_n"), F.kll_sketch_agg_double(F.col(score).cast("double"), size).alias("_sketch")))
+    ranks = F.array(*[F.lit((i + 0.5) / points) for i in range(points)])
+    found = materialize(found.select(*by, "_fraud", "_n", F.kll_sketch_get_quantile_double("_sketch", ranks).alias("_at")))
+    fraud = F.col("_fraud")
+    sizes = found.groupBy(*by).agg(F.coalesce(F.sum(F.when(fraud, F.col("_n"))), F.lit(0)).alias("positives"),
+                                   F.coalesce(F.sum(F.when(~fraud, F.col("_n"))), F.lit(0)).alias("negatives"))
+    area = roc_auc(found.select(*by, fraud.cast("int").alias(label), F.explode("_at").alias("score")), by, label)
+    area = area.select(*by, "roc_auc")
+    return sizes.join(area, list(by)) if by else sizes.crossJoin(area)

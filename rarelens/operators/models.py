@@ -218,3 +218,30 @@ def load_or_train(spark: SparkSession, store: str, train: Callable[[], PipelineM
     except NoModel:
         save_version(spark, train(), store, threshold)
     return *load_newest(spark, store), "trained"
+
+
+def save_ensemble(spark: SparkSession, members: dict[str, PipelineModel], store: str) -> int:
+    """Saves models whose mean probability is used as one new version of a
+    store; the list of members is written last."""
+    version = max(versions(spark, store), default=0) + 1
+    path = version_path(store, version)
+    for name, model in members.items():
+        model.save(os.path.join(path, name))
+    spark.createDataFrame([(json.dumps(list(members)),)], "members string").coalesce(1).write.text(
+        os.path.join(path, "decision"))
+    return version
+
+
+def load_ensemble(spark: SparkSession, store: str, version: int) -> list[PipelineModel]:
+    """The members of a saved ensemble."""
+    path = version_path(store, version)
+    names = json.loads(spark.read.text(os.path.join(path, "decision")).first()[0])
+    return [PipelineModel.load(os.path.join(path, name)) for name in names]
+
+
+def mean_probability(members: Sequence[PipelineModel], df: DataFrame, out: str = "score") -> DataFrame:
+    """Adds the plain mean of the members' probabilities of class 1."""
+    parts = [f"_{out}{i}" for i in range(len(members))]
+    for name, model in zip(parts, members):
+        df = fraud_probability(model, df, name)
+    return df.withColumn(out, sum((F.col(p) for p in parts), F.lit(0.0)) / len(parts)).drop(*parts)

@@ -464,7 +464,8 @@ def auc_significance(spark: SparkSession, data_dir: str, champion: str = CHAMPIO
     both = (scores.where(F.col("model_version").isin(champion, challenger)).groupBy(ID)
             .agg(latest(champion).alias("champion"), latest(challenger).alias("challenger"))
             .where("champion IS NOT NULL AND challenger IS NOT NULL"))
-    rows = inputs.labelled_transactions(tables.card_txns(spark, data_dir)).join(both, ID)
+    card = inputs.first_arrivals(tables.card_txns(spark, data_dir), [LABEL])
+    rows = card.where(F.col(LABEL).isNotNull()).join(both, ID)
     return metrics.auc_difference(rows, "champion", "challenger").select(
         F.col("positives").alias("frauds"), F.col("negatives").alias("normals"),
         F.col("first_auc").alias("champion_auc"), F.col("second_auc").alias("challenger_auc"),
@@ -472,7 +473,8 @@ def auc_significance(spark: SparkSession, data_dir: str, champion: str = CHAMPIO
 
 
 AUC_SIGNIFICANCE_SQL = f"""
-WITH t AS (SELECT txn_id, any_value(Class) AS Class FROM card_txns WHERE Class IS NOT NULL GROUP BY txn_id),
+WITH t AS (SELECT * FROM (SELECT DISTINCT ON (txn_id) txn_id, Class FROM card_txns ORDER BY txn_id, ingested_at)
+           WHERE Class IS NOT NULL),
 s AS (SELECT txn_id, model_version, arg_max(score, (scored_at, score)) AS score FROM model_scores
       WHERE score IS NOT NULL GROUP BY txn_id, model_version),
 j AS (SELECT t.txn_id, Class, a.score AS a, b.score AS b FROM t
@@ -532,9 +534,9 @@ FROM j GROUP BY merchant_id
 
 
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """ROC AUC per model from a fixed number of score bins: bounded memory
-    and shuffle whatever the row count."""
-    return metrics.binned_roc_auc(_scored(spark, data_dir), MV)
+    """ROC AUC per model from quantile sketches: bounded memory and shuffle
+    whatever the row count."""
+    return metrics.sketched_roc_auc(_scored(spark, data_dir), MV)
 
 
 def fold_summary(spark: SparkSession, data_dir: str, model: str = CHAMPION,
@@ -566,7 +568,9 @@ def high_value_disparity(spark: SparkSession, data_dir: str, q: float = 0.9) ->
     """Actual fraud rate above the 90th amount percentile against the rest;
     no row when nothing lies above it."""
     from rarelens.operators.profile import exact_quantiles
-    txn = inputs.labelled_transactions(tables.card_txns(spark, data_dir), ["Amount"]).filter("Amount is not null")
+    txn = inputs.distinct_transactions(
+        tables.card_txns(spark, data_dir).filter(
+            F.col(LABEL).isNotNull() & F.col("Amount").isNotNull()), [LABEL, "Amount"])
     qs = exact_quantiles(txn.select(F.lit("Amount").alias("feature"),
                                     F.col("Amount").alias("value")), ["feature"], [q])
     j = txn.crossJoin(F.broadcast(qs.select(F.col("value").alias("q"))))

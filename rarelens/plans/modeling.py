@@ -41,9 +41,12 @@ def _pool_map(fn, items):
         return list(pool.map(fn, items))
 
 
-def complete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Complete labelled distinct transactions (id, features, label)."""
-    return inputs.complete_transactions(tables.card_txns(spark, data_dir)).select(ID, *FEATURES, LABEL)
+def complete_rows(spark: SparkSession, data_dir: str, first: bool = False) -> DataFrame:
+    """Complete labelled distinct transactions (id, features, label); with
+    ``first``, those that were complete when they first arrived."""
+    card = tables.card_txns(spark, data_dir)
+    card = inputs.first_arrivals(card, [*FEATURES, LABEL]) if first else card
+    return inputs.complete_transactions(card).select(ID, *FEATURES, LABEL)
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -53,9 +56,9 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(ID)
 
 
-def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_rows(spark: SparkSession, data_dir: str, first: bool = False) -> DataFrame:
     """Complete rows with the exact 80/20 stratified split, saved once."""
-    return materialize(spread(prepare.stratified_split(complete_rows(spark, data_dir), 0.2, SEED)))
+    return materialize(spread(prepare.stratified_split(complete_rows(spark, data_dir, first), 0.2, SEED)))
 
 
 def holdout_metrics(scored: DataFrame, threshold: float = 0.5, inclusive: bool = False) -> DataFrame:
@@ -268,17 +271,18 @@ def three_way(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame,
             scaled.filter(F.col("split") == "test").drop("split"))
 
 
-def apply_sampler(name: str, train: DataFrame) -> DataFrame:
-    """Training rows after one of the six samplers (label and features)."""
+def apply_sampler(name: str, train: DataFrame, near: DataFrame | None = None) -> DataFrame:
+    """Training rows after one of the six samplers (label and features).
+    ``near`` are the fraud neighbours, if they are known."""
     tagged = train.withColumn("pid", F.col(ID))
     if name == "smote":
-        out = resample.smote(train, FEATURES, 1.0, 5, SEED)
+        out = resample.smote(train, FEATURES, 1.0, 5, SEED, neighbours=near)
     elif name == "adasyn":
-        out = resample.adasyn(train, FEATURES, 5, SEED)
+        out = resample.adasyn(train, FEATURES, 5, SEED, neighbours=near)
     elif name == "smote_enn":
-        out = resample.smote_enn(train, FEATURES, SEED)
+        out = resample.smote_enn(train, FEATURES, SEED, neighbours=near)
     elif name == "smote_tomek":
-        out = resample.smote_tomek(train, FEATURES, SEED)
+        out = resample.smote_tomek(train, FEATURES, SEED, neighbours=near)
     elif name == "tomek_links":
         out = resample.tomek_links(tagged, FEATURES, "majority", SEED)
     elif name == "edited_nearest_neighbours":
@@ -298,10 +302,11 @@ def compare_samplers(spark: SparkSession, data_dir: str) -> DataFrame:
     fit and scored on the untouched test part; failing samplers are left out."""
     train, _, test = three_way(spark, data_dir)
     before_n, before_rate = _size_rate(train)
+    near = materialize(resample.fraud_neighbours(train, FEATURES, 5, SEED))
     rows = []
     for name in SAMPLERS:
         try:
-            res = apply_sampler(name, train)
+            res = apply_sampler(name, train, near)
         except resample.SamplerError:
             continue
         after_n, after_rate = _size_rate(res)
@@ -332,24 +337,39 @@ def _fit_family(name: str, df: DataFrame):
 MAX_UNLIMITED_DEPTH = models.MAX_DEPTH
 
 
+def rebalanced_folds(train: DataFrame, sampler: str, k: int = 5) -> list[tuple[DataFrame, DataFrame]]:
+    """(rows to fit on, rows held out) for each fold; the former are rebalanced
+    without the latter.  A fold whose fit rows the sampler refuses is left out."""
+    rows = materialize(spread(prepare.stratified_folds(train, k, SEED)))
+    found = []
+    for f in range(k):
+        try:
+            fit = apply_sampler(sampler, rows.filter(F.col("fold") != f).drop("fold"))
+        except resample.SamplerError:
+            continue
+        found.append((materialize(spread(fit)), rows.filter(F.col("fold") == f).drop("fold")))
+    return found
+
+
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leaderboard of five model families on the training part rebalanced
     by the best sampler: test metrics, 5-fold CV AUC on the training part,
-    rank by test AUC.  The leaderboard is kept for ``tune_model``."""
+    rank by test AUC.  The leaderboard is kept for ``tune_model``.
+
+    Folds are cut from real rows and only the rows of a fit are rebalanced, so
+    no synthetic row has a parent in the fold it is tested on."""
     samplers = compare_samplers(spark, data_dir).collect()
     best = max(enumerate(samplers), key=lambda t: (t[1].auc if t[1].auc is not None else -1, -t[0]))[1]
     train, _, test = three_way(spark, data_dir)
-    res = apply_sampler(best.sampler, train)
-    res = materialize(spread(prepare.stratified_folds(res, 5, SEED)))
+    res = materialize(spread(apply_sampler(best.sampler, train)))
+    folds = rebalanced_folds(train, best.sampler)
 
     def evaluate(name):
         model = _fit_family(name, res)
         m = _metric_row(models.fraud_probability(model, test))
         aucs = []
-        for f in range(5):
-            fm = _fit_family(name, res.filter(F.col("fold") != f))
-            a = metrics.roc_auc(models.fraud_probability(fm, res.filter(F.col("fold") == f))).first()
-            aucs.append(a.roc_auc)
+        for fit, held in folds:
+            aucs.append(metrics.roc_auc(models.fraud_probability(_fit_family(name, fit), held)).first().roc_auc)
         valid = [a for a in aucs if a is not None]
         return (name, m["auc"], m["precision"], m["recall"], m["f1"],
                 float(np.mean(valid)) if valid else None, float(np.std(valid)) if valid else None)

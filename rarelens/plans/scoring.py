@@ -124,8 +124,8 @@ def score_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_baseline(spark: SparkSession, data_dir: str, before: str) -> PipelineModel:
     """The baseline model, which carries its scaling, fitted on the complete
     transactions with ``ts`` before a time."""
-    fit = materialize(inputs.complete_transactions(
-        tables.card_txns(spark, data_dir).where(F.col("ts") < utc_timestamp(before))))
+    earlier = tables.card_txns(spark, data_dir).where(F.col("ts") < utc_timestamp(before))
+    fit = materialize(inputs.complete_transactions(inputs.first_arrivals(earlier, [*FEATURES, LABEL])))
     if fit.select(LABEL).distinct().count() < 2:
         raise quality.InvalidInput("fitting needs transactions of both classes")
     return models.fit_scaled_logistic(fit, FEATURES)
@@ -135,7 +135,7 @@ def score_from(spark: SparkSession, data_dir: str, since: str, model: PipelineMo
     """Every transaction with ``ts`` from a time on, labelled or not, scored by
     a baseline model; missing features count as 0.0."""
     later = tables.card_txns(spark, data_dir).where(F.col("ts") >= utc_timestamp(since))
-    filled = inputs.distinct_transactions(later, [*FEATURES, LABEL]).select(
+    filled = inputs.first_arrivals(later, [*FEATURES, LABEL]).select(
         ID, LABEL, *[F.coalesce(clean(c), F.lit(0.0)).alias(c) for c in FEATURES])
     return decision_columns(models.fraud_probability(model, filled, "fraud_probability"))
 

@@ -70,7 +70,7 @@ def retrain_on_new_data(spark: SparkSession, data_dir: str) -> DataFrame:
         ID, *[F.col(c).alias(c) for c in FEATURES if c != "V28"], F.lit(0.0).alias("V28"), LABEL))
     new = materialize(modeling.spread(prepare.stratified_split(
         materialize(new.select(ID, *FEATURES, LABEL)), 0.2, modeling.SEED)))
-    old = modeling.split_rows(spark, data_dir)
+    old = modeling.split_rows(spark, data_dir, first=True)
     train = {"current": old.where("split = 'train'"), "retrained": old.unionByName(new).where("split = 'train'")}
     test = materialize(old.unionByName(new).where("split = 'test'"))
 

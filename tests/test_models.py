@@ -103,5 +103,5 @@ def test_first_copy_of_a_transaction_counts(spark):
             (3, 20, {**row}, 1), (3, 10, {**row, "V3": None}, 1)]
     card = spark.createDataFrame([(i, at, y, *[f[c] for c in FEATURES]) for i, at, f, y in rows],
                                  "txn_id long, ingested_at long, Class int, " + ", ".join(f"`{c}` double" for c in FEATURES))
-    assert [r.txn_id for r in inputs.complete_transactions(card).collect()] == [2]
-    assert {r.txn_id for r in inputs.labelled_transactions(card).collect()} == {2, 3}
+    assert [r.txn_id for r in inputs.complete_transactions(inputs.first_arrivals(card)).collect()] == [2]
+    assert {r.txn_id for r in inputs.labelled_transactions(inputs.first_arrivals(card)).collect()} == {2, 3}

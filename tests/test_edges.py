@@ -79,15 +79,18 @@ def test_training_keeps_history_and_serves_the_promoted_model(spark, tmp_path, m
     assert [r.status for r in runs] == ["promoted", "promoted"]
     history = training.training_history(spark, folder)
     assert {r.run_id for r in history.collect()} == {r.run_id for r in runs}
-    _, meta, source = modeling.production_model(spark, folder)
-    assert source == "loaded" and meta["threshold"] == pytest.approx(runs[-1].threshold)
+    _, meta = modeling.promoted_model(spark, folder)
+    assert meta["run_id"] == runs[-1].run_id and meta["threshold"] == pytest.approx(runs[-1].threshold)
 
 
 def test_unreadable_model_is_not_replaced(spark, tmp_path):
-    path = str(tmp_path / "model")
-    spark.createDataFrame([("{}",)], "meta string").write.text(f"{path}/decision")
-    with pytest.raises(Exception):
-        models.load_or_train(spark, path, lambda: pytest.fail("must not train"))
+    store = str(tmp_path / "store")
+    broken = f"{models.version_path(store, 1)}/decision"
+    spark.createDataFrame([("{}",)], "meta string").write.text(broken)
+    rows = _transactions(spark, 200, 40)
+    _, meta, source = models.load_or_train(spark, store, lambda: models.fit_logistic(rows, FEATURES))
+    assert (source, meta["version"]) == ("trained", 2)
+    assert spark.read.text(broken).first()[0] == "{}"
 
 
 def test_approximate_neighbours_in_thirty_dimensions(spark):

@@ -1,11 +1,9 @@
 """Data quality and profiling: missing cells, duplicates, summary
-statistics, exact quantiles, histograms, box plots and correlations.
+statistics, histograms, box plots and correlations.
 
 Wide aggregates are computed in one pass (one ``agg`` with an expression per
 column) and then turned long with ``unpivot``; per-feature work in long form
-is aggregated partially in each task before the shuffle.  Exact quantiles
-use a sketch to cut each feature into value ranges and sort only the few
-ranges that hold a wanted rank.
+is aggregated partially in each task before the shuffle.
 """
 
 from __future__ import annotations
@@ -16,10 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rarelens.functions.columns import DATA_COLUMNS, FEATURES, LABEL, clean, missing
-from rarelens.functions.ordered import range_index
-
-MAX_QUANTILE_RANGES = 1024
-ROWS_PER_QUANTILE_RANGE = 1_000_000
+from rarelens.operators.quantiles import exact_quantiles
 
 
 # ---------------------------------------------------------------- quality
@@ -110,75 +105,6 @@ def to_long(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = (),
     return long.filter(F.col(value).isNotNull())
 
 
-
-
-def exact_quantiles(long_df: DataFrame, by: Sequence[str], probs: Sequence[float],
-                    value: str = "value", ranges: int | None = None) -> DataFrame:
-    """Exact quantiles by linear interpolation at position p(n-1) (0-based)
-    of the sorted values of each group.
-
-    A ``percentile_approx`` sketch splits each group into value ranges;
-    per-range counts locate the ranges holding the wanted ranks; only rows of
-    those ranges are ranked.  A value equal to a range edge has a range of
-    its own, so a value repeated by many rows is answered without sorting.
-    ``by`` stands for few groups, such as features and classes: what is known
-    of each is broadcast, and the values stay where they are.
-    Columns: by, p, n, value.
-    """
-    by = list(by)
-    if ranges is None:
-        # About a million rows per range: one range for small inputs, at most
-        # MAX_QUANTILE_RANGES for huge ones.
-        ranges = int(min(MAX_QUANTILE_RANGES,
-                         max(1, -(-long_df.count() // ROWS_PER_QUANTILE_RANGE))))
-    if ranges > 1:
-        fractions = [i / ranges for i in range(1, ranges)]
-        edges = long_df.groupBy(*by).agg(
-            F.percentile_approx(value, fractions, max(10000, 20 * ranges)).alias("_edges"),
-            F.count("*").alias("n"))
-        ranged = long_df.join(F.broadcast(edges.select(*by, "_edges")), by).withColumn(
-            "_rng", range_index("_edges", value, ranges - 1)).drop("_edges")
-    else:
-        edges = long_df.groupBy(*by).agg(F.count("*").alias("n"))
-        ranged = long_df.withColumn("_rng", F.lit(0))
-    per_range = ranged.groupBy(*by, "_rng").agg(F.count("*").alias("_c"),
-                                                F.min(value).alias("_vmin"))
-    before = Window.partitionBy(*by).orderBy("_rng").rowsBetween(Window.unboundedPreceding, -1)
-    per_range = per_range.withColumn("_start", F.coalesce(F.sum("_c").over(before), F.lit(0)))
-
-    ps = long_df.sparkSession.createDataFrame([(float(p),) for p in probs], "p double")
-    pos = F.col("p") * (F.col("n") - 1)
-    targets = (edges.select(*by, "n").crossJoin(F.broadcast(ps))
-               .withColumn("_k0", F.floor(pos).cast("long"))
-               .withColumn("_frac", pos - F.col("_k0"))
-               .withColumn("_k1", F.least(F.col("_k0") + 1, F.col("n") - 1))
-               .select(*by, "p", "n", "_frac",
-                       F.explode(F.array(F.struct(F.lit(0).alias("_which"), F.col("_k0").alias("_k")),
-                                         F.struct(F.lit(1).alias("_which"), F.col("_k1").alias("_k"))))
-                       .alias("_t"))
-               .select(*by, "p", "n", "_frac", "_t._which", "_t._k"))
-    located = targets.join(per_range, by).filter(
-        (F.col("_k") >= F.col("_start")) & (F.col("_k") < F.col("_start") + F.col("_c")))
-    # Ranges made of one repeated value, or holding one row, need no sort.
-    simple = (F.col("_rng") % 2 == 1) | (F.col("_c") == 1)
-    direct = located.filter(simple).select(*by, "p", "n", "_frac", "_which",
-                                           F.col("_vmin").alias("_v"))
-    hard = located.filter(~simple)
-    need = hard.select(*by, "_rng", "_start").distinct()
-    w = Window.partitionBy(*by, "_rng").orderBy(value)
-    ranked = (ranged.join(F.broadcast(need), [*by, "_rng"])
-              .withColumn("_k", F.col("_start") + F.row_number().over(w) - 1))
-    sorted_vals = (hard.join(ranked.select(*by, "_rng", "_k", F.col(value).alias("_v")),
-                             [*by, "_rng", "_k"])
-                   .select(*by, "p", "n", "_frac", "_which", "_v"))
-    both = direct.unionByName(sorted_vals)
-    out = both.groupBy(*by, "p", "n", "_frac").agg(
-        F.max(F.when(F.col("_which") == 0, F.col("_v"))).alias("_v0"),
-        F.max(F.when(F.col("_which") == 1, F.col("_v"))).alias("_v1"))
-    return out.select(*by, "p", "n",
-                      (F.col("_v0") + F.col("_frac") * (F.col("_v1") - F.col("_v0"))).alias(value))
-
-
 def describe_columns(df: DataFrame, cols: Sequence[str] = FEATURES) -> DataFrame:
     """count, mean, sample std, min, exact quartiles and max per feature."""
     long = to_long(df, cols)

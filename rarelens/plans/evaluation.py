@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from rarelens.functions.columns import ID, LABEL, utc_day
 from rarelens.operators import inputs, metrics, prepare
+from rarelens.operators.quantiles import exact_quantiles
+from rarelens.session import materialize
 from rarelens.sources import tables
 
 CHAMPION = "rs-2025.08.2"
@@ -567,10 +569,9 @@ def fold_metrics(scored: DataFrame) -> DataFrame:
 def high_value_disparity(spark: SparkSession, data_dir: str, q: float = 0.9) -> DataFrame:
     """Actual fraud rate above the 90th amount percentile against the rest;
     no row when nothing lies above it."""
-    from rarelens.operators.profile import exact_quantiles
-    txn = inputs.distinct_transactions(
+    txn = materialize(inputs.distinct_transactions(
         tables.card_txns(spark, data_dir).filter(
-            F.col(LABEL).isNotNull() & F.col("Amount").isNotNull()), [LABEL, "Amount"])
+            F.col(LABEL).isNotNull() & F.col("Amount").isNotNull()), [LABEL, "Amount"]))
     qs = exact_quantiles(txn.select(F.lit("Amount").alias("feature"),
                                     F.col("Amount").alias("value")), ["feature"], [q])
     j = txn.crossJoin(F.broadcast(qs.select(F.col("value").alias("q"))))

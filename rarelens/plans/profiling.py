@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rarelens.functions.columns import DATA_COLUMNS, FEATURES, ID, LABEL, V_FEATURES, clean
 from rarelens.operators import frames, inputs, metrics, profile
+from rarelens.session import materialize
 from rarelens.sources import tables
 
 HIST_BINS = {**{"Time": 50, "Amount": 50}, **{v: 30 for v in V_FEATURES}}
@@ -222,7 +223,7 @@ def class_density(spark: SparkSession, data_dir: str, top: int = 6, bins: int =
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot numbers per class for Time and Amount."""
-    txn = inputs.labelled_transactions(_card(spark, data_dir), ["Time", "Amount", LABEL])
+    txn = materialize(inputs.labelled_transactions(_card(spark, data_dir), ["Time", "Amount", LABEL]))
     return profile.box_stats(txn, ["Time", "Amount"])
 
 

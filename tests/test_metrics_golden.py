@@ -3,11 +3,14 @@ zero denominators."""
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from rarelens.functions import ordered
-from rarelens.operators import metrics, profile
+from rarelens.operators import metrics, profile, quantiles
 
 LABELS = [1, 0, 1, 0, 1, 0, 0, 0]
 SCORES = [.9, .8, .8, .5, .5, .3, .2, .1]
@@ -77,15 +80,25 @@ def test_one_column_statistics(spark):
     assert [r["count"] for r in h] == [4, 0, 1] and [r.lo for r in h] == [1, 34, 67]
 
 
-def test_exact_quantiles_with_many_ranges(spark):
-    import numpy as np
+def test_exact_quantiles_of_odd_values(spark):
     rng = np.random.default_rng(1)
-    vals = np.concatenate([rng.normal(size=3000), np.full(2000, 0.25)])
-    df = spark.createDataFrame([(float(v),) for v in vals], "x double")
-    long = profile.to_long(df, ["x"])
-    got = {r.p: r.value for r in profile.exact_quantiles(long, ["feature"], [.1, .5, .77], ranges=64).collect()}
-    for p, v in got.items():
-        assert v == pytest.approx(float(np.quantile(vals, p)))
+    groups = {"repeated": np.concatenate([rng.normal(size=3000), np.full(2000, 0.25)]),
+              "spread": rng.normal(size=999) * 10.0 ** rng.integers(-300, 300, 999),
+              "neighbours": np.nextafter(1.0, [0, 2, 2, 0, 1]), "tiny": [5e-324, 0.0, -0.0, -5e-324, 1e-310],
+              "endless": [float("-inf"), 1.0, 2.0, float("inf"), float("inf")], "single": [7.0]}
+    df = spark.createDataFrame([(g, float(v)) for g, vs in groups.items() for v in vs], "feature string, value double")
+    probs = [0.0, .1, .25, .5, .77, 1.0]
+    got = {(r.feature, r.p): (r.n, r.value) for r in quantiles.exact_quantiles(df, ["feature"], probs).collect()}
+    assert len(got) == len(groups) * len(probs)
+    for name, values in groups.items():
+        ordered_values = sorted(values)
+        for p in probs:
+            at = p * (len(values) - 1)
+            low, high = ordered_values[math.floor(at)], ordered_values[min(math.floor(at) + 1, len(values) - 1)]
+            want = low if low == high else low + (at - math.floor(at)) * (high - low)
+            assert got[name, p][0] == len(values)
+            assert got[name, p][1] == want or math.isnan(want), (name, p)
+    assert quantiles.exact_quantiles(df.limit(0), ["feature"], probs).count() == 0
 
 
 def test_curves_do_not_depend_on_how_scores_are_split(spark, monkeypatch):

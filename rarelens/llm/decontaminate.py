@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tables import broadcast_if_small, read_table, saved
+from .tables import broadcast_if_small, packed, read_table, saved, unpacked
 from .words import ascii_words, count_words, run_hash, text_digest
 
 SPAN = 10
@@ -132,9 +132,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text",
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` without the rows whose text shares a run with the benchmark."""
-    found = saved(contamination(docs, benchmark, text).select(F.col("digest").alias("_digest")))
-    return (docs.withColumn("_digest", text_digest(F.col(text)))
-            .join(broadcast_if_small(found), "_digest", "left_anti").select(*docs.columns))
+    found = saved(contamination(docs, benchmark, text).select("digest"))
+    return (docs.select(packed(docs.columns), text_digest(F.col(text)).alias("digest"))
+            .join(broadcast_if_small(found), "digest", "left_anti").select(*unpacked(docs.columns)))
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,8 +72,8 @@ def identify_language(docs: DataFrame, samples: dict[str, str], text: str = "tex
     """
     names = list(samples)
     kept = [c for c in docs.columns if c not in ("lang_pred", "score", "accepted")]
-    source = docs.select(*kept).withColumn("_text", F.col(text))
-    schema = source.drop("_text").withColumns(
+    source = docs.select(F.col(text).alias("text"), *[F.col(c).alias(f"c_{c}") for c in kept])
+    schema = docs.select(*kept).withColumns(
         {"lang_pred": F.lit(""), "score": F.lit(0.0), "accepted": F.lit(True)}).schema
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,7 +86,7 @@ def identify_language(docs: DataFrame, samples: dict[str, str], text: str = "tex
             compressors.append(zstandard.ZstdCompressor(compression_params=settings, dict_data=content))
         for batch in batches:
             langs, scores = [], []
-            for value in batch.column("_text"):
+            for value in batch.column("text"):
                 letters = _letters(value.as_py() or "")
                 if not letters or not names:
                     langs.append(UNKNOWN)
@@ -99,7 +99,7 @@ def identify_language(docs: DataFrame, samples: dict[str, str], text: str = "tex
                 rest = min((s for i, s in enumerate(sizes) if i != best), default=None)
                 langs.append(names[best])
                 scores.append(1.0 if rest is None else 1 - sizes[best] / rest)
-            columns = [batch.column(i) for i, n in enumerate(batch.schema.names) if n != "_text"]
+            columns = [batch.column(i) for i, n in enumerate(batch.schema.names) if n != "text"]
             yield pa.RecordBatch.from_arrays(
                 [*columns, pa.array(langs, pa.string()), pa.array(scores, pa.float64()),
                  pa.array([s > 0 and s >= margin for s in scores], pa.bool_())],

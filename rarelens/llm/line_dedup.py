@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tables import broadcast_if_small, join_keys, read_table, saved
+from .tables import broadcast_if_small, join_keys, packed, read_table, saved, unpacked
 
 #: From here on a line may differ by one word, or else by one character; that
 #: is a tenth of it at most.
@@ -119,11 +119,12 @@ def remove_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     lines to lose.  A column named ``n_removed`` is replaced."""
     columns = [c for c in docs.columns if c != "n_removed"]
     gone = saved(repeated_lines(docs, doc_id, text))
-    stay = F.filter(F.split(F.col(text), "\n"), lambda x, i: ~F.array_contains("lines", i))
-    return (docs.select(*columns, *[k.alias(f"_{n}") for n, k in zip(("id", "text_key"), _own_key(doc_id, text))])
-            .join(broadcast_if_small(gone).withColumnsRenamed({"id": "_id", "text_key": "_text_key"}), ["_id", "_text_key"], "left")
-            .withColumn(text, F.when(F.col("lines").isNull(), F.col(text)).otherwise(F.array_join(stay, "\n")))
-            .select(*columns, F.coalesce(F.size("lines"), F.lit(0)).alias("n_removed")))
+    whole = F.col("row").getField(text)
+    stay = F.filter(F.split(whole, "\n"), lambda x, i: ~F.array_contains("lines", i))
+    left = F.when(F.col("lines").isNull(), whole).otherwise(F.array_join(stay, "\n"))
+    return (docs.select(packed(columns), *_own_key(doc_id, text))
+            .join(broadcast_if_small(gone), ["id", "text_key"], "left")
+            .select(*unpacked(columns, **{text: left, "n_removed": F.coalesce(F.size("lines"), F.lit(0))})))
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

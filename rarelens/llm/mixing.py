@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tables import broadcast_if_small, read_table, saved
+from .tables import broadcast_if_small, packed, read_table, saved, unpacked
 
 
 #: Largest mean that is drawn at once.
@@ -88,14 +88,14 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, total:
                           .alias("_below")))
     key = F.xxhash64(*columns)
     copies_drawn = poisson_draw(F.col("_below"), F.col("_draws"), seed, F.col("_key"))
-    drawn = (docs.select(*columns, key.alias("_key"))
-             .join(broadcast_if_small(rates, 10_000), F.col(source).eqNullSafe(F.col("_source")))
+    drawn = (docs.select(packed(columns), key.alias("_key"))
+             .join(broadcast_if_small(rates, 10_000), F.col("row").getField(source).eqNullSafe(F.col("_source")))
              .withColumn("_copies", copies_drawn))
     copies = (drawn.where("_copies > 0")
-              .select(*columns, "_key", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)).alias("copy")))
+              .select("row", "_key", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)).alias("copy")))
     place = F.xxhash64(F.lit(seed + 1), "_key", "copy")
     return (copies.withColumn("_place", place).repartition("_place")
-            .sortWithinPartitions("_place").select(*columns, "copy"))
+            .sortWithinPartitions("_place").select(*unpacked(columns, copy=F.col("copy"))))
 
 
 def balanced_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from .components import connected_components
 from .shingles import blocks, minima, mix, shingle_sets
-from .tables import broadcast_if_small, read_table, saved
+from .tables import broadcast_if_small, packed, read_table, saved, unpacked
 
 SHINGLE = 5
 SIMILARITY = 85  # per cent
@@ -199,7 +199,7 @@ def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     found = saved(near_duplicates(docs, doc_id, text, similarity))
     key = [F.coalesce("doc_id", F.lit(-2**63)).alias("_id"), F.col("text_key").alias("_text_key")]
     rows = found.groupBy(*key).agg(F.max("kept").alias("kept"), F.count("*").alias("times"))
-    marked = docs.select("*", F.coalesce(F.col(doc_id).cast("long"), F.lit(-2**63)).alias("_id"),
+    marked = docs.select(packed(docs.columns), F.coalesce(F.col(doc_id).cast("long"), F.lit(-2**63)).alias("_id"),
                          F.xxhash64(F.col(text)).alias("_text_key"))
     out = saved(rows.where("not kept").select("_id", "_text_key"))
     again = saved(rows.where("kept and times > 1").select("_id", "_text_key"))
@@ -207,7 +207,7 @@ def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     once = left.join(broadcast_if_small(again), ["_id", "_text_key"], "left_anti")
     repeated = left.join(broadcast_if_small(again), ["_id", "_text_key"], "left_semi")
     return (once.unionByName(repeated.dropDuplicates(["_id", "_text_key"]))
-            .select(*docs.columns))
+            .select(*unpacked(docs.columns)))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .shingles import blocks, mix, word_hashes
-from .tables import broadcast_if_small, join_keys, read_table, saved
+from .tables import broadcast_if_small, join_keys, packed, read_table, saved, unpacked
 
 #: Words of the shortest passage that is removed.
 LEAST_WORDS = 30
@@ -159,21 +159,23 @@ def remove_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     went and stayed (both empty for null and empty texts)."""
     found = saved(repeated_passages(docs, doc_id, text, least_words))
     spans = "array<struct<start:int,end:int>>"
-    size = F.coalesce(F.length(text), F.lit(0))
+    whole = F.col("row").getField(text)
+    size = F.coalesce(F.length(whole), F.lit(0))
     removed = F.coalesce("removed", F.array().cast(spans))
     # What stays lies between the end of one removed span and the start of the next.
     starts = F.concat(F.array(F.lit(0)), F.col("removed.end"))
     ends = F.concat(F.col("removed.start"), F.array(size))
     kept = F.filter(F.zip_with(starts, ends, lambda a, b: F.struct(a.alias("start"), b.alias("end"))),
                     lambda s: s["start"] < s["end"])
-    pieces = F.transform("kept", lambda s: F.substring(F.col(text), s["start"] + 1, s["end"] - s["start"]))
+    pieces = F.transform("kept", lambda s: F.substring(whole, s["start"] + 1, s["end"] - s["start"]))
     rest = [c for c in docs.columns if c not in ("removed", "kept")]
-    return (docs.select(*rest, F.coalesce(F.col(doc_id).cast("long"), F.lit(-2**63)).alias("id"),
+    left = F.when(F.size("removed") == 0, whole).otherwise(F.array_join(pieces, ""))
+    return (docs.select(packed(rest), F.coalesce(F.col(doc_id).cast("long"), F.lit(-2**63)).alias("id"),
                         F.xxhash64(F.col(text)).alias("text_key"))
             .join(broadcast_if_small(found, 100_000), ["id", "text_key"], "left")
-            .select(*rest, removed.alias("removed"))
-            .select(*rest, "removed", kept.alias("kept"))
-            .withColumn(text, F.when(F.size("removed") == 0, F.col(text)).otherwise(F.array_join(pieces, ""))))
+            .select("row", removed.alias("removed"))
+            .select("row", "removed", kept.alias("kept"))
+            .select(*unpacked(rest, **{text: left, "removed": F.col("removed"), "kept": F.col("kept")})))
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

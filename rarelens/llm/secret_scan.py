@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tables import read_table, saved
+from ..session import path_exists, work_path
+from .tables import read_table
 
 #: Changes with any rule below; scanned blobs are then read again.
 RULES = "1"
@@ -79,11 +80,25 @@ def scan_new_blobs(versions: DataFrame, ledger: DataFrame | None = None,
             .select("blob", F.lit(rules).alias("rules"), "spans"))
 
 
+def update_ledger(versions: DataFrame, path: str, text: str = "text", rules: str = RULES) -> DataFrame:
+    """Scans the contents that the ledger stored at ``path`` has not seen under
+    these rules, adds them to it and returns the whole ledger.  A run that
+    breaks off adds all, some or none of its rows; the next one does the rest."""
+    def stored() -> DataFrame:
+        return versions.sparkSession.read.schema(f"blob string, spans {FINDING}, rules string").parquet(path)
+
+    known = stored() if path_exists(versions.sparkSession, path) else None
+    scan_new_blobs(versions, known, text, rules).write.mode("append").partitionBy("rules").parquet(path)
+    return stored()
+
+
 def findings_by_path(versions: DataFrame, ledger: DataFrame, text: str = "text",
                      rules: str = RULES) -> DataFrame:
     """``versions`` with ``blob`` and ``spans``, one row for each of its rows;
     ``text`` itself is left out."""
-    found = ledger.where((F.col("rules") == rules) & (F.size("spans") > 0)).select("blob", "spans")
+    # Two runs at the same time may both have added a content.
+    found = (ledger.where((F.col("rules") == rules) & (F.size("spans") > 0))
+             .select("blob", "spans").dropDuplicates(["blob"]))
     blob = F.sha2(F.coalesce(F.col(text), F.lit("")), 256).alias("blob")
     rest = [c for c in versions.columns if c not in (text, "blob", "spans")]
     return (versions.select(*rest, blob).join(found, "blob", "left")
@@ -92,9 +107,10 @@ def findings_by_path(versions: DataFrame, ledger: DataFrame, text: str = "text",
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds credentials: counts and digests of the
-    general kinds, and every span."""
+    general kinds, and every span.  The ledger is kept in the work folder, so
+    contents that an earlier run scanned are not scanned again."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    found = findings_by_path(docs, saved(scan_new_blobs(docs)))
+    found = findings_by_path(docs, update_ledger(docs, work_path(spark, "secret_ledger")))
 
     def joined(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import work_path
@@ -25,6 +25,18 @@ def saved(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def packed(columns: list[str]) -> Column:
+    """A row's ``columns`` as one column ``row``, so that they can have any
+    names while others are joined to them."""
+    return F.struct(*columns).alias("row")
+
+
+def unpacked(columns: list[str], **new: Column) -> list[Column]:
+    """The columns of ``row`` again, with ``new`` in place of some or after them."""
+    old = [new.pop(c, F.col("row").getField(c)).alias(c) for c in columns]
+    return old + [value.alias(name) for name, value in new.items()]
+
+
 def join_keys(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
     """``rows`` joined with ``table``, which has one row for each key and the
     number of ``rows`` with that key in ``times``.  Both are saved tables.

@@ -172,6 +172,25 @@ def test_full_distances_grow_slower_than_the_points():
     assert taken[1] < 5 * taken[0] and taken[1] < 0.02 * 10_000
 
 
+def test_queries_go_to_few_large_cells():
+    lo = np.arange(2048.0)[:, None]
+    lo[7], hi = np.inf, lo + 0.5  # an empty cell is infinitely far
+    cells = neighbours.Cells(None, None, {i: 1300 for i in range(2048) if i != 7}, lo, hi)
+    width, low, high, sizes = neighbours._merged(cells)
+    assert len(low) == len(sizes) <= 64 and max(sizes.values()) <= neighbours.GROUP
+    assert sum(sizes.values()) == 2047 * 1300
+    assert low[1, 0] == width and high[0, 0] == width - 0.5
+
+
+def test_rows_among_their_own_class_are_settled_nearby(spark):
+    rng = np.random.default_rng(4)
+    df = spark.createDataFrame([(i, [float(v) for v in row]) for i, row in enumerate(rng.normal(size=(200, 2)))],
+                               "pid long, vec array<double>")
+    asked = df.select(F.col("pid").alias("qid"), "vec", F.when(F.col("pid") < 5, 0.0).otherwise(9.0).alias("within"))
+    left = neighbours.without_company(asked, neighbours.build_cells(df, 1), 3)
+    assert {r.qid for r in left.collect()} == set(range(5))
+
+
 def test_cleaners_without_minority_rows(labelled):
     normal = labelled.filter("Class = 0").withColumn("pid", F.col("txn_id"))
     assert resample.tomek_links(normal, COLS).count() == 380

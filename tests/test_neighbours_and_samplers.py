@@ -191,6 +191,18 @@ def test_rows_among_their_own_class_are_settled_nearby(spark):
     assert {r.qid for r in left.collect()} == set(range(5))
 
 
+def test_bounds_of_crowded_synthetic_rows_are_tight(labelled):
+    near = resample.fraud_neighbours(labelled, COLS, 5).cache()
+    rows = resample.smote(labelled.unionByName(labelled.filter("Class = 0").withColumn("txn_id", F.col("txn_id") + 1000)),
+                          COLS, neighbours=near).filter("Class = 1")
+    bounds = {r.pid: r.within for r in resample.synthetic_bounds(rows, near, 1, 42).collect()}
+    made = rows.filter("is_synthetic").select("pid", *COLS).collect()
+    every = np.array([r[1:] for r in rows.select("pid", *COLS).collect()])
+    real = np.array([np.sort(np.sqrt(((every - r[1:]) ** 2).sum(1)))[1] for r in made])
+    held = np.array([bounds[r.pid] for r in made])
+    assert (held >= real).all() and np.median(held) < 2.5 * np.median(real)
+
+
 def test_cleaners_without_minority_rows(labelled):
     normal = labelled.filter("Class = 0").withColumn("pid", F.col("txn_id"))
     assert resample.tomek_links(normal, COLS).count() == 380

@@ -182,7 +182,8 @@ def test_queries_go_to_few_large_cells():
     assert low[1, 0] == width and high[0, 0] == width - 0.5
 
 
-def test_rows_among_their_own_class_are_settled_nearby(spark):
+def test_rows_among_their_own_class_are_settled_nearby(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "GROUP", 100)
     rng = np.random.default_rng(4)
     df = spark.createDataFrame([(i, [float(v) for v in row]) for i, row in enumerate(rng.normal(size=(200, 2)))],
                                "pid long, vec array<double>")

@@ -4,6 +4,7 @@ made-up point sets that include exact duplicates and distance ties."""
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -215,3 +216,14 @@ def test_spread_counts_numbers_every_unit(spark):
     rows = resample.spread_counts(df, "owner", "g").collect()
     assert sorted(r.sid for r in rows) == list(range(8))
     assert sorted(r.owner for r in rows) == [1, 1, 1, 3, 3, 3, 3, 3]
+
+
+def test_vectors_of_a_group_are_not_copied():
+    # Made-up vectors in one block, as a search gets them.
+    values = np.arange(12.0)
+    table = pa.table({"vec": pa.ListArray.from_arrays(pa.array([0, 3, 6, 9, 12], pa.int32()), pa.array(values))})
+    found = neighbours.vectors(table, 3)
+    assert found.tolist() == values.reshape(4, 3).tolist()
+    assert np.shares_memory(found, values)
+    assert neighbours.vectors(table.slice(1, 2), 3).tolist() == [[3, 4, 5], [6, 7, 8]]
+    assert neighbours.vectors(table.slice(0, 0), 3).shape == (0, 3)

@@ -120,6 +120,10 @@ def test_a_forest_keeps_nodes_while_they_fit_in_memory(planted, monkeypatch):
     assert kept.stages[-1].toDebugString.split("\n")[1:] == found.stages[-1].toDebugString.split("\n")[1:]
 
 
+def test_large_fits_run_alone():
+    assert modeling._at_once(30_000) == modeling.PARALLEL_FITS and modeling._at_once(3_000_000) == 1
+
+
 def test_a_test_part_is_scored_once(spark, planted):
     df, _, _ = planted
     calls = spark.sparkContext.accumulator(0)

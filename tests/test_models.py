@@ -137,3 +137,20 @@ def test_a_test_part_is_scored_once(spark, planted):
     assert calls.value == df.count() == found.test_rows
     empty = modeling.holdout_metrics(df.withColumn("score", F.lit(0.5)).limit(0)).first()
     assert (empty.auc, empty.precision, empty.recall, empty.f1) == (None, 0.0, 0.0, 0.0)
+
+
+def test_samplers_are_tried_at_once(spark, planted, monkeypatch):
+    df, _, _ = planted
+    df = df.withColumns({c: F.col("a") if i % 2 else F.col("b") for i, c in enumerate(FEATURES)}).drop("a", "b")
+    another = threading.Barrier(2, timeout=60)
+
+    def sampler(name, rows, near=None):
+        another.wait()
+        if name == "adasyn":
+            raise resample.SamplerError("made up for the test")
+        return rows
+
+    monkeypatch.setattr(modeling, "three_way", lambda *_: (df.where("txn_id % 3 > 0"), None, df.where("txn_id % 3 = 0")))
+    monkeypatch.setattr(modeling, "apply_sampler", sampler)
+    found = [r.sampler for r in modeling.compare_samplers(spark, "").collect()]
+    assert found == [s for s in modeling.SAMPLERS if s != "adasyn"]

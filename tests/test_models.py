@@ -154,3 +154,21 @@ def test_samplers_are_tried_at_once(spark, planted, monkeypatch):
     monkeypatch.setattr(modeling, "apply_sampler", sampler)
     found = [r.sampler for r in modeling.compare_samplers(spark, "").collect()]
     assert found == [s for s in modeling.SAMPLERS if s != "adasyn"]
+
+
+def test_comparison_rebalances_the_training_part_once_a_sampler(spark, planted, tmp_path, monkeypatch):
+    df, _, _ = planted
+    df = df.withColumns({c: F.col("a") if i % 2 else F.col("b") for i, c in enumerate(FEATURES)}).drop("a", "b")
+    train, test = df.where("txn_id % 3 > 0"), df.where("txn_id % 3 = 0")
+    sizes = []
+
+    def sampler(name, rows, near=None):
+        sizes.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(modeling, "three_way", lambda *_: (train, None, test))
+    monkeypatch.setattr(modeling, "apply_sampler", sampler)
+    monkeypatch.setattr(modeling, "_fit_family", lambda name, rows: models.fit_logistic(rows, FEATURES))
+    board = modeling.compare_models(spark, str(tmp_path)).collect()
+    assert sorted(r["rank"] for r in board) == [1, 2, 3, 4, 5] and len({r.auc for r in board}) == 1
+    assert sizes.count(400) == len(modeling.SAMPLERS) and len(sizes) == len(modeling.SAMPLERS) + 5

@@ -56,6 +56,14 @@ def test_forest_recovers_signal_and_round_trips(spark, planted, tmp_path):
     assert min(probs) >= 0 and max(probs) <= 1
 
 
+def test_rows_in_many_parts_are_fitted_in_a_few(spark, planted):
+    df, _, _ = planted
+    cores = spark.sparkContext.defaultParallelism
+    rows = models._labelled(df.repartition(20 * cores), "Class")
+    assert rows.rdd.getNumPartitions() <= 2 * cores
+    assert sorted(r.txn_id for r in rows.collect()) == list(range(600))
+
+
 def test_saved_model_is_not_replaced(spark, planted, tmp_path):
     df, _, _ = planted
     model = models.fit_forest(df, COLS, trees=5, depth=3)

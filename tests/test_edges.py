@@ -3,6 +3,8 @@ datasets without an earlier run and rescaled features."""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from conftest import sf_dir
 from rarelens.functions.columns import FEATURES, ID, LABEL
 from rarelens.operators import models, profile, quality
 from rarelens.plans import modeling, rebalancing, scoring, streams, training
+from rarelens.session import folders, materialize, scratch, work_path
 from rarelens.sources import requests, tables
 
 
@@ -98,3 +101,19 @@ def test_approximate_neighbours_in_thirty_dimensions(spark):
     near = rebalancing.approx_minority_knn(spark, sf_dir("sf0.1"))
     key = [ID, "neighbour_id"]
     assert near.select(*key).intersect(exact.select(*key)).count() >= 0.9 * exact.count()
+
+
+def test_scratch_tables_last_until_the_end_of_their_block(spark):
+    place = work_path(spark, "scratch")
+    before = folders(spark, place)
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    was = spark.conf.get(setting)
+    with pytest.raises(ZeroDivisionError), scratch(spark):
+        rows = materialize(spark.range(100).repartition(3, "id"))
+        own = set(folders(spark, place)) - set(before)
+        assert rows.count() == 100 and len(own) == 1
+        assert rows.inputFiles()[0].split(os.sep)[-3] in own
+        1 / 0
+    assert folders(spark, place) == before
+    assert spark.conf.get(setting) == was
+    assert materialize(spark.range(5)).count() == 5

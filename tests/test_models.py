@@ -180,3 +180,10 @@ def test_comparison_rebalances_the_training_part_once_a_sampler(spark, planted,
     board = modeling.compare_models(spark, str(tmp_path)).collect()
     assert sorted(r["rank"] for r in board) == [1, 2, 3, 4, 5] and len({r.auc for r in board}) == 1
     assert sizes.count(400) == len(modeling.SAMPLERS) and len(sizes) == len(modeling.SAMPLERS) + 5
+
+
+def test_rows_for_fits_lie_in_even_parts(spark):
+    rows = spark.range(200_000).withColumnRenamed("id", "txn_id")
+    sizes = modeling.spread(rows, 200_000).groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    assert len(sizes) == 2 * spark.sparkContext.defaultParallelism and sizes.max() < 1.1 * sizes.min()
+    assert modeling.spread(rows.limit(5), 5).rdd.getNumPartitions() == 1

@@ -44,6 +44,29 @@ def test_split_with_many_ranges_matches_single_range(labelled):
     assert a == b
 
 
+def test_split_leaves_rows_where_they_lie(labelled):
+    plan = prepare.stratified_split(labelled, 0.2, 42)._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and "hashpartitioning" not in plan
+
+
+def test_split_takes_the_first_drawn_of_each_class(labelled):
+    ranked = prepare.rank_within_class(labelled, 42, "split")
+    first = ranked.filter("rank <= IF(Class = 1, 4, 196)")
+    test = prepare.stratified_split(labelled, 0.2, 42).filter("split = 'test'")
+    assert {r.txn_id for r in first.collect()} == {r.txn_id for r in test.collect()}
+
+
+def test_split_is_exact_where_ids_repeat_or_lack(spark):
+    for key in ("CAST(1 AS BIGINT)", "CAST(NULL AS BIGINT)", "id % 3"):
+        df = spark.range(100).selectExpr(f"{key} AS txn_id", "CAST(id % 10 = 0 AS INT) AS Class")
+        c = counts(prepare.stratified_split(df, 0.2, 42), "split")
+        assert c == {("test", 0): 18, ("test", 1): 2, ("train", 0): 72, ("train", 1): 8}
+
+
+def test_split_of_no_rows(labelled):
+    assert prepare.stratified_split(labelled.limit(0), 0.2, 42).count() == 0
+
+
 def test_largest_remainder_ties_to_class_zero(spark):
     # 5 + 5 rows, test size ceil(0.3 * 10) = 3: floors 1 and 1, equal remainders.
     df = spark.createDataFrame([(i, i % 2) for i in range(10)], "txn_id long, Class int")
